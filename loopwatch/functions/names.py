@@ -15,9 +15,9 @@ def sanitized(name: Column | str) -> Column:
 
 def role_of(name: Column, loop: Column, settings: Settings) -> Column:
     """The role that a signal of this name plays for `loop`, or null if it has none."""
-    role = F.when(name == settings.shared_signal, SHARED_ROLE)
+    role, plain_name = F.when(name == settings.shared_signal, SHARED_ROLE), sanitized(name)
     for own_role, suffix in settings.role_suffixes:
-        role = role.when(sanitized(name) == F.concat(loop, F.lit(suffix)), own_role)
+        role = role.when(plain_name == F.concat(loop, F.lit(suffix)), own_role)
     return role
 
 

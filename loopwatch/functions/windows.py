@@ -14,46 +14,56 @@ from loopwatch.config import HOUR, TIE_MARGIN
 
 
 def measure(
-    times: np.ndarray, signal: np.ndarray, rows: np.ndarray, measures: Sequence[tuple[str, int]]
-) -> list[np.ndarray]:
-    """Each (statistic, hours) of `signal` over the window (t - hours, t], at the row numbers `rows`."""
-    sizes = sorted({hours for _, hours in measures})
-    values, start, count = _windows(times, signal, rows, sizes)
-    needed = {statistic for statistic, _ in measures}
-    found = {"count": count}
-    if needed & {"mean", "std"}:
-        found["mean"], found["std"] = _mean_and_std(values, start, count)
-    if needed & {"min", "max", "range"}:
-        found["min"], found["max"] = _extremes(values, start, count)
-        found["range"] = found["max"] - found["min"]
-    if "median" in needed:
-        found["median"] = _median(values, start, count)
-    return [
-        _crossing_counts(times, signal, rows, hours)
-        if statistic == "crossings"
-        else found[statistic].reshape(len(sizes), -1)[sizes.index(hours)]
-        for statistic, hours in measures
-    ]
+    times: np.ndarray, signals: Sequence[np.ndarray], rows: np.ndarray, measures: Sequence[tuple[str, int]]
+) -> np.ndarray:
+    """For the row numbers `rows`, one column per signal and (statistic, hours) over the window (t - hours, t]."""
+    sizes, needed = sorted({hours for _, hours in measures}), {statistic for statistic, _ in measures}
+    first = np.concatenate([_first_rows(times, rows, hours) for hours in sizes])
+    last = np.tile(rows, len(sizes))
+    columns = np.empty((len(signals), len(measures), len(rows)))
+    for signal, results in zip(signals, columns):
+        found = _statistics(*_windows(signal, first, last), needed)
+        for (statistic, hours), result in zip(measures, results):
+            part = slice(sizes.index(hours) * len(rows), (sizes.index(hours) + 1) * len(rows))
+            if statistic == "crossings":
+                crossed_before = np.bincount(rising_rows(times, signal, hours) + 1, minlength=len(times) + 1).cumsum()
+                result[:] = crossed_before[rows + 1] - crossed_before[first[part]]
+            else:
+                result[:] = found[statistic][part]
+    return columns.reshape(len(signals) * len(measures), len(rows)).T
 
 
 def rising_rows(times: np.ndarray, signal: np.ndarray, hours: int) -> np.ndarray:
     """The rows whose value is above their trailing mean while the previous row's value is below it."""
     rows = np.flatnonzero(signal[1:] > signal[:-1]) + 1
-    mean, _ = _mean_and_std(*_windows(times, signal, rows, [hours]))
+    mean, _ = _mean_and_std(*_windows(signal, _first_rows(times, rows, hours), rows))
     return rows[(signal[rows] - mean > TIE_MARGIN) & (mean - signal[rows - 1] > TIE_MARGIN)]
 
 
-def _crossing_counts(times, signal, rows, hours):
-    crossed, ends = times[rising_rows(times, signal, hours)], times[rows]
-    return (crossed.searchsorted(ends, "right") - crossed.searchsorted(ends - hours * HOUR, "right")).astype(float)
+def _first_rows(times, rows, hours):
+    return times.searchsorted(times[rows] - hours * HOUR, "right")
 
 
-def _windows(times, signal, rows, sizes):
-    """The values that are present, and the start and length among them of each size's and row's window."""
+def _windows(signal, first, last):
+    """The values that are present, and the start and length among them of the rows from `first` to `last`."""
     present = ~np.isnan(signal)
     before = np.concatenate([[0], present.cumsum()])
-    start = before[np.concatenate([times.searchsorted(times[rows] - hours * HOUR, "right") for hours in sizes])]
-    return signal[present], start, np.tile(before[rows + 1], len(sizes)) - start
+    start = before[first]
+    return signal[present], start, before[1:][last] - start
+
+
+def _statistics(values, start, count, needed):
+    """Set points rest for hours on end, so only the windows whose extremes differ get any further work."""
+    low, high = _extremes(values, start, count)
+    found = {"count": count, "min": low, "max": high, "range": high - low}
+    found.update(mean=low.copy(), median=low.copy(), std=np.where(count > 1, 0.0, np.nan))
+    varying = np.flatnonzero(low < high)
+    start, count = start[varying], count[varying]
+    if len(varying) and needed & {"mean", "std"}:
+        found["mean"][varying], found["std"][varying] = _mean_and_std(values, start, count)
+    if len(varying) and "median" in needed:
+        found["median"][varying] = _median(values, start, count)
+    return found
 
 
 def _mean_and_std(values, start, count):
@@ -63,17 +73,15 @@ def _mean_and_std(values, start, count):
     for level in range(int(count.max(initial=0)).bit_length()):
         size = 1 << level
         using = np.flatnonzero(count & size != 0)
-        merged = count[using] & (size - 1)
+        merged, mean_so_far = count[using] & (size - 1), mean[using]
         run = start[using] + merged
-        gap = run_mean[run] - mean[using]
+        gap = run_mean[run] - mean_so_far
         move = gap * (size / (merged + size))
-        mean[using] += move
+        mean[using] = mean_so_far + move
         squares[using] += run_squares[run] + merged * move * gap
         gap = run_mean[size:] - run_mean[:-size]
         run_squares = run_squares[size:] + run_squares[:-size] + gap * gap * (size / 2)
         run_mean = run_mean[:-size] + gap / 2
-    mean[count == 0] = np.nan
-    squares[count < 2] = np.nan
     return mean, np.sqrt(squares / np.maximum(count - 1, 1))
 
 
@@ -94,14 +102,11 @@ def _extremes(values, start, count):
 
 
 def _median(values, start, count):
-    filled = np.flatnonzero(count > 0)
-    even = filled[count[filled] & 1 == 0]
-    asked = np.concatenate([filled, even])
-    place = np.concatenate([(count[filled] - 1) >> 1, count[even] >> 1])
-    middle = order_statistics(values, start[asked], count[asked], place)
-    median = np.full(len(count), np.nan)
-    median[filled] = middle[: len(filled)]
-    median[even] = median[even] / 2 + middle[len(filled) :] / 2
+    even = np.flatnonzero(count & 1 == 0)
+    place = np.concatenate([(count - 1) >> 1, count[even] >> 1])
+    middle = order_statistics(values, np.append(start, start[even]), np.append(count, count[even]), place)
+    median, upper = middle[: len(count)], middle[len(count) :]
+    median[even] = median[even] / 2 + upper / 2
     return median
 
 

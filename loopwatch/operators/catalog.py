@@ -1,12 +1,20 @@
 """The two catalogs: which signals a loop reads, and under which tag its scores are stored."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopwatch.config import DEFAULTS, SCORE_TAG_SUFFIX, SCORE_TAG_TYPE, Settings
 from loopwatch.functions.names import loop_of_tag, role_of, sanitized, tag_of_loop
 from loopwatch.operators.ordering import running_sum
 
+NAME_LENGTHS = "collect_set(length(loop_name))"
+
+# The distinct hashes of all substrings of `variable` that have one of the `lengths`, in one pass per length.
+_SUBSTRING_HASHES = """
+    array_distinct(transform(
+        flatten(transform(lengths, n -> regexp_extract_all(variable, format_string('(?s)(?=(.{%d})).', n)))),
+        part -> xxhash64(part)))"""
+
 
 def score_tags(tags: DataFrame) -> DataFrame:
     """(tag_id, loop_name) of the calculated series that hold a loop's anomaly scores."""
@@ -41,24 +49,22 @@ def only_shared(signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return signals.filter(F.col("description") == settings.shared_signal)
 
 
-def own_signals(loops: DataFrame, signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def own_signals(
+    loops: DataFrame, signals: DataFrame, settings: Settings = DEFAULTS, lengths: Column | None = None
+) -> DataFrame:
     """Each row of `loops` with the (id_param_fk, variable, role) of every signal whose name contains the loop's.
 
     Testing every loop against every signal is quadratic in the size of the plant. Instead each signal
-    lists its substrings of the few lengths that loop names have, and those are joined by equality.
+    lists the hashes of its substrings of the few `lengths` that loop names have. Those are joined by
+    equality, and only the pairs found are checked against the names themselves.
     """
-    lengths = loops.agg(F.collect_set(F.length("loop_name"))).scalar()
-    substrings = F.regexp_extract_all("variable", F.format_string("(?s)(?=(.{%d}))", "length"))
-    candidates = (
-        signal_names(signals)
-        .filter(F.col("variable") != settings.shared_signal)
-        .withColumn("lengths", lengths)
-        .withColumn("length", F.explode("lengths"))
-        .select("id_param_fk", "variable", F.explode(F.array_distinct(substrings)).alias("loop_name"))
-    )
-    variable, loop = F.col("variable"), F.col("loop_name")
-    matches = candidates.join(loops, "loop_name").filter(variable.contains(loop))
-    return matches.select(*loops.columns, "id_param_fk", "variable", role_of(variable, loop, settings).alias("role"))
+    names = signal_names(signals).filter(F.col("variable") != settings.shared_signal)
+    sized = names.withColumn("lengths", loops.selectExpr(NAME_LENGTHS).scalar() if lengths is None else lengths)
+    substrings = sized.selectExpr("id_param_fk", f"explode({_SUBSTRING_HASHES}) AS name_hash")
+    candidates = substrings.join(loops.selectExpr("*", "xxhash64(loop_name) AS name_hash"), "name_hash")
+    matches = candidates.join(names, "id_param_fk").filter("contains(variable, loop_name)")
+    role = role_of(F.col("variable"), F.col("loop_name"), settings)
+    return matches.selectExpr(*loops.columns, "id_param_fk", "variable").withColumn("role", role)
 
 
 def signal_map(loops: DataFrame, signals: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -5,6 +5,7 @@ derived from the features, such as a score, therefore plugs into `map_features`
 task, and the features are never shuffled.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -34,8 +35,7 @@ def feature_chunks(
         first = times.searchsorted(times[rows[0]] - reach, "right")
         chunk, rows = np.split(rows, [max(_CHUNK_ROWS, (rows[0] - first) // 4)])
         seen = slice(first, chunk[-1] + 1)
-        columns = [windows.measure(times[seen], block[name][seen], chunk - first, measures) for name in signals]
-        yield chunk, np.array(columns, float).reshape(-1, len(chunk)).T
+        yield chunk, windows.measure(times[seen], [block[name][seen] for name in signals], chunk - first, measures)
 
 
 def map_features(
@@ -89,6 +89,12 @@ def feature_columns(series: Series, measures: Measures | None = None) -> DataFra
     )
 
 
+def select_windows(columns: DataFrame, hours: Sequence[int]) -> DataFrame:
+    """Of named feature columns, only those of the given window sizes. Other columns stay."""
+    sizes = {name: re.search(r"_(\d+)h$", name) for name in columns.columns}
+    return columns.select([name for name, size in sizes.items() if size is None or int(size[1]) in hours])
+
+
 def feature(name: str, settings: Settings = DEFAULTS) -> Column:
     """One entry of the `features` array, by name."""
     return F.col("features")[settings.feature_names.index(name)]
@@ -107,14 +113,14 @@ def clamp_load_means(columns: DataFrame, settings: Settings = DEFAULTS) -> DataF
 
 def crossings(series: Series) -> DataFrame:
     """One row for each time that a signal rises through its trailing mean, with the count of recent ones."""
-    signals = series.signals
+    signals, measures = series.signals, [("mean", CROSSING_HOURS), ("crossings", CROSSING_HOURS)]
 
     def work(block: Columns) -> Iterator[Columns]:
         for name in signals:
             times, signal = block["ts"], block[name]
             rows = windows.rising_rows(times, signal, CROSSING_HOURS)
             rows = rows[block["wanted"][rows]]
-            mean, count = windows.measure(times, signal, rows, [("mean", CROSSING_HOURS), ("crossings", CROSSING_HOURS)])
+            mean, count = windows.measure(times, [signal], rows, measures).T
             yield {
                 "role": np.full(len(rows), name),
                 "ts": times[rows],

@@ -8,58 +8,90 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from loopwatch.runtime import no_rows
+
 # One array per column. Timestamps are microseconds, null doubles are NaN, and lists add a dimension.
 Columns = dict[str, np.ndarray]
+Work = Callable[..., Iterable[Columns]]
 
 
 def apply_to_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    work: Callable[..., Iterable[Columns]],
+    work: Work,
     schema: str,
     *,
     tasks: int,
     split_by: Sequence[str] = (),
-    side: DataFrame | None = None,
-    ordered: bool = False,
+    sides: Sequence[DataFrame] = (),
 ) -> DataFrame:
     """The rows that `work` yields for each group, preceded by the group's `keys`.
 
-    Groups are formed by `keys` and `split_by`, and the caller must have bounded their size. With `side`,
-    `work` also gets that frame's rows of the same group, and groups missing on either side are skipped.
-    With `ordered`, the partitions of the result follow the order of the groups.
+    Groups are formed by `keys` and `split_by`, and the caller must have bounded their size. `work` gets
+    the group's `rows` and then its rows of each of `sides`, any of which may be empty.
+    """
+    keys, groups, result = list(keys), [*keys, *split_by], _result_schema(rows, keys, schema)
+    layout, side_columns = to_arrow_schema(result), [side.columns for side in sides]
+
+    def run(main: pa.Table, rest: pa.Table) -> pa.Table:
+        origin = rest["_side"].to_numpy()
+        parts = [rest.select(names).filter(origin == index) for index, names in enumerate(side_columns)]
+        return pa.Table.from_batches(_batches(work, [main, *parts], keys, layout), layout)
+
+    companions = no_rows(rows.sparkSession, rows.select(groups).schema).selectExpr("*", "0 AS _side")
+    for index, side in enumerate(sides):
+        companions = companions.unionByName(side.selectExpr("*", f"{index} AS _side"), allowMissingColumns=True)
+    left, right = (frame.repartition(tasks, *groups).groupBy(*groups) for frame in (rows, companions))
+    return left.cogroup(right).applyInArrow(run, result)
+
+
+def stream_from_groups(
+    rows: DataFrame, keys: Sequence[str], work: Work, schema: str, *, tasks: int, split_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like `apply_to_groups`, but with the partitions in the order of the groups and each yield passed on at once.
+
+    This is slower, and is for results that must be in order or may be too large to hold for a whole group.
     """
-    keys, groups = list(keys), [*keys, *split_by]
-    result = StructType([rows.schema[key] for key in keys] + StructType.fromDDL(schema).fields).toNullable()
+    keys, groups, result = list(keys), [*keys, *split_by], _result_schema(rows, keys, schema)
     layout = to_arrow_schema(result)
 
-    def batches(*tables: pa.Table) -> Iterator[pa.RecordBatch]:
-        inputs = [{name: _to_numpy(table[name]) for name in table.column_names if name not in keys} for table in tables]
-        for columns in work(*inputs):
-            arrays = [_to_arrow(np.asarray(columns[field.name]), field.type) for field in list(layout)[len(keys) :]]
-            labels = [pa.repeat(tables[0][key][0], len(arrays[0])) for key in keys]
-            yield pa.record_batch(labels + arrays, schema=layout)
+    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _batches(work, [pa.Table.from_batches(parts)], keys, layout)
+
+    return rows.repartitionByRange(tasks, *groups).groupBy(*groups).applyInArrow(run, result)
+
+
+def take(columns: Columns, rows: np.ndarray) -> Columns:
+    """The given rows of every column."""
+    return {name: column[rows] for name, column in columns.items()}
+
+
+def in_time_order(columns: Columns) -> Columns:
+    return take(columns, np.argsort(columns["ts"], kind="stable"))
+
 
-    def alone(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from batches(pa.Table.from_batches(parts))
+def _result_schema(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
+    return StructType([rows.schema[key] for key in keys] + StructType.fromDDL(schema).fields).toNullable()
 
-    def paired(left: pa.Table, right: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(batches(left, right) if left.num_rows and right.num_rows else [], layout)
 
-    spread = rows.repartitionByRange(tasks, *groups) if ordered else rows.repartition(tasks, *groups)
-    if side is None:
-        return spread.groupBy(*groups).applyInArrow(alone, result)
-    # Both sides may stem from one frame, and a cogroup needs columns that it can tell apart.
-    companions = side.toDF(*side.columns).repartition(tasks, *groups).groupBy(*groups)
-    return spread.groupBy(*groups).cogroup(companions).applyInArrow(paired, result)
+def _batches(work: Work, tables: Sequence[pa.Table], keys: Sequence[str], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+    labelled = next(table for table in tables if table.num_rows)
+    inputs = [{name: _to_numpy(table[name]) for name in table.column_names if name not in keys} for table in tables]
+    for columns in work(*inputs):
+        arrays = [_to_arrow(np.asarray(columns[field.name]), field.type) for field in list(layout)[len(keys) :]]
+        labels = [pa.repeat(labelled[key][0], len(arrays[0])) for key in keys]
+        yield pa.record_batch(labels + arrays, schema=layout)
 
 
-def _to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _to_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray | list[np.ndarray]:
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if pa.types.is_list(column.type):
-        items = _to_numpy(column.flatten())
-        return items.reshape(len(column), -1, *items.shape[1:])
+        items, lengths = _to_numpy(column.flatten()), column.value_lengths().to_numpy()
+        width = lengths.max(initial=0)
+        if (lengths != width).any():
+            return np.split(items, lengths.cumsum()[:-1])
+        return items.reshape(len(column), width, *items.shape[1:])
     if pa.types.is_timestamp(column.type):
         column = column.view(pa.int64())
     return column.to_numpy(zero_copy_only=False)
@@ -70,4 +102,9 @@ def _to_arrow(values: np.ndarray, kind: pa.DataType) -> pa.Array:
         offsets = np.arange(len(values) + 1) * values.shape[1]
         items = _to_arrow(values.reshape(-1, *values.shape[2:]), kind.value_type)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), items, type=kind)
-    return pa.array(values, kind, from_pandas=True)
+    if pa.types.is_float64(kind):
+        # Handing over the buffers is several times faster than letting Arrow look for NaN value by value.
+        values = np.ascontiguousarray(values, float)
+        present = np.packbits(values == values, bitorder="little")
+        return pa.Array.from_buffers(kind, len(values), [pa.py_buffer(present), pa.py_buffer(values)])
+    return pa.array(values, kind)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from loopwatch.config import Settings
 from loopwatch.operators.lookup import Lookup
-from loopwatch.runtime import materialize
 
 
 def deciding_features(settings: Settings) -> list[int]:
@@ -37,7 +36,7 @@ def training_means(rows: DataFrame, keys: Sequence[str], settings: Settings) ->
 def fill_with_means(rows: DataFrame, means: DataFrame, keys: Sequence[str]) -> DataFrame:
     """(keys, ts, n_rows, features) with the series' mean in each gap, and null throughout a feature left out."""
     filled = F.zip_with("features", "means", lambda value, mean: F.when(mean.isNotNull(), F.coalesce(value, mean)))
-    return Lookup(means).join(rows, keys).select(*keys, "ts", "n_rows", filled.alias("features"))
+    return Lookup.of(means).join(rows, keys).select(*keys, "ts", "n_rows", filled.alias("features"))
 
 
 def fill_with_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
@@ -45,6 +44,6 @@ def fill_with_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFra
     value = F.col(column)
     counts = rows.filter(value.isNotNull()).groupBy(*keys, column).count()
     modes = counts.groupBy(*keys).agg(F.min(F.struct(-F.col("count"), value))[column].alias("mode"))
-    joined = Lookup(materialize(modes)).join(rows, keys, "left")
+    joined = Lookup.of(modes).join(rows, keys, "left")
     imputed = value.isNull() & F.col("mode").isNotNull()
     return joined.withColumns({column: F.coalesce(value, "mode"), "imputed": imputed}).drop("mode")

@@ -1,30 +1,36 @@
 """Joining a large, possibly skewed table with a catalog whose size is not known in advance."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
+from loopwatch.runtime import materialize_with_facts
+
 BROADCAST_LIMIT = "spark.loopwatch.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _SALTS = 32
 
 
+@dataclass(frozen=True)
 class Lookup:
-    """The smaller side of an equi-join, measured once and then joined as often as needed.
+    """The smaller side of an equi-join, computed and measured once and then joined as often as needed.
 
-    Catalogs grow with the plant, so they are broadcast only while their measured size is within
-    ``spark.loopwatch.maxBroadcastBytes``. Beyond that the join is salted, which spreads the rows of a
-    hot key over many tasks. Further aggregates given as keywords are computed in the measuring pass
-    and appear in `facts`.
+    Catalogs grow with the plant, so they are broadcast only while their measured size, ``facts.n_bytes``,
+    is within ``spark.loopwatch.maxBroadcastBytes``. Beyond that the join is salted, which spreads the rows
+    of a hot key over many tasks.
     """
 
-    def __init__(self, rows: DataFrame, **facts: Column):
-        row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in rows.schema)
-        facts = {"n_rows": F.count("*"), "n_bytes": F.coalesce(F.sum(row_bytes), F.lit(0)), **facts}
-        self.rows = rows
-        self.facts = rows.agg(*(fact.alias(name) for name, fact in facts.items())).first()
+    rows: DataFrame
+    facts: Row
+
+    @classmethod
+    def of(cls, rows: DataFrame, **facts: Column) -> "Lookup":
+        """Materialize and measure `rows`. The keywords are further aggregates to take on the way."""
+        row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+        return cls(*materialize_with_facts(rows, n_bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **facts))
 
     def join(self, large: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
         """`large` joined with these rows; `how` is inner, left, left_semi or left_anti."""
@@ -36,10 +42,10 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _bytes(value: Column, kind: DataType) -> Column:
+def _bytes(value: str, kind: DataType) -> str:
+    """SQL for about the size of a value in memory."""
     if isinstance(kind, StringType):
-        return F.coalesce(F.octet_length(value), F.lit(0)).cast("long") + 16
+        return f"(16L + coalesce(octet_length({value}), 0))"
     if isinstance(kind, ArrayType):
-        total = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _bytes(item, kind.elementType))
-        return F.coalesce(total, F.lit(0)) + 24
-    return F.lit(8).cast("long")
+        return f"coalesce(aggregate({value}, 24L, (size, item) -> size + {_bytes('item', kind.elementType)}), 8L)"
+    return "8L"

@@ -1,20 +1,17 @@
-"""From raw readings to one row per loop and time."""
+"""Selecting, naming and averaging raw readings."""
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loopwatch.config import DEFAULTS, SHARED_ROLE, WEEK, Settings
-from loopwatch.functions.times import instant, shifted, slot_start, utc_date
+from loopwatch.config import DEFAULTS, Settings
+from loopwatch.functions.times import instant, utc_date
 from loopwatch.functions.values import finite
 from loopwatch.operators import catalog
 from loopwatch.operators.lookup import Lookup
 from loopwatch.operators.series import Series
-from loopwatch.runtime import materialize, task_count
-
-# Stands in for the missing end of an open span, in microseconds.
-_FOREVER = 1 << 62
 
 
 def newest_time(readings: DataFrame, column: str = "dt") -> int | None:
@@ -22,16 +19,14 @@ def newest_time(readings: DataFrame, column: str = "dt") -> int | None:
     return readings.agg(F.unix_micros(F.max(column))).first()[0]
 
 
-def between(readings: DataFrame, first: int | None, last: int | None) -> DataFrame:
+def between(readings: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
     """The dated readings from `first` to `last`, each of which may be open. Prunes a table stored by day."""
-    readings = readings.filter(F.col("dt").isNotNull())
-    by_day = "reading_date" in readings.columns
-    if first is not None:
-        readings = readings.filter(F.col("dt") >= instant(first))
-        readings = readings.filter(F.col("reading_date") >= utc_date(instant(first))) if by_day else readings
-    if last is not None:
-        readings = readings.filter(F.col("dt") <= instant(last))
-        readings = readings.filter(F.col("reading_date") <= utc_date(instant(last))) if by_day else readings
+    readings = readings.filter("dt IS NOT NULL")
+    for end, holds in ((first, operator.ge), (last, operator.le)):
+        if end is not None:
+            readings = readings.filter(holds(F.col("dt"), instant(end)))
+            if "reading_date" in readings.columns:
+                readings = readings.filter(holds(F.col("reading_date"), utc_date(instant(end))))
     return readings
 
 
@@ -51,20 +46,19 @@ def merged_tallies() -> list[Column]:
     return [F.sum("total").alias("total"), F.sum("n").alias("n")]
 
 
-def mean_value(where: Column | None = None) -> Column:
-    """The aggregate that gives the mean of the tallies that meet a condition."""
-    total, n = (F.col(name) if where is None else F.when(where, F.col(name)) for name in ("total", "n"))
-    return F.try_divide(F.sum(total), F.sum(n))
+def mean_value(where: str = "true") -> Column:
+    """The aggregate that gives the mean of the tallies that meet an SQL condition."""
+    return F.expr(f"try_divide(sum(total) FILTER (WHERE {where}), sum(n) FILTER (WHERE {where}))")
 
 
-def pivot_roles(long: DataFrame, keys: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
+def pivot_roles(long: DataFrame, keys: Sequence[str], roles: Sequence[str]) -> DataFrame:
     """Tallies to one row per key, with each role's mean. A reading without a role still makes a row."""
-    return long.groupBy(*keys).agg(*(mean_value(F.col("role") == role).alias(role) for role in settings.roles))
+    return long.groupBy(*keys).agg(*(mean_value(f"role = '{role}'").alias(role) for role in roles))
 
 
 def named_readings(readings: DataFrame, signals: DataFrame) -> DataFrame:
     """(variable, ts, value) of each dated reading of a named signal, with null for a missing value."""
-    named = Lookup(catalog.signal_names(signals)).join(between(readings, None, None), "id_param_fk")
+    named = Lookup.of(catalog.signal_names(signals)).join(between(readings), "id_param_fk")
     return named.select("variable", F.col("dt").alias("ts"), finite("value").alias("value"))
 
 
@@ -77,125 +71,3 @@ def signal_series(readings: DataFrame, signals: DataFrame, settings: Settings =
     """Every named signal as a series of its own, with repeats averaged."""
     named = named_readings(readings, signals)
     return Series.of(average_repeats(named), ["variable"], ["value"], settings, counted=named)
-
-
-def lookback_spans(loops: DataFrame, newest: int | None, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each loop, the hours up to `newest` that a scoring run reads."""
-    end = instant(newest)
-    return loops.withColumns({"start_ts": shifted(end, -settings.lookback), "end_ts": end})
-
-
-def backfill_spans(loops: DataFrame, newest: int | None, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each loop, the weeks up to `newest` that a backfill rebuilds, as one span."""
-    end = instant(newest)
-    return loops.withColumns({"start_ts": shifted(end, -settings.backfill_weeks * WEEK), "end_ts": end})
-
-
-def weekly_spans(loops: DataFrame, newest: int | None, settings: Settings = DEFAULTS) -> DataFrame:
-    """For each loop, one span per backfill `week`, counted back from 0. Neighbours share their border."""
-    weeks = loops.withColumn("week", F.explode(F.sequence(F.lit(0), F.lit(settings.backfill_weeks - 1))))
-    end = shifted(instant(newest), -F.col("week") * WEEK)
-    return weeks.withColumns({"start_ts": shifted(end, -WEEK), "end_ts": end})
-
-
-class LoopReadings:
-    """What loops read within spans of time: their own signals and the plant's shared signal.
-
-    `spans` has one row per series: its `keys`, which include `loop_name`, and optionally `start_ts` and
-    `end_ts`, both included. With `warm_up`, the readings that reach into a span's first windows are
-    added and marked as not `wanted`. Readings stay apart if they differ in a column of `by`; each
-    further keyword names a column to carry along, with the aggregate that merges it.
-
-    The shared signal is the hot key: every collector repeats it and every loop reads it. A first pass
-    reduces it to one tally per time, and counts the other readings per series and cell on the way.
-    Only the reduced signal is then handed to the loops, by a join on the cell.
-    """
-
-    def __init__(
-        self,
-        readings: DataFrame,
-        signals: DataFrame,
-        spans: DataFrame,
-        settings: Settings = DEFAULTS,
-        *,
-        keys: Sequence[str] = ("loop_name",),
-        warm_up: bool = False,
-        by: Sequence[str] = (),
-        **carried: Callable[[str], Column],
-    ):
-        self.settings, self.keys = settings, tuple(keys)
-        self._lead = settings.reach if warm_up else 0
-        self._by, self._merges = list(by), {"total": F.sum, "n": F.sum, **carried}
-
-        spans = materialize(self._in_micros(spans))
-        extent = spans.agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last")).first()
-        first, last = (None if end is None or abs(end) == _FOREVER else end for end in (extent.first, extent.last))
-        matched = self._match(between(readings, first, last), signals, spans)
-
-        is_shared = F.col("loop_name").isNull()
-        digest = materialize(self._digest(matched, is_shared))
-        shared = Lookup(
-            digest.filter(is_shared).drop(*self.keys, "rows"), cells=F.collect_set(F.unix_micros("cell"))
-        )
-        own_census = digest.filter(~is_shared).select(*self.keys, "cell", F.col("rows").alias("n"))
-        largest, total = own_census.groupBy(*self.keys).agg(F.sum("n").alias("n")).agg(F.max("n"), F.sum("n")).first()
-        self._largest = (largest or 0) + shared.facts.n_rows
-        self._total = (total or 0) + shared.facts.n_rows * extent.n
-
-        visits = self._cells_of_spans(spans, shared.facts.cells)
-        shared_census = visits.join(shared.rows.groupBy("cell").count(), "cell").select(*self.keys, "cell", "count")
-        self._census = own_census.union(shared_census)
-        spread = visits.repartition(task_count(spans.sparkSession, shared.facts.n_rows * extent.n), *self.keys, "cell")
-        labels = {"variable": F.lit(settings.shared_signal), "role": F.lit(SHARED_ROLE)}
-        self.own = self._within_span(matched.filter(~is_shared))
-        self.long = self.own.union(self._within_span(shared.join(spread, "cell").withColumns(labels)))
-
-    def times(self) -> DataFrame:
-        """(keys, ts) of each distinct time at which a series reads anything."""
-        return self.long.select(*self.keys, "ts").distinct()
-
-    def by_variable(self) -> DataFrame:
-        """(keys, ts, variable, value): the mean of each signal name at each time."""
-        return self.long.groupBy(*self.keys, "ts", "variable").agg(mean_value().alias("value"))
-
-    def pivot(self) -> Series:
-        """One row per series and time, with each role's mean there. Nothing is resampled or filled."""
-        return self.as_series(pivot_roles(self.long, [*self.keys, "ts", "wanted"], self.settings))
-
-    def as_series(self, rows: DataFrame) -> Series:
-        """Any aggregation of `long` that keeps the keys and times, with the census taken here."""
-        return Series(rows, self.keys, self.settings.roles, self.settings, self._census, self._largest, self._total)
-
-    def _in_micros(self, spans: DataFrame) -> DataFrame:
-        start, end = (F.unix_micros(name if name in spans.columns else instant(None)) for name in ("start_ts", "end_ts"))
-        first, last = F.coalesce(start - self._lead, F.lit(-_FOREVER)), F.coalesce(end, F.lit(_FOREVER))
-        return spans.select(*self.keys, first.alias("first"), last.alias("last"))
-
-    def _match(self, readings: DataFrame, signals: DataFrame, spans: DataFrame) -> DataFrame:
-        """Each own reading once for every span of its loops, and each shared reading once, without a span."""
-        own = catalog.own_signals(spans, signals, self.settings)
-        shared = catalog.signal_names(catalog.only_shared(signals, self.settings))
-        links = own.unionByName(shared, allowMissingColumns=True)
-        narrow = tallies(readings).select("id_param_fk", F.col("dt").alias("ts"), *self._by, *self._merges)
-        return Lookup(materialize(links)).join(narrow, "id_param_fk")
-
-    def _digest(self, matched: DataFrame, is_shared: Column) -> DataFrame:
-        """Own readings counted per series and cell, and shared readings merged per time."""
-        exact = [F.when(is_shared, F.col(name)).alias(name) for name in ("ts", *self._by)]
-        return (
-            matched.filter(is_shared | F.unix_micros("ts").between(F.col("first"), F.col("last")))
-            .groupBy(*self.keys, slot_start("ts", self.settings.reach).alias("cell"), *exact)
-            .agg(F.count("*").alias("rows"), *(merge(name).alias(name) for name, merge in self._merges.items()))
-        )
-
-    def _cells_of_spans(self, spans: DataFrame, cells: Sequence[int]) -> DataFrame:
-        """Each span with those of `cells` that it overlaps. The calendar bounds their number."""
-        listed = F.from_json(F.lit(str(sorted(cells))), "array<bigint>")
-        overlaps = F.col("cell").between(F.col("first") - self.settings.reach + 1, F.col("last"))
-        return spans.withColumn("cell", F.explode(listed)).filter(overlaps).withColumn("cell", F.timestamp_micros("cell"))
-
-    def _within_span(self, rows: DataFrame) -> DataFrame:
-        micros = F.unix_micros("ts")
-        wanted = (micros >= F.col("first") + self._lead).alias("wanted")
-        inside = rows.filter(micros.between(F.col("first"), F.col("last")))
-        return inside.select(*self.keys, "ts", "variable", "role", *self._by, *self._merges, wanted)

@@ -10,7 +10,6 @@ from loopwatch.functions.times import instant, micros_of
 from loopwatch.functions.values import is_finite
 from loopwatch.operators import catalog
 from loopwatch.operators.lookup import Lookup
-from loopwatch.runtime import materialize
 
 
 def stored_ranges(scores: DataFrame) -> DataFrame:
@@ -54,14 +53,14 @@ def older_than_stored(candidates: DataFrame, scores: DataFrame, now: datetime) -
 
 
 def _with_ranges(candidates: DataFrame, scores: DataFrame) -> DataFrame:
-    ranges = Lookup(materialize(stored_ranges(scores).withColumnRenamed("tag_id", "id_param_fk")))
+    ranges = Lookup.of(stored_ranges(scores).withColumnRenamed("tag_id", "id_param_fk"))
     return ranges.join(candidates, "id_param_fk", "left")
 
 
-def under_tags(scored: DataFrame, tags: DataFrame, *extra: str) -> DataFrame:
+def under_tags(scored: DataFrame, tags: Lookup, *extra: str) -> DataFrame:
     """Scored rows as rows of the score table, once for each tag of their loop and only past its mark, if any."""
-    rows = Lookup(tags).join(scored, "loop_name")
-    if "high_mark" in tags.columns:
+    rows = tags.join(scored, "loop_name")
+    if "high_mark" in tags.rows.columns:
         rows = rows.filter(F.col("ts") > F.col("high_mark"))
     return rows.select(
         F.col("tag_id").alias("id_param_fk"), F.col("ts").alias("dt"), F.col("anomaly_score").alias("value"), *extra
@@ -73,4 +72,4 @@ def judged_scores(scores: DataFrame, tags: DataFrame, models: DataFrame) -> Data
     limits = catalog.score_tags(tags).join(models.select("loop_name", "threshold"), "loop_name")
     usable = usable_scores(scores).toDF("tag_id", "ts", "score")
     anomalous = (F.col("score") > F.col("threshold")).alias("anomalous")
-    return Lookup(limits).join(usable, "tag_id").select("tag_id", "loop_name", "ts", "score", anomalous)
+    return Lookup.of(limits).join(usable, "tag_id").select("tag_id", "loop_name", "ts", "score", anomalous)

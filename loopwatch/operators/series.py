@@ -1,35 +1,48 @@
 """Many time series in one DataFrame, and their division into blocks that one task can hold."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopwatch.config import Settings
+from loopwatch.config import SHARED_ROLE, Settings
 from loopwatch.functions.times import slot_start
-from loopwatch.operators.grouped import Columns, apply_to_groups
+from loopwatch.operators.grouped import Columns, Work, apply_to_groups, in_time_order, stream_from_groups
 from loopwatch.operators.lookup import Lookup
-from loopwatch.runtime import materialize, task_count
+from loopwatch.runtime import materialize, materialize_with_facts, task_count
+
+
+@dataclass(frozen=True)
+class Census:
+    """Upper bounds on the rows of some series, taken before any of them is given to a task.
+
+    `cells` has (keys, cell, n), where a cell is a slot of time as long as the windows reach; a cell may
+    have several rows, which add up. The numbers bound one cell, one series and all of them.
+    """
+
+    cells: DataFrame
+    densest: int
+    largest: int
+    total: int
 
 
 @dataclass(frozen=True)
 class Series:
-    """Rows of (keys, ts, one double per signal, wanted), together with what is known about their number.
+    """Rows of (keys, ts, one double per signal, wanted). Rows that are not wanted only feed later windows.
 
-    Rows that are not `wanted` only feed the windows of later rows. The `census` holds (keys, cell, n):
-    an upper bound on the rows in each cell, a slot of time as long as the windows reach. `largest` and
-    `total` bound the rows of one series and of all of them.
+    The shared signal is the same for every loop, and copying it row by row would double the shuffle. It
+    may therefore come as `packs` instead, with one row per series and cell: arrays of its times and
+    values, and the bounds `first`, `wanted_from` and `last`. It is then merged in by the task.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     signals: tuple[str, ...]
     settings: Settings
-    census: DataFrame
-    largest: int
-    total: int
+    census: Census
+    packs: DataFrame | None = None
 
     @classmethod
     def of(
@@ -42,25 +55,20 @@ class Series:
     ) -> "Series":
         """Take the census of `rows`, or of the cheaper frame `counted` from which they are aggregated."""
         cell = slot_start("ts", settings.reach).alias("cell")
-        census = materialize((rows if counted is None else counted).groupBy(*keys, cell).agg(F.count("*").alias("n")))
-        largest, total = _sizes(census, keys).agg(F.max("n"), F.sum("n")).first()
-        rows = rows.select(*keys, "ts", *signals, F.lit(True).alias("wanted"))
-        return cls(rows, tuple(keys), tuple(signals), settings, census, largest or 0, total or 0)
+        counts = (rows if counted is None else counted).groupBy(*keys, cell).agg(F.count("*").alias("n"))
+        sized = counts.withColumn("size", F.sum("n").over(Window.partitionBy(*keys)))
+        cells, facts = materialize_with_facts(sized, densest=F.max("n"), largest=F.max("size"), total=F.sum("n"))
+        census = Census(cells.drop("size"), *(fact or 0 for fact in facts))
+        return cls(rows.selectExpr(*keys, "ts", *signals, "true AS wanted"), tuple(keys), tuple(signals), settings, census)
 
     @property
     def needs_cutting(self) -> bool:
         """Whether some series may be larger than one block."""
-        return self.largest > self.settings.block_readings
+        return self.census.largest > self.settings.block_readings
 
-    def with_rows(self, rows: DataFrame) -> "Series":
-        """The same series with other columns or fewer rows."""
-        return replace(self, rows=rows)
-
-    def wanted_at(self, times: DataFrame) -> "Series":
-        """The same series with only those rows wanted whose keys and `ts` occur in `times`."""
-        keys = [*self.keys, "ts"]
-        marks = times.select(keys).distinct().withColumn("wanted", F.lit(True))
-        return self.with_rows(self.rows.drop("wanted").join(marks, keys, "left").fillna({"wanted": False}))
+    def materialized(self) -> "Series":
+        """The same series, for going through them more than once."""
+        return replace(self, rows=materialize(self.rows))
 
     def only(self, *signals: str) -> "Series":
         """The same rows with only some of the signals."""
@@ -68,71 +76,89 @@ class Series:
 
     def split(self, limit: int) -> tuple["Series", "Series | None"]:
         """The series proven to have at most `limit` rows, and the others if there are any."""
-        if self.largest <= limit:
+        if self.census.largest <= limit:
             return self, None
-        long = Lookup(materialize(_sizes(self.census, self.keys).filter(F.col("n") > limit)), total=F.sum("n"))
-        if not long.facts.n_rows:
+        long = Lookup.of(self._sizes(self.keys).filter(F.col("n") > limit), total=F.sum("n"))
+        if not long.facts.total:
             return self, None
 
         def subset(how: str, **bounds: int) -> Series:
-            rows, census = (long.join(frame, self.keys, how) for frame in (self.rows, self.census))
-            return replace(self, rows=rows, census=census, **bounds)
+            frames = (self.rows, self.packs, self.census.cells)
+            rows, packs, cells = (None if frame is None else long.join(frame, self.keys, how) for frame in frames)
+            return replace(self, rows=rows, packs=packs, census=replace(self.census, cells=cells, **bounds))
 
-        return subset("left_anti", largest=limit), subset("left_semi", total=long.facts.total)
+        return subset("left_anti", densest=limit, largest=limit), subset("left_semi", total=long.facts.total)
 
     def map_blocks(
-        self,
-        work: Callable[..., Iterable[Columns]],
-        schema: str,
-        *,
-        models: DataFrame | None = None,
-        ordered: bool = False,
-        whole: bool = False,
+        self, work: Work, schema: str, *, models: DataFrame | None = None, ordered: bool = False, whole: bool = False
     ) -> DataFrame:
-        """Run `work` on each block, given as columns in time order, and on the loop's row of `models`.
+        """Run `work` on each block, given as columns in time order, and on its loop's row of `models`.
 
         An ordinary series is one block. A long or dense one is cut between cells about every
         `block_readings` rows, and each block gets an unwanted copy of the cell before it, which is
         all that its windows can see. The result does not depend on the cuts. `whole` turns them off,
-        for series whose size `split` has already bounded.
+        for series whose size `split` has already bounded. `ordered` keeps the blocks in order.
         """
-        keys = list(self.keys)
-        rows, blocks = self._cut() if self.needs_cutting and not whole else self._uncut()
-
-        def in_time_order(block: Columns, *model: Columns) -> Iterable[Columns]:
-            order = np.argsort(block["ts"], kind="stable")
-            single = [{name: column[0] for name, column in row.items()} for row in model]
-            return work({name: column[order] for name, column in block.items()}, *single)
-
-        return apply_to_groups(
-            rows,
-            keys,
-            in_time_order,
-            schema,
-            tasks=task_count(rows.sparkSession, self.total),
-            split_by=["block"],
-            side=None if models is None else blocks.distinct().hint("shuffle_hash").join(models, "loop_name"),
-            ordered=ordered,
-        )
-
-    def _uncut(self) -> tuple[DataFrame, DataFrame]:
-        block = F.lit(0).alias("block")
-        return self.rows.select("*", block), self.census.select(*self.keys, block)
-
-    def _cut(self) -> tuple[DataFrame, DataFrame]:
+        rows, packs, blocks = self._cut() if self.needs_cutting and not whole else self._uncut()
+        is_packed, is_modelled = packs is not None, models is not None
+
+        def run(block: Columns, *sides: Columns) -> Iterable[Columns]:
+            if is_modelled and not len(sides[-1]["block"]):
+                return ()
+            block = _with_shared(block, sides[0]) if is_packed else in_time_order(block)
+            model = [{name: column[0] for name, column in sides[-1].items()}] if is_modelled else []
+            return work(block, *model) if len(block["ts"]) else ()
+
+        placement = {"tasks": task_count(rows.sparkSession, self.census.total), "split_by": ["block"]}
+        sides = [packs] if is_packed else []
+        if is_modelled:
+            sides.append(blocks.distinct().hint("shuffle_hash").join(models, "loop_name"))
+        if ordered and sides:
+            raise ValueError("only blocks without packs or models can be kept in order")
+        if not sides and (ordered or self.census.densest > self.settings.block_readings):
+            return stream_from_groups(rows, self.keys, run, schema, **placement)
+        return apply_to_groups(rows, self.keys, run, schema, sides=sides, **placement)
+
+    def _sizes(self, keys: Sequence[str]) -> DataFrame:
+        return self.census.cells.groupBy(*keys).agg(F.sum("n").alias("n"))
+
+    def _uncut(self) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+        """The rows, the packs and the list of blocks, each with the column `block`."""
+        frames = (self.rows, self.packs, self.census.cells.selectExpr(*self.keys))
+        return tuple(None if frame is None else frame.selectExpr("*", "0L AS block") for frame in frames)
+
+    def _cut(self) -> tuple[DataFrame, DataFrame | None, DataFrame]:
+        """As `_uncut`. Only the cells of series that outgrow their first block need to be looked up."""
         limit, cell_keys = self.settings.block_readings, [*self.keys, "cell"]
         so_far = F.sum("n").over(Window.partitionBy(*self.keys).orderBy("cell"))
-        cells = _sizes(self.census, cell_keys).select(
+        cells = self._sizes(cell_keys).select(
             *cell_keys, F.floor((so_far - F.col("n")) / limit).alias("home"), F.floor(so_far / limit).alias("next")
         )
-        cuts = Lookup(materialize(cells.filter(F.col("next") > 0)))
-        placed = cuts.join(self.rows.withColumn("cell", slot_start("ts", self.settings.reach)), cell_keys, "left")
-        home, following = (F.coalesce(name, F.lit(0)) for name in ("home", "next"))
-        targets = F.when(home == following, F.array(home)).otherwise(F.array(home, following))
-        copies = placed.withColumn("block", F.explode(targets))
-        rows = copies.withColumn("wanted", F.col("wanted") & (F.col("block") == home)).drop("cell", "home", "next")
-        return rows, self._uncut()[1].union(cuts.rows.select(*self.keys, "home"))
-
-
-def _sizes(census: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return census.groupBy(*keys).agg(F.sum("n").alias("n"))
+        cuts = Lookup.of(cells.filter(F.col("next") > 0))
+
+        def in_blocks(frame: DataFrame) -> DataFrame:
+            placed = cuts.join(frame, cell_keys, "left").fillna(0, ["home", "next"])
+            return placed.selectExpr("*", "explode(if(home = next, array(home), array(home, next))) AS block")
+
+        copies = in_blocks(self.rows.withColumn("cell", slot_start("ts", self.settings.reach)))
+        rows = copies.withColumn("wanted", F.expr("wanted AND block = home")).drop("cell", "home", "next")
+        blocks = self._uncut()[2].union(cuts.rows.select(*self.keys, "home"))
+        return rows, None if self.packs is None else in_blocks(self.packs), blocks
+
+
+def _with_shared(block: Columns, packs: Columns) -> Columns:
+    """A block's own rows and its packs of the shared signal, on the union of their times."""
+    if not len(packs["cell"]):
+        return {**in_time_order(block), SHARED_ROLE: np.full(len(block["ts"]), np.nan)}
+    shared_times, shared = np.concatenate(packs["times"]), np.concatenate(packs["means"])
+    inside = (packs["first"][0] <= shared_times) & (shared_times <= packs["last"][0])
+    times, row = np.unique(np.append(block["ts"], shared_times[inside]), return_inverse=True)
+    own_row, shared_row = np.split(row, [len(block["ts"])])
+
+    def spread(rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        column = np.full(len(times), np.nan)
+        column[rows] = values
+        return column
+
+    own = {name: spread(own_row, column) for name, column in block.items() if column.dtype == float}
+    return {"ts": times, "wanted": times >= packs["wanted_from"][0], SHARED_ROLE: spread(shared_row, shared[inside]), **own}

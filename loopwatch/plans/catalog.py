@@ -1,4 +1,4 @@
-"""Jobs on the catalogs and the request lists."""
+"""Jobs on the catalogs, the model store and the request lists."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,33 @@ from loopwatch.runtime import materialize
 from loopwatch.sources.plant import Plant, Source, Store
 
 
+def list_score_tags(spark: SparkSession, source: Source) -> DataFrame:
+    """The score tags with their loops. This list decides what the scoring jobs score."""
+    return catalog.score_tags(Plant.of(spark, source).tags)
+
+
+def lookup_score_tags(spark: SparkSession, source: Source) -> DataFrame:
+    """Each requested loop with the id of its score tag, or null if training will have to register one."""
+    plant = Plant.of(spark, source)
+    return catalog.with_tag_id(used_training_requests(plant.training_requests).select("loop_name"), plant.tags)
+
+
+def load_models(spark: SparkSession, source: Source) -> DataFrame:
+    """The saved models that are in use: those of the registered loops."""
+    plant = Plant.of(spark, source)
+    return plant.models.join(catalog.score_tags(plant.tags), "loop_name", "left_semi")
+
+
+def save_models(
+    spark: SparkSession, source: Source, store_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Promote the source's models to the store, in place of their loops' earlier ones. Returns the store's models."""
+    store = Store.of(spark, source, store_dir, settings)
+    table, models = store.model_table("saved_models"), store.plant.models
+    table.replace(models.select("loop_name"), models)
+    return table.read()
+
+
 def loop_signal_map(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Which signals each registered loop reads, and in which role."""
     plant = Plant.of(spark, source)
@@ -40,7 +67,8 @@ def register_score_tags(spark: SparkSession, source: Source, store_dir: str | No
 
 def register(store: Store, requests: DataFrame) -> DataFrame:
     """Append the missing score tags of these requests to the store's catalog, and return them."""
-    added = materialize(catalog.missing_score_tags(requests, store.tags.read()))
+    with store.tags.opening():
+        added = materialize(catalog.missing_score_tags(requests, store.tags.read()))
     store.tags.append(added)
     return added
 

@@ -11,6 +11,12 @@ def _instant(text: str) -> str:
                   AS TIMESTAMPTZ) END"""
 
 
+LIST_SCORE_TAGS = SCORE_TAGS
+
+LOAD_MODELS = f"SELECT * FROM saved_models SEMI JOIN ({SCORE_TAGS}) USING (loop_name)"
+
+SAVE_MODELS = "SELECT * FROM saved_models"
+
 LOOP_SIGNAL_MAP = f"""
 SELECT loop_name, id AS param_id, description, {sanitized("description")} AS sanitized, {role("description")} AS role
 FROM ({REGISTERED_LOOPS}) JOIN params ON contains(description, loop_name) OR description = {SHARED}
@@ -30,6 +36,11 @@ USED_REQUESTS = f"""
 SELECT loop_name, request_id, start_ts, end_ts FROM ({RESOLVE_TRAINING_REQUESTS}) WHERE status = 'used'
 """
 
+LOOKUP_SCORE_TAGS = rf"""
+SELECT loop_name, (SELECT min(id) FROM params_calc WHERE description = loop_name || '\AS') AS tag_id
+FROM ({USED_REQUESTS})
+"""
+
 UNTRAINED_LOOPS = f"SELECT * FROM ({USED_REQUESTS}) ANTI JOIN saved_models USING (loop_name)"
 
 REGISTER_SCORE_TAGS = rf"""

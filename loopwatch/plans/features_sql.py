@@ -5,6 +5,7 @@ from loopwatch.plans.fragments_sql import (
     HISTORY,
     LOOKBACK,
     MEASURES,
+    ROLES,
     WINDOW_MEASURES,
     featured,
     measured,
@@ -15,6 +16,11 @@ from loopwatch.plans.readings_sql import AVERAGE_DUPLICATE_READINGS, PIVOT_LOOP_
 
 LOOP_FEATURES = f"SELECT loop_name, ts, features FROM ({featured(HISTORY)})"
 
+ROLLING_FEATURE_MATRIX = f"""
+SELECT loop_name, ts, {", ".join(f"features[{index}] AS {name}" for index, name in enumerate(FEATURE_NAMES, 1))}
+FROM ({LOOP_FEATURES})
+"""
+
 LATEST_FEATURE_ROWS = f"""
 SELECT loop_name, ts, CAST(row_number() OVER (PARTITION BY loop_name ORDER BY ts DESC) AS INT) AS recency, features
 FROM ({featured(LOOKBACK)}) QUALIFY recency <= 15
@@ -35,6 +41,11 @@ SELECT loop_name, role, ts, previous_value, value, mean_6h, CAST(crossings_6h AS
 FROM ({measured(HISTORY)}) WHERE crosses
 """
 
+PREVIOUS_VALUE = f"""
+SELECT *, {", ".join(f"lag({role}) OVER in_order AS previous_{role}" for role in ROLES)}
+FROM ({PIVOT_LOOP_SIGNALS}) WINDOW in_order AS (PARTITION BY loop_name ORDER BY ts)
+"""
+
 IMPUTE_MODE = f"""
 WITH wide AS ({PIVOT_LOOP_SIGNALS}), modes AS (
     SELECT loop_name, sp_int_ext AS state FROM wide WHERE sp_int_ext IS NOT NULL GROUP BY loop_name, sp_int_ext

@@ -13,8 +13,7 @@ from loopwatch.operators.ordering import exact_quantile
 from loopwatch.operators.requests import used_training_requests
 from loopwatch.operators.scores import judged_scores
 from loopwatch.operators.scoring import explain_series, score_series
-from loopwatch.plans.readings import loop_readings
-from loopwatch.plans.scoring import modelled_history
+from loopwatch.plans.scoring import modelled_history, series_at
 from loopwatch.runtime import materialize
 from loopwatch.sources.plant import Plant, Source
 
@@ -22,11 +21,11 @@ from loopwatch.sources.plant import Plant, Source
 def label_anomalies(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Label each loop's history with a new threshold: the one that 5% of its training period exceeds."""
     plant = Plant.of(spark, source)
-    requests = Lookup(materialize(used_training_requests(plant.training_requests)))
+    requests = Lookup.of(used_training_requests(plant.training_requests))
     scored = materialize(score_series(modelled_history(plant, settings, requests.rows), plant.models))
     in_period = requests.join(scored, "loop_name").filter(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
     quantiles = exact_quantile(in_period, ["loop_name"], "anomaly_score", 1 - settings.contamination)
-    thresholds = Lookup(materialize(quantiles.select("loop_name", F.col("quantile").alias("threshold"))))
+    thresholds = Lookup.of(quantiles.select("loop_name", F.col("quantile").alias("threshold")))
     anomaly = clearly_above(F.col("anomaly_score"), F.col("threshold")).cast("int").alias("anomaly")
     return thresholds.join(scored, "loop_name").select("loop_name", "ts", "anomaly_score", "threshold", anomaly)
 
@@ -41,9 +40,7 @@ def compare_stored_scores(spark: SparkSession, source: Source, settings: Setting
     """How far each tag's stored scores are from its current model's, to decide which tags need a backfill."""
     plant = Plant.of(spark, source)
     stored = materialize(judged_scores(plant.scores, plant.tags, plant.models))
-    spans = stored.groupBy("loop_name").agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"))
-    series = loop_readings(plant, spans, settings, warm_up=True).pivot()
-    pairs = score_series(series.wanted_at(stored), plant.models).join(stored, ["loop_name", "ts"])
+    pairs = score_series(series_at(plant, stored, settings), plant.models).join(stored, ["loop_name", "ts"])
     difference, is_now, was = F.col("anomaly_score") - F.col("score"), F.col("anomaly") == 1, F.col("anomalous")
     return pairs.groupBy("tag_id", "loop_name").agg(
         F.count("*").alias("n_pairs"),

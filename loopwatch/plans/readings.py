@@ -8,8 +8,9 @@ from loopwatch.config import DEFAULTS, Settings
 from loopwatch.functions.values import is_finite
 from loopwatch.operators import catalog
 from loopwatch.operators.lookup import Lookup
-from loopwatch.operators.readings import LoopReadings, average_repeats, between, named_readings
-from loopwatch.operators.requests import used_training_requests
+from loopwatch.operators.loops import LoopReadings, lookback_spans, weekly_spans
+from loopwatch.operators.readings import average_repeats, between, named_readings
+from loopwatch.operators.requests import used_backfill_requests, used_training_requests
 from loopwatch.runtime import materialize
 from loopwatch.sources.plant import Plant, Source, Store
 from loopwatch.sources.tables import by_day
@@ -25,20 +26,31 @@ def whole_history(plant: Plant, settings: Settings) -> LoopReadings:
     return loop_readings(plant, catalog.registered_loops(plant.tags), settings)
 
 
+def lookback(plant: Plant, settings: Settings) -> LoopReadings:
+    """What the registered loops read in the hours before the plant's newest reading."""
+    spans = lookback_spans(catalog.registered_loops(plant.tags), plant.newest_reading(), settings)
+    return loop_readings(plant, spans, settings)
+
+
 def training_periods(plant: Plant, settings: Settings) -> LoopReadings:
     """What each requested loop reads within its own training period."""
     return loop_readings(plant, used_training_requests(plant.training_requests), settings)
 
 
+def join_readings_params(spark: SparkSession, source: Source) -> DataFrame:
+    """Every dated reading under its signal's name, with null for a missing value. Unknown ids drop out."""
+    plant = Plant.of(spark, source)
+    return named_readings(plant.readings, plant.signals)
+
+
 def average_duplicate_readings(spark: SparkSession, source: Source) -> DataFrame:
     """One mean value per signal name and time for the whole plant, with the number of readings behind it."""
-    plant = Plant.of(spark, source)
-    return average_repeats(named_readings(plant.readings, plant.signals))
+    return average_repeats(join_readings_params(spark, source))
 
 
 def pivot_loop_signals(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """Each registered loop's signals side by side, one row per time at which it reads anything."""
-    return whole_history(Plant.of(spark, source), settings).pivot().rows.drop("wanted")
+    return whole_history(Plant.of(spark, source), settings).pivot().drop("wanted")
 
 
 def extract_training_readings(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
@@ -46,13 +58,26 @@ def extract_training_readings(spark: SparkSession, source: Source, settings: Set
     return training_periods(Plant.of(spark, source), settings).by_variable()
 
 
+def filter_trailing_hours(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each registered loop's averaged readings within the lookback, in long form: what a scoring run starts from."""
+    return lookback(Plant.of(spark, source), settings).by_variable()
+
+
+def join_week_slices(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
+    """The averaged readings that a backfill starts from, by loop and `week`. Those on a border are in both weeks."""
+    plant = Plant.of(spark, source)
+    loops = used_backfill_requests(plant.backfill_requests).select("loop_name").distinct()
+    spans = weekly_spans(loops, plant.newest_reading(), settings)
+    return loop_readings(plant, spans, settings, keys=("loop_name", "week")).by_variable()
+
+
 def archive_readings_by_day(spark: SparkSession, source: Source, store_dir: str | None = None) -> DataFrame:
     """Store the readings with their signal names, one partition per UTC day, and describe each stored day.
 
     A day that is written again is replaced. Jobs given the archive as their readings open only the days they need.
     """
     store = Store.of(spark, source, store_dir)
-    names = Lookup(store.plant.signals.select(F.col("id").alias("id_param_fk"), "description"))
+    names = Lookup.of(store.plant.signals.select(F.col("id").alias("id_param_fk"), "description"))
     layout = by_day("reading_date", "dt", "id_param_fk")
     archive = store.table("readings_by_day", f"{schemas.READINGS}, description string", layout)
     archive.replace_partitions(names.join(store.plant.readings, "id_param_fk", "left"))
@@ -78,10 +103,10 @@ def merge_landed_readings(spark: SparkSession, source: Source, store_dir: str |
     store = Store.of(spark, source, store_dir)
     keys, names = ["variable", "ts"], catalog.signal_names(store.plant.signals)
     usable = store.landing.read().dropna(subset=keys).filter(is_finite("value"))
-    lowest_ids = Lookup(names.groupBy("variable").agg(F.min("id_param_fk").alias("id_param_fk")))
+    lowest_ids = Lookup.of(names.groupBy("variable").agg(F.min("id_param_fk").alias("id_param_fk")))
     landed = materialize(lowest_ids.join(usable.groupBy(*keys).agg(F.avg("value").alias("value")), "variable", "left"))
 
-    sought = Lookup(landed.select(keys), first=F.unix_micros(F.min("ts")), last=F.unix_micros(F.max("ts")))
+    sought = Lookup.of(landed.select(keys), first=F.unix_micros(F.min("ts")), last=F.unix_micros(F.max("ts")))
     period = between(store.readings.open().read_partitioned(), sought.facts.first, sought.facts.last)
     stored = named_readings(period.filter(is_finite("value")), store.plant.signals)
     present = sought.join(stored.select(keys), keys, "left_semi").distinct().withColumn("found", F.lit("present"))

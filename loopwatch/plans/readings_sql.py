@@ -1,17 +1,18 @@
 """What the jobs on readings return, in SQL."""
 
+from loopwatch.plans.backfill_sql import WEEKLY_READINGS
 from loopwatch.plans.catalog_sql import USED_REQUESTS
-from loopwatch.plans.fragments_sql import HISTORY, finite, pivoted, read_by, utc_date
+from loopwatch.plans.fragments_sql import HISTORY, LOOKBACK, finite, pivoted, read_by, utc_date
 
 TRAINING_READINGS = read_by(USED_REQUESTS, "dt BETWEEN start_ts AND end_ts")
 
-NAMED_READINGS = f"""
+JOIN_READINGS_PARAMS = f"""
 SELECT description AS variable, dt AS ts, {finite("value")} AS value
 FROM inspections JOIN params ON id = id_param_fk WHERE dt IS NOT NULL AND description IS NOT NULL
 """
 
 AVERAGE_DUPLICATE_READINGS = f"""
-SELECT variable, ts, avg(value) AS value, count(*) AS n_readings FROM ({NAMED_READINGS}) GROUP BY ALL
+SELECT variable, ts, avg(value) AS value, count(*) AS n_readings FROM ({JOIN_READINGS_PARAMS}) GROUP BY ALL
 """
 
 PIVOT_LOOP_SIGNALS = f"SELECT * EXCLUDE (part) FROM ({pivoted(HISTORY)})"
@@ -20,6 +21,12 @@ EXTRACT_TRAINING_READINGS = f"""
 SELECT loop_name, ts, variable, avg(value) AS value FROM ({TRAINING_READINGS}) GROUP BY ALL
 """
 
+FILTER_TRAILING_HOURS = f"SELECT loop_name, ts, variable, avg(value) AS value FROM ({LOOKBACK}) GROUP BY ALL"
+
+JOIN_WEEK_SLICES = f"""
+SELECT loop_name, part AS week, ts, variable, avg(value) AS value FROM ({WEEKLY_READINGS}) GROUP BY ALL
+"""
+
 ARCHIVE_READINGS_BY_DAY = f"""
 SELECT {utc_date("dt")} AS reading_date, count(*) AS n_rows, count(DISTINCT id_param_fk) AS n_signals,
        count(*) - count(description) AS n_unnamed, min(dt) AS first_dt, max(dt) AS last_dt

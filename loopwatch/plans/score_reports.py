@@ -63,13 +63,13 @@ def rank_current_scores(spark: SparkSession, source: Source) -> DataFrame:
         F.max_by("anomalous", "ts").alias("anomalous"),
     )
     tags = materialize(
-        Lookup(materialize(newest))
+        Lookup.of(newest)
         .join(scores.drop("anomalous"), "tag_id")
         .groupBy("tag_id", "loop_name", "last_ts", "last_score", "anomalous")
         .agg(F.count("*").alias("n_scores"), (F.count_if(F.col("score") < F.col("last_score")) / F.count("*")).alias("share_below"))
     )
     levels = running_sum(tags.groupBy("share_below").count(), F.desc("share_below"), F.col("count"), "reached")
-    ranks = Lookup(levels.select("share_below", (F.col("reached") - F.col("count") + 1).alias("plant_rank")))
+    ranks = Lookup.of(levels.select("share_below", (F.col("reached") - F.col("count") + 1).alias("plant_rank")))
     return ranks.join(tags, "share_below").select(*tags.columns, "plant_rank")
 
 
@@ -86,9 +86,9 @@ def plant_wide_alarms(spark: SparkSession, source: Source, settings: Settings =
 def missed_score_spans(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The holes in each tag's score history: runs of its loop's times, within the stored range, without a score."""
     plant = Plant.of(spark, source)
-    tags = materialize(catalog.score_tags(plant.tags).join(stored_ranges(plant.scores), "tag_id"))
-    spans = tags.groupBy("loop_name").agg(F.min("low_mark").alias("start_ts"), F.max("high_mark").alias("end_ts"))
-    times = Lookup(tags).join(loop_readings(plant, spans, settings).times(), "loop_name")
+    tags = Lookup.of(catalog.score_tags(plant.tags).join(stored_ranges(plant.scores), "tag_id"))
+    spans = tags.rows.groupBy("loop_name").agg(F.min("low_mark").alias("start_ts"), F.max("high_mark").alias("end_ts"))
+    times = tags.join(loop_readings(plant, spans, settings).times(), "loop_name")
     due = times.filter(F.col("ts").between(F.col("low_mark"), F.col("high_mark")))
     checked = due.join(usable_scores(plant.scores).toDF("tag_id", "ts", "score"), ["tag_id", "ts"], "left")
     holes = runs(checked.withColumn("missed", F.col("score").isNull()), ["tag_id", "loop_name"], "missed").filter("missed")

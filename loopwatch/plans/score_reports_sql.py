@@ -1,7 +1,7 @@
 """What the reports on stored scores return, in SQL."""
 
 from loopwatch.plans.fragments_sql import SCORE_TAGS, SHARED, numbered_runs, utc_date
-from loopwatch.plans.readings_sql import NAMED_READINGS, PIVOT_LOOP_SIGNALS
+from loopwatch.plans.readings_sql import JOIN_READINGS_PARAMS, PIVOT_LOOP_SIGNALS
 from loopwatch.plans.score_table_sql import SCORE_WATER_MARKS, usable
 
 JUDGED_SCORES = f"""
@@ -36,7 +36,7 @@ PLANT_WIDE_ALARMS = f"""
 SELECT * FROM (SELECT {_SLOT}, count(DISTINCT loop_name) AS n_loops,
                       count(DISTINCT loop_name) FILTER (anomalous) AS n_alarmed
                FROM ({JUDGED_SCORES}) GROUP BY ALL)
-LEFT JOIN (SELECT {_SLOT}, avg(value) AS mean_load FROM ({NAMED_READINGS}) WHERE variable = {SHARED} GROUP BY ALL)
+LEFT JOIN (SELECT {_SLOT}, avg(value) AS mean_load FROM ({JOIN_READINGS_PARAMS}) WHERE variable = {SHARED} GROUP BY ALL)
 USING (slot_start)
 """
 

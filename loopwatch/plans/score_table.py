@@ -22,7 +22,8 @@ def append_new_scores(
     """Store the handed-in scores that are newer than everything stored for their tag, and return them."""
     store = Store.of(spark, source, store_dir, settings)
     candidates = usable_scores(store.plant.table("incoming_scores"))
-    added = materialize(newer_than_stored(candidates, store.scores.read(), settings))
+    with store.scores.opening():
+        added = materialize(newer_than_stored(candidates, store.scores.read(), settings))
     store.scores.append(added)
     return added
 
@@ -38,7 +39,8 @@ def prepend_old_scores(
     """Store the handed-in scores that are older than everything stored for their tag, and return them."""
     store = Store.of(spark, source, store_dir, settings)
     candidates = usable_scores(store.plant.table("incoming_scores"))
-    added = materialize(older_than_stored(candidates, store.scores.read(), now))
+    with store.scores.opening():
+        added = materialize(older_than_stored(candidates, store.scores.read(), now))
     store.scores.append(added)
     return added
 

@@ -31,7 +31,7 @@ def start_up_and_score(
     added = score_latest(store)
 
     models = store.models.read().join(untrained, "loop_name", "left")
-    origins = Lookup(materialize(models.select("loop_name", F.col("request_id").isNotNull().alias("newly_trained"), "rho")))
+    origins = Lookup.of(models.select("loop_name", F.col("request_id").isNotNull().alias("newly_trained"), "rho"))
     return origins.join(added, "loop_name").select("id_param_fk", "dt", "loop_name", "newly_trained", "rho", "value")
 
 
@@ -45,7 +45,7 @@ def retrain_and_backfill(
     store = Store.of(spark, source, store_dir, settings)
     models = train_and_register(store, used_training_requests(store.plant.training_requests))
     trained = materialize(models.select("tag_id", "loop_name", "rho", "threshold"))
-    rebuilt = Lookup(rebuild_scores(store, trained).join(trained, "loop_name"))
+    rebuilt = Lookup.of(rebuild_scores(store, trained).join(trained, "loop_name"))
     anomaly = (F.col("value") > F.col("threshold")).cast("int").alias("anomaly")
     stored = rebuilt.join(store.scores.read(), "id_param_fk")
     return stored.select("id_param_fk", "dt", "loop_name", "value", "rho", "threshold", anomaly)

@@ -10,10 +10,9 @@ from loopwatch.functions.times import instant, seconds_between, shifted
 from loopwatch.functions.values import clearly_above, finite
 from loopwatch.operators import catalog
 from loopwatch.operators.features import feature_columns
-from loopwatch.operators.readings import named_readings, newest_time, signal_series
+from loopwatch.operators.readings import named_readings, signal_series
 from loopwatch.operators.sequences import runs, silences, with_previous
 from loopwatch.plans.readings import whole_history
-from loopwatch.runtime import materialize
 from loopwatch.sources.plant import Plant, Source
 
 # 2 ** 14 registers estimate a distinct count with a standard error of 0.8%.
@@ -47,7 +46,7 @@ def signal_gaps(spark: SparkSession, source: Source, settings: Settings = DEFAUL
     """Where a loop's signal was silent for longer than the shortest window, so that its features were imputed."""
     plant = Plant.of(spark, source)
     values = whole_history(plant, settings).long.filter(F.col("role").isNotNull() & (F.col("n") > 0))
-    gaps = silences(values, ["loop_name", "role"], min(settings.window_hours) * HOUR, instant(newest_time(plant.readings)))
+    gaps = silences(values, ["loop_name", "role"], min(settings.window_hours) * HOUR, instant(plant.newest_reading()))
     seconds = seconds_between("gap_start", "gap_end").alias("gap_seconds")
     return gaps.select("loop_name", "role", "gap_start", "gap_end", seconds, "ongoing")
 
@@ -78,7 +77,7 @@ def operating_periods(spark: SparkSession, source: Source, settings: Settings =
     """The plant's history as alternating operating and idle periods, by the load's mean over the last hour."""
     plant = Plant.of(spark, source)
     load = signal_series(plant.readings, catalog.only_shared(plant.signals, settings), replace(settings, window_hours=(1,)))
-    load = load.with_rows(materialize(load.rows))
+    load = load.materialized()
     rows = feature_columns(load, [("mean", 1)]).join(load.rows, ["variable", "ts"])
     states = rows.withColumns(
         {

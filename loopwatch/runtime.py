@@ -1,14 +1,19 @@
-"""What the jobs need from the Spark session: shared scratch space and a sensible number of tasks."""
+"""What the jobs need from the Spark session: shared scratch space, checkpoints and a sensible parallelism."""
 
 import math
 import re
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql.types import StructType
 
 # Starting a task costs about as much as processing this many rows.
-_ROWS_WORTH_A_TASK = 5_000
+_ROWS_WORTH_A_TASK = 10_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,16 +37,38 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/loopwatch-{purpose}-{uuid.uuid4().hex}"
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that, unlike one made from a Python list, runs no tasks."""
+    return spark.read.schema(schema).parquet()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, so that it survives lost executors and changed inputs."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def materialize_with_facts(frame: DataFrame, **facts: Column) -> tuple[DataFrame, Row]:
+    """`materialize`, and some aggregates over the rows, taken in passing instead of by a job of their own."""
+    observation = Observation()
+    rows = materialize(frame.observe(observation, *(fact.alias(name) for name, fact in facts.items())))
+    return rows, Row(**observation.get)
+
+
 def task_count(spark: SparkSession, rows: int, rows_per_task: int = 2_000_000) -> int:
-    """How many tasks a compute-heavy stage should get.
+    """How many tasks a compute-heavy stage should get: enough to fill all cores, in whole waves.
 
     Adaptive execution sizes stages by shuffled bytes, which would leave most cores idle here.
     """
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_WORTH_A_TASK))
-    return max(1, busy_cores, math.ceil(rows / rows_per_task))
+    cores = spark.sparkContext.defaultParallelism
+    return max(1, min(math.ceil(rows / _ROWS_WORTH_A_TASK), cores * math.ceil(rows / (cores * rows_per_task))))
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[None]:
+    """Run independent Spark actions beside the body, so that small writes do not hold up the cluster."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield
+        for action in running:
+            action.result()

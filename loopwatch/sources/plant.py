@@ -1,6 +1,8 @@
 """A plant's input tables, and the store that the jobs write to."""
 
 import logging
+from contextlib import AbstractContextManager
+from copy import copy
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,16 +10,21 @@ from pyspark.sql import functions as F
 
 from loopwatch import schemas
 from loopwatch.config import DEFAULTS, Settings
-from loopwatch.runtime import scratch_folder
+from loopwatch.operators.readings import newest_time
+from loopwatch.runtime import meanwhile, no_rows, scratch_folder
+from loopwatch.sources.folders import Folder
 from loopwatch.sources.tables import BY_LOAD, Layout, Table, by_day, by_hash
 
 log = logging.getLogger(__name__)
 
+# A plant on which no job has run yet need not have these tables.
+_EMPTY_AT_FIRST = ("params_calc", "inspections_calc", "saved_models", "landed_readings")
+
 
 class Plant:
     """The input tables, each read from ``<folder>/<table>.parquet`` unless it is given as a DataFrame.
 
-    Jobs never change them. Passing DataFrames lets a job read from a catalog, a database or anywhere else.
+    Jobs never change the folder. Passing DataFrames lets a job read from a catalog or anywhere else.
     """
 
     def __init__(self, spark: SparkSession, folder: str | None = None, **tables: DataFrame):
@@ -32,14 +39,28 @@ class Plant:
 
     def with_tables(self, **tables: DataFrame) -> "Plant":
         """The same plant with some tables exchanged."""
-        return Plant(self.spark, self.folder, **{**self._tables, **tables})
+        plant = copy(self)
+        plant._tables = {**self._tables, **tables}
+        return plant
 
     def table(self, name: str) -> DataFrame:
-        if name in self._tables:
-            return self._tables[name]
+        return self._tables[name] if name in self._tables else self._load(name)
+
+    def writable(self, name: str) -> Table | None:
+        """The table itself, if jobs are to change it in place. A folder has no such tables."""
+        return None
+
+    def newest_reading(self) -> int | None:
+        """The newest `dt` of any reading in epoch microseconds. Scoring and backfill count back from it."""
+        return newest_time(self.readings)
+
+    def _load(self, name: str) -> DataFrame:
+        path = f"{self.folder}/{name}.parquet"
+        if name in _EMPTY_AT_FIRST and (self.folder is None or not Folder(self.spark, path).exists()):
+            return no_rows(self.spark, schemas.PLANT_TABLES[name])
         if self.folder is None:
             raise ValueError(f"the table {name} is needed, but neither it nor a folder was given")
-        return self.spark.read.schema(schemas.PLANT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schemas.PLANT_TABLES[name]).parquet(path)
 
     @property
     def readings(self) -> DataFrame:
@@ -131,6 +152,10 @@ class Store:
         self.notices.append(rows.withColumns({"job": F.lit(job), "noted_at": F.current_timestamp()}), load)
         log.info("%s: whatever was skipped is listed in %s", job, self.notices.folder.path)
 
+    def reporting(self, job: str, *notices: DataFrame) -> AbstractContextManager:
+        """`report`, written while the body of a ``with`` block does the job's main work."""
+        return meanwhile(self.spark, lambda: self.report(job, *notices))
+
     def current_plant(self) -> Plant:
         """The plant with the scores, models, tags and landed readings as the jobs have left them."""
         tables = {
@@ -139,10 +164,11 @@ class Store:
             "params_calc": self.tags,
             "landed_readings": self.landing,
         }
-        return self.plant.with_tables(**{name: table.read() for name, table in tables.items() if table.folder.exists()})
+        return self.plant.with_tables(**{name: table.read() for name, table in tables.items() if table.exists()})
 
     def _copy_of(self, name: str, layout: Layout) -> Table:
-        return self.table(name, schemas.PLANT_TABLES[name], layout, lambda: self.plant.table(name))
+        in_place = self.plant.writable(name)
+        return in_place or self.table(name, schemas.PLANT_TABLES[name], layout, lambda: self.plant.table(name))
 
 
 def notice(rows: DataFrame, subject: str, reason: Column | str) -> DataFrame:

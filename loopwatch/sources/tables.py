@@ -7,6 +7,7 @@ change before it does anything else. A table has one writer at a time.
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from loopwatch import schemas
 from loopwatch.functions.times import utc_date
 from loopwatch.operators.lookup import Lookup
-from loopwatch.runtime import materialize
+from loopwatch.runtime import meanwhile, no_rows
 from loopwatch.sources.folders import Folder
 
 _APPLIED = "_APPLIED"
@@ -58,9 +59,13 @@ class Table:
         self._schema, self._initial = f"{schema}, {layout.column} {layout.kind}", initial
         self._work = Folder(spark, f"{self.folder.path}.work")
 
+    def exists(self) -> bool:
+        """Whether the table has been written."""
+        return self.folder.exists()
+
     def read(self) -> DataFrame:
         """The rows as of now. A later `replace` invalidates the result."""
-        if self._initial is not None and not self.folder.exists():
+        if self._initial is not None and not self.exists():
             return self._initial().select(self.columns)
         return self.read_partitioned().select(self.columns)
 
@@ -78,13 +83,17 @@ class Table:
 
     def open(self) -> "Table":
         """Make the table ready for writing: create it, or finish what a stopped job left half applied."""
-        if not self.folder.exists() and self._initial is not None:
+        if not self.exists() and self._initial is not None:
             self._stage(self._initial(), "initial").move_to(self.folder)
         for change in self.unfinished_changes():
             self._apply(change)
             (change / _APPLIED).touch()
         return self
 
+    def opening(self) -> AbstractContextManager:
+        """`open`, with the first copy of a new table written while the body of a ``with`` block computes."""
+        return nullcontext(self.open()) if self.exists() else meanwhile(self.spark, self.open)
+
     def unfinished_changes(self) -> list[Folder]:
         """The changes that are being applied right now, or whose job stopped while applying them."""
         changes = [self._work / "ready" / name for name in (self._work / "ready").names()]
@@ -102,7 +111,7 @@ class Table:
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
         """Exchange the rows that match one of `keys` for `rows`. Only the partitions of those keys are rewritten."""
         self.open()
-        leaving = Lookup(materialize(keys), partitions=F.collect_set(self._folder_name(self.layout.partition())))
+        leaving = Lookup.of(keys, partitions=F.collect_set(self._folder_name(self.layout.partition())))
         touched = leaving.facts.partitions
         if not touched:
             return
@@ -119,7 +128,9 @@ class Table:
         self._commit(self._stage(rows), "replace")
 
     def _scan(self, folder: Folder) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(*([folder.path] if folder.exists() else []))
+        if not folder.exists():
+            return no_rows(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(folder.path)
 
     def _folder_name(self, partition: Column) -> Column:
         return F.concat(F.lit(f"{self.layout.column}="), F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION)))

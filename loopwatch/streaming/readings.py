@@ -8,7 +8,8 @@ from loopwatch.functions.times import next_tick, shifted, utc_date
 from loopwatch.operators import catalog
 from loopwatch.operators.features import feature_rows
 from loopwatch.operators.lookup import Lookup
-from loopwatch.operators.readings import LoopReadings, between, merged_tallies, named_readings, tallies
+from loopwatch.operators.loops import LoopReadings
+from loopwatch.operators.readings import between, merged_tallies, named_readings, tallies
 from loopwatch.plans.exports import file_notices
 from loopwatch.runtime import materialize
 from loopwatch.sources.exports import Exports, scan_lines
@@ -80,13 +81,13 @@ class SignalFreshness(StreamJob):
         self.last_values = Carry(self.spark, f"{self.folder}/last_values", f"{TALLIES}, seen_until timestamp")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = tallies(between(batch, None, None)).select(
+        arrived = tallies(between(batch)).select(
             "id_param_fk", F.when(F.col("n") > 0, F.col("dt")).alias("dt"), "total", "n", F.col("dt").alias("seen_until")
         )
         known = self.last_values.before(batch_id).union(arrived)
         newest = materialize(known.groupBy("id_param_fk").agg(*(F.max(name).alias(name) for name in ("dt", "seen_until"))))
         keys = ["id_param_fk", "dt"]
-        values = Lookup(newest).join(known, keys, "left_semi").groupBy(*keys).agg(*merged_tallies())
+        values = Lookup.of(newest).join(known, keys, "left_semi").groupBy(*keys).agg(*merged_tallies())
         self.last_values.leave(batch_id, newest.join(values, keys, "left"))
 
     def result(self) -> DataFrame:
@@ -116,14 +117,14 @@ class CurrentFeatures(StreamJob):
         self.table = store.table("current_features", schemas.FEATURES, by_hash("loop_name", self.settings.table_buckets))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = tallies(between(batch, None, None)).select(schemas.column_names(TALLIES))
+        arrived = tallies(between(batch)).select(schemas.column_names(TALLIES))
         known = self.recent.before(batch_id).union(arrived)
         horizons = known.groupBy("id_param_fk").agg(shifted(F.max("dt"), -self.settings.reach).alias("horizon"))
-        in_reach = Lookup(materialize(horizons)).join(known, "id_param_fk").filter(F.col("dt") > F.col("horizon"))
+        in_reach = Lookup.of(horizons).join(known, "id_param_fk").filter(F.col("dt") > F.col("horizon"))
         recent = self.recent.leave(batch_id, in_reach.groupBy("id_param_fk", "dt").agg(*merged_tallies()))
 
         loops = catalog.registered_loops(self.store.tags.read())
-        series = LoopReadings(recent, self.store.plant.signals, loops, self.settings).pivot()
+        series = LoopReadings(recent, self.store.plant.signals, loops, self.settings).series()
         current = materialize(feature_rows(series, latest=1))
         self.table.replace(current.select("loop_name"), current)
 
@@ -169,7 +170,7 @@ class LateReadings(StreamJob):
 
         late = F.when(F.col("ts") <= F.col("passed"), F.col("copies")).otherwise(0)
         counts = (
-            Lookup(frontiers.select(*keys, "passed"))
+            Lookup.of(frontiers.select(*keys, "passed"))
             .join(read, keys)
             .groupBy("loop_name", "ts")
             .agg(
