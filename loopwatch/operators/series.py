@@ -124,8 +124,9 @@ class Series:
 
     def _uncut(self) -> tuple[DataFrame, DataFrame | None, DataFrame]:
         """The rows, the packs and the list of blocks, each with the column `block`."""
-        frames = (self.rows, self.packs, self.census.cells.selectExpr(*self.keys))
-        return tuple(None if frame is None else frame.selectExpr("*", "0L AS block") for frame in frames)
+        block = "0L AS block"
+        packs = None if self.packs is None else self.packs.selectExpr("*", block, "true AS at_home")
+        return self.rows.selectExpr("*", block), packs, self.census.cells.selectExpr(*self.keys, block)
 
     def _cut(self) -> tuple[DataFrame, DataFrame | None, DataFrame]:
         """As `_uncut`. Only the cells of series that outgrow their first block need to be looked up."""
@@ -138,10 +139,11 @@ class Series:
 
         def in_blocks(frame: DataFrame) -> DataFrame:
             placed = cuts.join(frame, cell_keys, "left").fillna(0, ["home", "next"])
-            return placed.selectExpr("*", "explode(if(home = next, array(home), array(home, next))) AS block")
+            copies = placed.selectExpr("*", "explode(if(home = next, array(home), array(home, next))) AS block")
+            return copies.selectExpr(*frame.columns, "block", "block = home AS at_home")
 
-        copies = in_blocks(self.rows.withColumn("cell", slot_start("ts", self.settings.reach)))
-        rows = copies.withColumn("wanted", F.expr("wanted AND block = home")).drop("cell", "home", "next")
+        rows = in_blocks(self.rows.withColumn("cell", slot_start("ts", self.settings.reach)))
+        rows = rows.withColumn("wanted", F.expr("wanted AND at_home")).drop("cell", "at_home")
         blocks = self._uncut()[2].union(cuts.rows.select(*self.keys, "home"))
         return rows, None if self.packs is None else in_blocks(self.packs), blocks
 
@@ -160,5 +162,9 @@ def _with_shared(block: Columns, packs: Columns) -> Columns:
         column[rows] = values
         return column
 
+    wanted = np.empty(len(times), bool)
+    at_home = np.repeat(packs["at_home"], [len(pack) for pack in packs["times"]])
+    wanted[shared_row] = (at_home & (shared_times >= packs["wanted_from"][0]))[inside]
+    wanted[own_row] = block["wanted"]
     own = {name: spread(own_row, column) for name, column in block.items() if column.dtype == float}
-    return {"ts": times, "wanted": times >= packs["wanted_from"][0], SHARED_ROLE: spread(shared_row, shared[inside]), **own}
+    return {"ts": times, "wanted": wanted, SHARED_ROLE: spread(shared_row, shared[inside]), **own}

@@ -85,6 +85,9 @@ class Table:
         """Make the table ready for writing: create it, or finish what a stopped job left half applied."""
         if not self.exists() and self._initial is not None:
             self._stage(self._initial(), "initial").move_to(self.folder)
+        foreign = [name for name in self.folder.names() if not name.startswith(f"{self.layout.column}=")]
+        if foreign:
+            raise ValueError(f"{self.folder.path} holds {foreign[0]}, but is to be laid out by {self.layout.column}")
         for change in self.unfinished_changes():
             self._apply(change)
             (change / _APPLIED).touch()
