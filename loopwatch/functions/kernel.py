@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 
 # A tile of this many row and vector combinations stays in the processor's cache.
-_TILE_CELLS = 1 << 18
+_TILE_CELLS = 1 << 17
 # A matrix product gives a squared distance to within this share of the two squared lengths.
 _PRODUCT_ERROR = 1e-15
 # The largest error accepted in the kernel's exponent, and the exponent beyond which the kernel is nil.

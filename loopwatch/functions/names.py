@@ -1,5 +1,7 @@
 """The naming rules that tie signals and score tags to their loop."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,9 +48,15 @@ def export_column_names(loop: str, settings: Settings) -> list[str]:
 def export_column_name(loop: Column, position: Column, settings: Settings) -> Column:
     """The entry of `export_column_names` at `position`, counted from 1."""
     is_own = position <= len(settings.own_roles) * len(settings.measures)
-    return F.concat(F.when(is_own, loop).otherwise(""), F.element_at(F.lit(export_column_names("", settings)), position))
+    rest = F.element_at(_texts(export_column_names("", settings)), position)
+    return F.concat(F.when(is_own, loop).otherwise(""), rest)
 
 
 def feature_at(position: Column, settings: Settings) -> Column:
     """The name of the feature at `position`, counted from 1."""
-    return F.element_at(F.lit(list(settings.feature_names)), position)
+    return F.element_at(_texts(settings.feature_names), position)
+
+
+def _texts(texts: Sequence[str]) -> Column:
+    """An array literal made in one call to the JVM instead of one per element."""
+    return F.split(F.lit("\0".join(texts)), "\0")

@@ -1,10 +1,11 @@
 """Running a NumPy function on each group of rows, with Arrow carrying the columns both ways."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -24,41 +25,35 @@ def apply_to_groups(
     tasks: int,
     split_by: Sequence[str] = (),
     sides: Sequence[DataFrame] = (),
+    piecewise: bool = False,
+    ordered: bool = False,
 ) -> DataFrame:
     """The rows that `work` yields for each group, preceded by the group's `keys`.
 
     Groups are formed by `keys` and `split_by`, and the caller must have bounded their size. `work` gets
     the group's `rows` and then its rows of each of `sides`, any of which may be empty.
-    """
-    keys, groups, result = list(keys), [*keys, *split_by], _result_schema(rows, keys, schema)
-    layout, side_columns = to_arrow_schema(result), [side.columns for side in sides]
-
-    def run(main: pa.Table, rest: pa.Table) -> pa.Table:
-        origin = rest["_side"].to_numpy()
-        parts = [rest.select(names).filter(origin == index) for index, names in enumerate(side_columns)]
-        return pa.Table.from_batches(_batches(work, [main, *parts], keys, layout), layout)
-
-    companions = no_rows(rows.sparkSession, rows.select(groups).schema).selectExpr("*", "0 AS _side")
-    for index, side in enumerate(sides):
-        companions = companions.unionByName(side.selectExpr("*", f"{index} AS _side"), allowMissingColumns=True)
-    left, right = (frame.repartition(tasks, *groups).groupBy(*groups) for frame in (rows, companions))
-    return left.cogroup(right).applyInArrow(run, result)
 
+    A group normally crosses to Python and back in one piece, which is about twice as fast. `piecewise`
+    is for groups whose result may be too large for that. `ordered` also keeps the groups in order.
+    """
+    keys, groups = list(keys), [*keys, *split_by]
+    result = StructType([rows.schema[key] for key in keys] + StructType.fromDDL(schema).fields).toNullable()
+    layout, columns = to_arrow_schema(result), [frame.columns for frame in (rows, *sides)]
 
-def stream_from_groups(
-    rows: DataFrame, keys: Sequence[str], work: Work, schema: str, *, tasks: int, split_by: Sequence[str] = ()
-) -> DataFrame:
-    """Like `apply_to_groups`, but with the partitions in the order of the groups and each yield passed on at once.
+    def in_pieces(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _batches(work, _unstacked(pa.Table.from_batches(parts), columns), keys, layout)
 
-    This is slower, and is for results that must be in order or may be too large to hold for a whole group.
-    """
-    keys, groups, result = list(keys), [*keys, *split_by], _result_schema(rows, keys, schema)
-    layout = to_arrow_schema(result)
+    def at_once(main: pa.Table, rest: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(_batches(work, [main, *_unstacked(rest, columns[1:])], keys, layout), layout)
 
-    def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _batches(work, [pa.Table.from_batches(parts)], keys, layout)
+    def grouped(frame: DataFrame) -> GroupedData:
+        return (frame.repartitionByRange if ordered else frame.repartition)(tasks, *groups).groupBy(*groups)
 
-    return rows.repartitionByRange(tasks, *groups).groupBy(*groups).applyInArrow(run, result)
+    if piecewise or ordered:
+        return grouped(_stacked([rows, *sides])).applyInArrow(in_pieces, result)
+    companions = _stacked(sides or [no_rows(rows.sparkSession, rows.select(groups).schema)])
+    # Both sides may stem from one frame, and a cogroup needs columns that it can tell apart.
+    return grouped(rows).cogroup(grouped(companions.toDF(*companions.columns))).applyInArrow(at_once, result)
 
 
 def take(columns: Columns, rows: np.ndarray) -> Columns:
@@ -70,11 +65,17 @@ def in_time_order(columns: Columns) -> Columns:
     return take(columns, np.argsort(columns["ts"], kind="stable"))
 
 
-def _result_schema(rows: DataFrame, keys: Sequence[str], schema: str) -> StructType:
-    return StructType([rows.schema[key] for key in keys] + StructType.fromDDL(schema).fields).toNullable()
+def _stacked(frames: Sequence[DataFrame]) -> DataFrame:
+    tagged = [frame.selectExpr("*", f"{index} AS _origin") for index, frame in enumerate(frames)]
+    return reduce(lambda stack, frame: stack.unionByName(frame, allowMissingColumns=True), tagged)
+
+
+def _unstacked(table: pa.Table, columns: Sequence[Sequence[str]]) -> list[pa.Table]:
+    origin = table["_origin"].to_numpy()
+    return [table.select(names).filter(origin == index) for index, names in enumerate(columns)]
 
 
-def _batches(work: Work, tables: Sequence[pa.Table], keys: Sequence[str], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _batches(work: Work, tables: list[pa.Table], keys: list[str], layout: pa.Schema) -> Iterator[pa.RecordBatch]:
     labelled = next(table for table in tables if table.num_rows)
     inputs = [{name: _to_numpy(table[name]) for name in table.column_names if name not in keys} for table in tables]
     for columns in work(*inputs):

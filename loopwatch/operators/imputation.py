@@ -1,12 +1,27 @@
-"""Filling the gaps in training data."""
+"""Choosing a training set's rows and features, and filling its gaps."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopwatch.config import Settings
+from loopwatch.config import TIE_MARGIN, Settings
+from loopwatch.functions.names import feature_at
+from loopwatch.operators.features import LOAD_FEATURE, map_features
+from loopwatch.operators.grouped import Columns
 from loopwatch.operators.lookup import Lookup
+from loopwatch.operators.series import Series
+
+# What is known of a training set before any fit. `n_input` counts its rows before any are filtered out.
+DESCRIPTION = "n_input bigint, n_rows bigint, feature_names array<string>, impute_means array<double>"
+
+
+def training_mask(matrix: np.ndarray, settings: Settings, operating_only: bool) -> np.ndarray:
+    """Which feature rows are trained on: all, or those at which the plant was operating."""
+    if not operating_only:
+        return np.ones(len(matrix), bool)
+    return matrix[:, settings.feature_names.index(LOAD_FEATURE)] - settings.operating_load > TIE_MARGIN
 
 
 def deciding_features(settings: Settings) -> list[int]:
@@ -23,20 +38,50 @@ def deciding_features(settings: Settings) -> list[int]:
     ]
 
 
-def training_means(rows: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
-    """(keys, n_rows, means) of feature rows. A feature left out has a null mean; a series without any is dropped."""
-    means = ", ".join(
-        f"if(count(features[{decider}]) > 0, avg(features[{index}]), null)"
-        for index, decider in enumerate(deciding_features(settings))
-    )
-    summary = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(f"array({means})").alias("means"))
-    return summary.filter(F.exists("means", lambda mean: mean.isNotNull()))
+def with_kept(profile: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
+    """Adds `kept`, whether a feature enters the model, to rows of (keys, position, n_values)."""
+    decider = F.element_at(F.lit(deciding_features(settings)), F.col("position")) + 1
+    decision = F.when(F.col("position") == decider, F.col("n_values") > 0)
+    return profile.withColumn("kept", F.max(decision).over(Window.partitionBy(*keys, decider)))
+
+
+def describe_training_sets(series: Series, operating_only: bool) -> DataFrame:
+    """The keys and DESCRIPTION of each series that keeps a feature, from sums taken block by block."""
+    keys, settings = series.keys, series.settings
+
+    def add_up(_: np.ndarray, matrix: np.ndarray) -> Columns:
+        used, width = matrix[training_mask(matrix, settings, operating_only)], matrix.shape[1]
+        return {
+            "position": np.arange(1, width + 1),
+            "n_input": np.full(width, len(matrix)),
+            "n_rows": np.full(width, len(used)),
+            "n_values": (~np.isnan(used)).sum(axis=0),
+            "total": np.nansum(used, axis=0),
+        }
+
+    parts = map_features(series, add_up, "position int, n_input bigint, n_rows bigint, n_values bigint, total double")
+    sums = [F.sum(name).alias(name) for name in ("n_input", "n_rows", "n_values", "total")]
+    kept = with_kept(parts.groupBy(*keys, "position").agg(*sums), keys, settings).filter("kept")
+    name, mean = feature_at(F.col("position"), settings), F.col("total") / F.col("n_values")
+    in_order = F.sort_array(F.collect_list(F.struct("position", name.alias("name"), mean.alias("mean"))))
+    sets = kept.groupBy(*keys, "n_input", "n_rows").agg(in_order.alias("kept"))
+    return sets.withColumns({"feature_names": F.col("kept.name"), "impute_means": F.col("kept.mean")}).drop("kept")
+
+
+def feature_positions(model: Columns, names: Sequence[str]) -> np.ndarray:
+    """Where a model's or a description's features stand among `names`."""
+    position = {name: index for index, name in enumerate(names)}
+    unknown = [name for name in model["feature_names"] if name not in position]
+    if unknown:
+        raise ValueError(f"a model needs features that these settings do not produce: {unknown}")
+    return np.array([position[name] for name in model["feature_names"]])
 
 
-def fill_with_means(rows: DataFrame, means: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """(keys, ts, n_rows, features) with the series' mean in each gap, and null throughout a feature left out."""
-    filled = F.zip_with("features", "means", lambda value, mean: F.when(mean.isNotNull(), F.coalesce(value, mean)))
-    return Lookup.of(means).join(rows, keys).select(*keys, "ts", "n_rows", filled.alias("features"))
+def model_inputs(matrix: np.ndarray, model: Columns, names: Sequence[str]) -> np.ndarray:
+    """Of a matrix with the columns `names`, the model's own in its own order, with its means in the gaps."""
+    inputs = np.ascontiguousarray(matrix[:, feature_positions(model, names)])
+    np.copyto(inputs, model["impute_means"], where=np.isnan(inputs))
+    return inputs
 
 
 def fill_with_mode(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

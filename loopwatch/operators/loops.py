@@ -116,9 +116,8 @@ class LoopReadings:
 
     def series(self, rows: DataFrame | None = None) -> Series:
         """The pivot, or other `rows` aggregated from `long`, ready to be cut into blocks."""
-        if rows is not None or self.census.densest > self.settings.block_readings:
-            rows, packs = self.pivot() if rows is None else rows, None
-        else:
+        packs = None
+        if rows is None:
             rows = pivot_roles(self.own, [*self.keys, "ts", "wanted"], self.settings.own_roles)
             means = "transform(items, item -> try_divide(item.total, item.n)) AS means"
             shared = Lookup(self._shared.rows.selectExpr("cell", "items.ts AS times", means), self._shared.facts)
@@ -132,7 +131,9 @@ class LoopReadings:
         return self.series(self.pivot().drop("wanted").join(marks, keys, "left").fillna({"wanted": False}))
 
     def _in_micros(self, spans: DataFrame) -> DataFrame:
-        start, end = (f"unix_micros({name})" if name in spans.columns else "bigint(null)" for name in ("start_ts", "end_ts"))
+        start, end = (
+            f"unix_micros({name})" if name in spans.columns else "bigint(null)" for name in ("start_ts", "end_ts")
+        )
         first, last = f"coalesce({start} - {self._lead}, {-_FOREVER})", f"coalesce({end}, {_FOREVER})"
         return spans.selectExpr(*self.keys, f"{first} AS first", f"{last} AS last")
 
@@ -174,8 +175,9 @@ class LoopReadings:
         self._shared = Lookup(self._digest.filter(is_shared).selectExpr("cell", "items"), facts)
 
         # The calendar bounds the number of cells, so each span can list the ones that it overlaps.
-        listed = spans.withColumn("cell", F.explode(_array(facts.cells))).filter(f"cell > first - {reach} AND cell <= last")
-        self._visits = listed.selectExpr(*spans.columns, "timestamp_micros(cell) AS cell")
+        listed = spans.withColumn("cell", F.explode(_array(facts.cells)))
+        overlapped = listed.filter(f"cell > first - {reach} AND cell <= last")
+        self._visits = overlapped.selectExpr(*spans.columns, "timestamp_micros(cell) AS cell")
         shared_sizes = Lookup(self._shared.rows.selectExpr("cell", "size(items) AS n"), facts)
         shared_cells = shared_sizes.join(self._visits, "cell").selectExpr(*self.keys, "cell", "n")
         own_cells = self._digest.filter(f"NOT {is_shared}").selectExpr(*self.keys, "inline(items)")
@@ -192,4 +194,4 @@ class LoopReadings:
 
 
 def _array(numbers: Sequence[int]) -> Column:
-    return F.expr(f"from_json('{sorted(numbers)}', 'array<bigint>')")
+    return F.expr(f"cast(array({', '.join(map(str, sorted(numbers)))}) AS array<bigint>)")

@@ -15,7 +15,12 @@ from loopwatch.operators.series import Series
 
 
 def newest_time(readings: DataFrame, column: str = "dt") -> int | None:
-    """The newest time in epoch microseconds. As a literal it lets later scans skip files and row groups."""
+    """The newest time in epoch microseconds. As a literal it lets later scans skip files and row groups.
+
+    In a table stored by day, only the last day's rows are read to find it.
+    """
+    if column == "dt" and "reading_date" in readings.columns:
+        readings = readings.filter(F.col("reading_date") == readings.agg(F.max("reading_date")).first()[0])
     return readings.agg(F.unix_micros(F.max(column))).first()[0]
 
 

@@ -9,6 +9,7 @@ from loopwatch import schemas
 from loopwatch.functions.kernel import kernel_sums, nearest_vectors
 from loopwatch.operators.features import map_features
 from loopwatch.operators.grouped import Columns
+from loopwatch.operators.imputation import feature_positions, model_inputs
 from loopwatch.operators.series import Series
 
 MODEL_COLUMNS = schemas.column_names(schemas.MODELS)
@@ -37,11 +38,11 @@ def explain_series(series: Series, models: DataFrame) -> DataFrame:
     def consume(times: np.ndarray, matrix: np.ndarray, model: Columns) -> Columns:
         score = score_matrix(matrix, model, names)
         anomalous = score > model["threshold"]
-        inputs, vectors = _model_inputs(matrix[anomalous], model, names), model["support_vectors"]
+        inputs, vectors = model_inputs(matrix[anomalous], model, names), model["support_vectors"]
         squares = (inputs - vectors[nearest_vectors(inputs, vectors)]) ** 2
         distance = squares.sum(axis=1)
         whole = np.where(distance > 0, distance, np.nan)
-        owner = _positions(model, names) // (len(names) // len(roles))
+        owner = feature_positions(model, names) // (len(names) // len(roles))
         shares = {f"{role}_share": squares[:, owner == index].sum(axis=1) / whole for index, role in enumerate(roles)}
         return {"ts": times[anomalous], "anomaly_score": score[anomalous], "squared_distance": distance, **shares}
 
@@ -52,19 +53,5 @@ def explain_series(series: Series, models: DataFrame) -> DataFrame:
 
 def score_matrix(matrix: np.ndarray, model: Columns, names: Sequence[str]) -> np.ndarray:
     """rho minus each row's weighted kernel sum. `names` are the matrix's columns."""
-    inputs = _model_inputs(matrix, model, names)
+    inputs = model_inputs(matrix, model, names)
     return model["rho"] - kernel_sums(inputs, model["support_vectors"], model["alphas"], model["gamma"])
-
-
-def _model_inputs(matrix, model, names):
-    """The model's own features in its own order, with its training means in the gaps."""
-    inputs = matrix[:, _positions(model, names)]
-    return np.where(np.isnan(inputs), model["impute_means"], inputs)
-
-
-def _positions(model, names):
-    position = {name: index for index, name in enumerate(names)}
-    unknown = [name for name in model["feature_names"] if name not in position]
-    if unknown:
-        raise ValueError(f"a model needs features that these settings do not produce: {unknown}")
-    return np.array([position[name] for name in model["feature_names"]])

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from loopwatch.config import SHARED_ROLE, Settings
 from loopwatch.functions.times import slot_start
-from loopwatch.operators.grouped import Columns, Work, apply_to_groups, in_time_order, stream_from_groups
+from loopwatch.operators.grouped import Columns, Work, apply_to_groups, in_time_order
 from loopwatch.operators.lookup import Lookup
 from loopwatch.runtime import materialize, materialize_with_facts, task_count
 
+# Once a series has to be cut, its blocks are made well below the limit, so that they spread evenly over tasks.
+_BLOCKS_PER_LIMIT = 4
+
 
 @dataclass(frozen=True)
 class Census:
@@ -59,7 +62,8 @@ class Series:
         sized = counts.withColumn("size", F.sum("n").over(Window.partitionBy(*keys)))
         cells, facts = materialize_with_facts(sized, densest=F.max("n"), largest=F.max("size"), total=F.sum("n"))
         census = Census(cells.drop("size"), *(fact or 0 for fact in facts))
-        return cls(rows.selectExpr(*keys, "ts", *signals, "true AS wanted"), tuple(keys), tuple(signals), settings, census)
+        all_wanted = rows.selectExpr(*keys, "ts", *signals, "true AS wanted")
+        return cls(all_wanted, tuple(keys), tuple(signals), settings, census)
 
     @property
     def needs_cutting(self) -> bool:
@@ -87,17 +91,18 @@ class Series:
             rows, packs, cells = (None if frame is None else long.join(frame, self.keys, how) for frame in frames)
             return replace(self, rows=rows, packs=packs, census=replace(self.census, cells=cells, **bounds))
 
-        return subset("left_anti", densest=limit, largest=limit), subset("left_semi", total=long.facts.total)
+        short = subset("left_anti", densest=min(self.census.densest, limit), largest=limit)
+        return short, subset("left_semi", total=long.facts.total)
 
     def map_blocks(
         self, work: Work, schema: str, *, models: DataFrame | None = None, ordered: bool = False, whole: bool = False
     ) -> DataFrame:
         """Run `work` on each block, given as columns in time order, and on its loop's row of `models`.
 
-        An ordinary series is one block. A long or dense one is cut between cells about every
-        `block_readings` rows, and each block gets an unwanted copy of the cell before it, which is
-        all that its windows can see. The result does not depend on the cuts. `whole` turns them off,
-        for series whose size `split` has already bounded. `ordered` keeps the blocks in order.
+        An ordinary series is one block. A long or dense one is cut between cells, and each block gets an
+        unwanted copy of the cell before it, which is all that its windows can see. The result does not
+        depend on the cuts. `whole` turns them off, for series whose size `split` has already bounded.
+        `ordered` keeps the blocks in order.
         """
         rows, packs, blocks = self._cut() if self.needs_cutting and not whole else self._uncut()
         is_packed, is_modelled = packs is not None, models is not None
@@ -109,15 +114,21 @@ class Series:
             model = [{name: column[0] for name, column in sides[-1].items()}] if is_modelled else []
             return work(block, *model) if len(block["ts"]) else ()
 
-        placement = {"tasks": task_count(rows.sparkSession, self.census.total), "split_by": ["block"]}
         sides = [packs] if is_packed else []
         if is_modelled:
-            sides.append(blocks.distinct().hint("shuffle_hash").join(models, "loop_name"))
-        if ordered and sides:
-            raise ValueError("only blocks without packs or models can be kept in order")
-        if not sides and (ordered or self.census.densest > self.settings.block_readings):
-            return stream_from_groups(rows, self.keys, run, schema, **placement)
-        return apply_to_groups(rows, self.keys, run, schema, sides=sides, **placement)
+            model_keys = [key for key in self.keys if key in models.columns]
+            sides.append(blocks.distinct().hint("shuffle_hash").join(models, model_keys))
+        return apply_to_groups(
+            rows,
+            self.keys,
+            run,
+            schema,
+            tasks=task_count(rows.sparkSession, self.census.total),
+            split_by=["block"],
+            sides=sides,
+            piecewise=self.census.densest > self.settings.block_readings,
+            ordered=ordered,
+        )
 
     def _sizes(self, keys: Sequence[str]) -> DataFrame:
         return self.census.cells.groupBy(*keys).agg(F.sum("n").alias("n"))
@@ -129,13 +140,17 @@ class Series:
         return self.rows.selectExpr("*", block), packs, self.census.cells.selectExpr(*self.keys, block)
 
     def _cut(self) -> tuple[DataFrame, DataFrame | None, DataFrame]:
-        """As `_uncut`. Only the cells of series that outgrow their first block need to be looked up."""
+        """As `_uncut`. Only the cells of the long series need to be looked up."""
         limit, cell_keys = self.settings.block_readings, [*self.keys, "cell"]
-        so_far = F.sum("n").over(Window.partitionBy(*self.keys).orderBy("cell"))
+        series, step = Window.partitionBy(*self.keys), limit / _BLOCKS_PER_LIMIT
+        so_far = F.sum("n").over(series.orderBy("cell"))
         cells = self._sizes(cell_keys).select(
-            *cell_keys, F.floor((so_far - F.col("n")) / limit).alias("home"), F.floor(so_far / limit).alias("next")
+            *cell_keys,
+            F.floor((so_far - F.col("n")) / step).alias("home"),
+            F.floor(so_far / step).alias("next"),
+            (F.sum("n").over(series) > limit).alias("is_long"),
         )
-        cuts = Lookup.of(cells.filter(F.col("next") > 0))
+        cuts = Lookup.of(cells.filter("is_long").drop("is_long"))
 
         def in_blocks(frame: DataFrame) -> DataFrame:
             placed = cuts.join(frame, cell_keys, "left").fillna(0, ["home", "next"])

@@ -75,7 +75,8 @@ WITH times AS (
           FROM ({HISTORY}))
     GROUP BY ALL
 ), affected AS (
-    SELECT * FROM times QUALIFY max(ts) FILTER (has_new) OVER (PARTITION BY loop_name ORDER BY ts) > ts - INTERVAL 12 HOUR
+    SELECT * FROM times
+    QUALIFY max(ts) FILTER (has_new) OVER (PARTITION BY loop_name ORDER BY ts) > ts - INTERVAL 12 HOUR
 )
 SELECT loop_name, ts, CASE WHEN all_new THEN 'insert' ELSE 'update' END AS action, features
 FROM ({LOOP_FEATURES}) JOIN affected USING (loop_name, ts)

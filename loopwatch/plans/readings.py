@@ -101,18 +101,23 @@ def merge_landed_readings(spark: SparkSession, source: Source, store_dir: str |
     the landed readings span is searched.
     """
     store = Store.of(spark, source, store_dir)
-    keys, names = ["variable", "ts"], catalog.signal_names(store.plant.signals)
-    usable = store.landing.read().dropna(subset=keys).filter(is_finite("value"))
-    lowest_ids = Lookup.of(names.groupBy("variable").agg(F.min("id_param_fk").alias("id_param_fk")))
-    landed = materialize(lowest_ids.join(usable.groupBy(*keys).agg(F.avg("value").alias("value")), "variable", "left"))
-
-    sought = Lookup.of(landed.select(keys), first=F.unix_micros(F.min("ts")), last=F.unix_micros(F.max("ts")))
-    period = between(store.readings.open().read_partitioned(), sought.facts.first, sought.facts.last)
-    stored = named_readings(period.filter(is_finite("value")), store.plant.signals)
-    present = sought.join(stored.select(keys), keys, "left_semi").distinct().withColumn("found", F.lit("present"))
-    action = F.when(F.col("id_param_fk").isNull(), "unknown").otherwise(F.coalesce("found", F.lit("inserted")))
-    merged = materialize(landed.join(present, keys, "left").withColumn("action", action).drop("found"))
-
+    with store.readings.opening():
+        stored = store.readings.read_partitioned()
+        merged = materialize(_judge_landed(store.landing.read(), stored, store.plant.signals))
     inserted = merged.filter(F.col("action") == "inserted")
     store.readings.append(inserted.withColumns({"dt": F.col("ts"), "received_at": F.current_timestamp()}))
     return merged
+
+
+def _judge_landed(landed: DataFrame, readings: DataFrame, signals: DataFrame) -> DataFrame:
+    keys = ["variable", "ts"]
+    means = landed.dropna(subset=keys).filter(is_finite("value")).groupBy(*keys).agg(F.avg("value").alias("value"))
+    sought = Lookup.of(means, first=F.unix_micros(F.min("ts")), last=F.unix_micros(F.max("ts")))
+    period = between(readings, sought.facts.first, sought.facts.last).filter(is_finite("value"))
+    stored = named_readings(period, signals).select(keys)
+    present = sought.join(stored, keys, "left_semi").distinct().withColumn("found", F.lit("present"))
+
+    lowest_ids = catalog.signal_names(signals).groupBy("variable").agg(F.min("id_param_fk").alias("id_param_fk"))
+    judged = Lookup.of(lowest_ids).join(sought.rows.join(present, keys, "left"), "variable", "left")
+    action = F.when(F.col("id_param_fk").isNull(), "unknown").otherwise(F.coalesce("found", F.lit("inserted")))
+    return judged.withColumn("action", action).drop("found")

@@ -48,7 +48,9 @@ def daily_score_summary(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     summary = days.join(exact_quantile(scores, keys, "score", 0.5).withColumnRenamed("quantile", "median_score"), keys)
-    return summary.select(*keys, "loop_name", "n_scores", "n_anomalous", "mean_score", "median_score", "max_score", "peak_ts")
+    return summary.select(
+        *keys, "loop_name", "n_scores", "n_anomalous", "mean_score", "median_score", "max_score", "peak_ts"
+    )
 
 
 def rank_current_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -62,11 +64,12 @@ def rank_current_scores(spark: SparkSession, source: Source) -> DataFrame:
         F.max_by("score", "ts").alias("last_score"),
         F.max_by("anomalous", "ts").alias("anomalous"),
     )
+    share_below = F.count_if(F.col("score") < F.col("last_score")) / F.count("*")
     tags = materialize(
         Lookup.of(newest)
         .join(scores.drop("anomalous"), "tag_id")
         .groupBy("tag_id", "loop_name", "last_ts", "last_score", "anomalous")
-        .agg(F.count("*").alias("n_scores"), (F.count_if(F.col("score") < F.col("last_score")) / F.count("*")).alias("share_below"))
+        .agg(F.count("*").alias("n_scores"), share_below.alias("share_below"))
     )
     levels = running_sum(tags.groupBy("share_below").count(), F.desc("share_below"), F.col("count"), "reached")
     ranks = Lookup.of(levels.select("share_below", (F.col("reached") - F.col("count") + 1).alias("plant_rank")))
@@ -91,10 +94,9 @@ def missed_score_spans(spark: SparkSession, source: Source, settings: Settings =
     times = tags.join(loop_readings(plant, spans, settings).times(), "loop_name")
     due = times.filter(F.col("ts").between(F.col("low_mark"), F.col("high_mark")))
     checked = due.join(usable_scores(plant.scores).toDF("tag_id", "ts", "score"), ["tag_id", "ts"], "left")
-    holes = runs(checked.withColumn("missed", F.col("score").isNull()), ["tag_id", "loop_name"], "missed").filter("missed")
-    return holes.select("tag_id", "start_ts", "end_ts", "loop_name", "length").toDF(
-        "tag_id", "first_ts", "last_ts", "loop_name", "n_missed"
-    )
+    stretches = runs(checked.withColumn("missed", F.col("score").isNull()), ["tag_id", "loop_name"], "missed")
+    holes = stretches.filter("missed").select("tag_id", "start_ts", "end_ts", "loop_name", "length")
+    return holes.withColumnsRenamed({"start_ts": "first_ts", "end_ts": "last_ts", "length": "n_missed"})
 
 
 def approx_score_thresholds(

@@ -76,8 +76,8 @@ def signal_alignment_report(spark: SparkSession, source: Source, settings: Setti
 def operating_periods(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """The plant's history as alternating operating and idle periods, by the load's mean over the last hour."""
     plant = Plant.of(spark, source)
-    load = signal_series(plant.readings, catalog.only_shared(plant.signals, settings), replace(settings, window_hours=(1,)))
-    load = load.materialized()
+    hourly = replace(settings, window_hours=(1,))
+    load = signal_series(plant.readings, catalog.only_shared(plant.signals, settings), hourly).materialized()
     rows = feature_columns(load, [("mean", 1)]).join(load.rows, ["variable", "ts"])
     states = rows.withColumns(
         {

@@ -26,7 +26,8 @@ WITH scoring AS (
     SELECT DISTINCT loop_name, role FROM ({read_by(USED_REQUESTS, IN_LOOKBACK)}) WHERE role IS NOT NULL
 ), compared AS (
     SELECT loop_name, role || '_' || unnest({MEASURES}) AS feature, seen IS NOT NULL AS in_training
-    FROM scoring LEFT JOIN (SELECT DISTINCT loop_name, role, 1 AS seen FROM ({TRAINING_READINGS})) USING (loop_name, role)
+    FROM scoring
+    LEFT JOIN (SELECT DISTINCT loop_name, role, 1 AS seen FROM ({TRAINING_READINGS})) USING (loop_name, role)
 )
 SELECT loop_name, feature,
        CAST(row_number() OVER (PARTITION BY loop_name ORDER BY list_position({FEATURE_NAMES}, feature)) AS INT)

@@ -7,6 +7,8 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from queue import Empty, SimpleQueue
+from threading import Thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql.types import StructType
 
 # Starting a task costs about as much as processing this many rows.
 _ROWS_WORTH_A_TASK = 10_000
+_EVENT_SECONDS = 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,10 +52,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def materialize_with_facts(frame: DataFrame, **facts: Column) -> tuple[DataFrame, Row]:
-    """`materialize`, and some aggregates over the rows, taken in passing instead of by a job of their own."""
-    observation = Observation()
-    rows = materialize(frame.observe(observation, *(fact.alias(name) for name, fact in facts.items())))
-    return rows, Row(**observation.get)
+    """`materialize`, and some aggregates over the rows, taken in passing instead of by a job of their own.
+
+    Spark delivers them as a listener event, which a busy cluster may drop. Then that job is run after all.
+    """
+    observation, aggregates = Observation(), [fact.alias(name) for name, fact in facts.items()]
+    rows = materialize(frame.observe(observation, *aggregates))
+    delivered: SimpleQueue[dict] = SimpleQueue()
+    Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
+    try:
+        return rows, Row(**delivered.get(timeout=_EVENT_SECONDS))
+    except Empty:
+        return rows, rows.agg(*aggregates).first()
 
 
 def task_count(spark: SparkSession, rows: int, rows_per_task: int = 2_000_000) -> int:

@@ -52,7 +52,12 @@ class Table:
     """A table at `path`. Until its first write it holds the rows that `initial` returns, if given."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, layout: Layout, initial: Callable[[], DataFrame] | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        layout: Layout,
+        initial: Callable[[], DataFrame] | None = None,
     ):
         self.spark, self.folder, self.layout = spark, Folder(spark, path), layout
         self.columns = schemas.column_names(schema)
@@ -65,15 +70,15 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. A later `replace` invalidates the result."""
-        if self._initial is not None and not self.exists():
-            return self._initial().select(self.columns)
         return self.read_partitioned().select(self.columns)
 
     def read_partitioned(self) -> DataFrame:
-        """The written rows with their partition column, a filter on which skips whole folders.
+        """The rows with their partition column, a filter on which skips whole folders.
 
         A change that a stopped job left half applied is seen in full.
         """
+        if self._initial is not None and not self.exists():
+            return self._placed(self._initial(), "initial")
         rows = self._scan(self.folder)
         for change in self.unfinished_changes():
             if change.path.endswith(".replace"):
@@ -105,8 +110,12 @@ class Table:
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add all of `rows` or none. In a table laid out by load, a named `load` is added at most once."""
         self.open()
-        if load is None or not self.has_load(load):
-            self._commit(self._stage(rows, load), "append")
+        if self.layout.partition is not None:
+            self._commit(self._stage(rows), "append")
+        elif load is None or not self.has_load(load):
+            staged = self._stage(rows, load)
+            self._move_in(staged)
+            staged.discard()
 
     def has_load(self, load: str) -> bool:
         return (self.folder / f"{self.layout.column}={load}").exists()
@@ -118,8 +127,8 @@ class Table:
         touched = leaving.facts.partitions
         if not touched:
             return
-        in_touched = self._folder_name(F.col(self.layout.column)).isin(touched)
-        staying = leaving.join(self.read_partitioned().filter(in_touched), keys.columns, "left_anti").select(self.columns)
+        stored = self.read_partitioned().filter(self._folder_name(F.col(self.layout.column)).isin(touched))
+        staying = leaving.join(stored, keys.columns, "left_anti").select(self.columns)
         staged = self._stage(staying if rows is None else staying.union(rows.select(self.columns)))
         for emptied in set(touched) - set(staged.names()):
             (staged / _EMPTIED / emptied).touch()
@@ -138,12 +147,15 @@ class Table:
     def _folder_name(self, partition: Column) -> Column:
         return F.concat(F.lit(f"{self.layout.column}="), F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION)))
 
+    def _placed(self, rows: DataFrame, load: str) -> DataFrame:
+        partition = F.lit(load) if self.layout.partition is None else self.layout.partition()
+        return rows.selectExpr(*self.columns).withColumn(self.layout.column, partition)
+
     def _stage(self, rows: DataFrame, load: str | None = None) -> Folder:
-        column, rows = self.layout.column, rows.select(self.columns)
-        if self.layout.partition is None:
-            placed = rows.withColumn(column, F.lit(load or uuid.uuid4().hex))
-        else:
-            placed = rows.withColumn(column, self.layout.partition()).hint("rebalance", column)
+        """Rebalancing gives each partition few files, and still splits one that is very large."""
+        column, placed = self.layout.column, self._placed(rows, load or uuid.uuid4().hex)
+        if self.layout.partition is not None:
+            placed = placed.hint("rebalance", column)
         staged = self._work / "writing" / uuid.uuid4().hex
         placed.sortWithinPartitions(column, *self.layout.order).write.partitionBy(column).parquet(staged.path)
         return staged
@@ -164,8 +176,7 @@ class Table:
     def _apply(self, change: Folder) -> None:
         """Safe to repeat from any point."""
         if change.path.endswith(".append"):
-            for partition in change.names():
-                self._move_in(change / partition, self.folder / partition)
+            self._move_in(change)
             return
         rows = self._scan(change)
         writer = rows.sortWithinPartitions(self.layout.column, *self.layout.order).write.mode("overwrite")
@@ -173,13 +184,14 @@ class Table:
         for partition in (change / _EMPTIED).names():
             rows.select(self.columns).limit(0).write.mode("overwrite").parquet((self.folder / partition).path)
 
-    @staticmethod
-    def _move_in(source: Folder, target: Folder) -> None:
-        if not target.exists():
-            source.move_to(target)
-            return
-        for name in source.names():
-            (source / name).move_to(target / name)
+    def _move_in(self, staged: Folder) -> None:
+        for partition in staged.names():
+            source, target = staged / partition, self.folder / partition
+            if target.exists():
+                for name in source.names():
+                    (source / name).move_to(target / name)
+            else:
+                source.move_to(target)
 
 
 def _partitions(change: Folder) -> list[str]:

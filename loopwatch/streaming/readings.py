@@ -11,13 +11,11 @@ from loopwatch.operators.lookup import Lookup
 from loopwatch.operators.loops import LoopReadings
 from loopwatch.operators.readings import between, merged_tallies, named_readings, tallies
 from loopwatch.plans.exports import file_notices
-from loopwatch.runtime import materialize
+from loopwatch.runtime import materialize, materialize_with_facts
 from loopwatch.sources.exports import Exports, scan_lines
 from loopwatch.sources.plant import Store
 from loopwatch.sources.tables import BY_LOAD, by_day, by_hash
-from loopwatch.streaming.job import Carry, StreamJob
-
-TALLIES = "id_param_fk bigint, dt timestamp, total double, n bigint"
+from loopwatch.streaming.job import StreamJob
 
 
 class CsvIngest(StreamJob):
@@ -54,9 +52,9 @@ class AverageReadings(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         keys = ["variable", "ts"]
         named = tallies(named_readings(batch, self.store.plant.signals))
-        arrived = materialize(named.groupBy(*keys).agg(F.count("*").alias("n_readings"), *merged_tallies()))
-        days = arrived.agg(F.collect_set(F.unix_date(utc_date("ts")))).first()[0]
-        stored = self.table.open().read_partitioned().filter(F.unix_date("reading_date").isin(days))
+        counted = named.groupBy(*keys).agg(F.count("*").alias("n_readings"), *merged_tallies())
+        arrived, facts = materialize_with_facts(counted, days=F.collect_set(F.unix_date(utc_date("ts"))))
+        stored = self.table.open().read_partitioned().filter(F.unix_date("reading_date").isin(facts.days))
         if not stored.filter(F.col("batch") >= batch_id).isEmpty():
             return
         merged = (
@@ -78,21 +76,20 @@ class SignalFreshness(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.last_values = Carry(self.spark, f"{self.folder}/last_values", f"{TALLIES}, seen_until timestamp")
+        self.last_values = self.carry("last_values", f"{schemas.TALLIES}, seen_until timestamp")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = tallies(between(batch)).select(
-            "id_param_fk", F.when(F.col("n") > 0, F.col("dt")).alias("dt"), "total", "n", F.col("dt").alias("seen_until")
-        )
-        known = self.last_values.before(batch_id).union(arrived)
-        newest = materialize(known.groupBy("id_param_fk").agg(*(F.max(name).alias(name) for name in ("dt", "seen_until"))))
-        keys = ["id_param_fk", "dt"]
-        values = Lookup.of(newest).join(known, keys, "left_semi").groupBy(*keys).agg(*merged_tallies())
-        self.last_values.leave(batch_id, newest.join(values, keys, "left"))
+        good_dt = F.when(F.col("n") > 0, F.col("dt"))
+        arrived = tallies(between(batch)).select("id_param_fk", good_dt, "total", "n", F.col("dt").alias("seen_until"))
+        known, keys = self.last_values.before(batch_id).union(arrived), ["id_param_fk", "dt"]
+        ends = [F.max(name).alias(name) for name in ("dt", "seen_until")]
+        newest = Lookup.of(known.groupBy("id_param_fk").agg(*ends))
+        values = newest.join(known, keys, "left_semi").groupBy(*keys).agg(*merged_tallies())
+        self.last_values.leave(batch_id, newest.rows.join(values, keys, "left"))
 
     def result(self) -> DataFrame:
-        state = self.last_values.latest()
-        horizon = shifted(self.last_values.latest().agg(F.max("seen_until")).scalar(), -self.settings.lookback)
+        state = self.last_values.before()
+        horizon = shifted(self.last_values.before().agg(F.max("seen_until")).scalar(), -self.settings.lookback)
         signals = self.store.plant.signals.select(F.col("id").alias("id_param_fk"))
         return signals.join(state, "id_param_fk", "left").select(
             F.col("id_param_fk").alias("param_id"),
@@ -113,11 +110,12 @@ class CurrentFeatures(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.recent = Carry(self.spark, f"{self.folder}/recent", TALLIES)
-        self.table = store.table("current_features", schemas.FEATURES, by_hash("loop_name", self.settings.table_buckets))
+        self.recent = self.carry("recent", schemas.TALLIES)
+        layout = by_hash("loop_name", self.settings.table_buckets)
+        self.table = store.table("current_features", schemas.FEATURES, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = tallies(between(batch)).select(schemas.column_names(TALLIES))
+        arrived = tallies(between(batch)).select(schemas.column_names(schemas.TALLIES))
         known = self.recent.before(batch_id).union(arrived)
         horizons = known.groupBy("id_param_fk").agg(shifted(F.max("dt"), -self.settings.reach).alias("horizon"))
         in_reach = Lookup.of(horizons).join(known, "id_param_fk").filter(F.col("dt") > F.col("horizon"))
@@ -143,7 +141,7 @@ class LateReadings(StreamJob):
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.frontiers = Carry(self.spark, f"{self.folder}/frontiers", "loop_name string, run timestamp, newest timestamp")
+        self.frontiers = self.carry("frontiers", "loop_name string, run timestamp, newest timestamp")
         schema = "loop_name string, ts timestamp, n_late bigint, n_on_time bigint, last_received_at timestamp"
         self.counts = store.table("arrival_counts", schema, BY_LOAD)
 

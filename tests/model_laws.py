@@ -47,10 +47,11 @@ def by_key(frame, key="loop_name"):
     groups = {}
     for row in sorted(frame.toArrow().to_pylist(), key=lambda row: row["ts"]):
         groups.setdefault(row[key], []).append(row)
-    return {
-        name: {column: np.array([row[column] for row in rows], float if column == "features" else None) for column in rows[0]}
-        for name, rows in groups.items()
-    }
+
+    def column(rows, name):
+        return np.array([row[name] for row in rows], float if name == "features" else None)
+
+    return {group: {name: column(rows, name) for name in rows[0]} for group, rows in groups.items()}
 
 
 def kept_features(rows):

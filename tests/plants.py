@@ -104,7 +104,10 @@ ODD_EXPORTS = {
         '00000000000007,"""",5.',
     ],
     "B 2+%41.1.csv": ['"Value","Timestamp","Variable"', '"1","5","B\\"', '"","6","Δ"', '2,5,"𝔸"', "3,5,Ａ"],
-    "repeats.csv": ["Variable,Value,Timestamp", "x,1.5,1", "x,1.50E+00,01", "x,,1", "x,2,1", "X,1,1", "#y,0,2", "#y,-0,2"],
+    "repeats.csv": [
+        "Variable,Value,Timestamp",
+        *("x,1.5,1", "x,1.50E+00,01", "x,,1", "x,2,1", "X,1,1", "#y,0,2", "#y,-0,2"),
+    ],
     "only header.csv": ["Timestamp,Value,Variable"],
     "late header.csv": ["", "Timestamp,Variable,Value", "1,x,1"],
     "wrong header.csv": ["timestamp,Variable,Value", "1,x,1"],

@@ -48,6 +48,9 @@ def test_signal_profile(spark, folder):
 
 def test_rolling_median_has_no_error_at_all(spark, folder):
     windows = {hours: trailing("variable", hours) for hours in (1, 6, 12)}
-    columns = ", ".join(f"count(value) OVER {w} AS n_{h}h, median(value) OVER {w} AS median_{h}h" for h, w in windows.items())
+    columns = ", ".join(
+        f"count(value) OVER {window} AS n_{hours}h, median(value) OVER {window} AS median_{hours}h"
+        for hours, window in windows.items()
+    )
     expected = run_sql(f"SELECT variable, ts, {columns} FROM ({AVERAGE_DUPLICATE_READINGS})", folder)
     assert_same_rows(approx_rolling_median(spark, folder), expected)

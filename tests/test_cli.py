@@ -26,7 +26,8 @@ def test_a_stream_runs_until_it_has_caught_up(spark, tmp_path, capsys):
 
 
 @pytest.mark.parametrize(
-    "job, option", [("ingest_csv_readings", "--exports"), ("extract_database_window", "--jdbc"), ("stream_scores", "--watch")]
+    "job, option",
+    [("ingest_csv_readings", "--exports"), ("extract_database_window", "--jdbc"), ("stream_scores", "--watch")],
 )
 def test_a_missing_option_is_named(spark, capsys, job, option):
     with pytest.raises(SystemExit):

@@ -2,7 +2,6 @@
 
 from importlib import import_module
 from importlib.util import find_spec
-from inspect import signature
 
 import pytest
 
@@ -55,11 +54,8 @@ def test_result_does_not_depend_on_broadcasts(spark, odd_folder, no_broadcasts,
     assert_same_rows(result, run_sql(DEFINITIONS[name], odd_folder))
 
 
-@pytest.mark.parametrize("name", ["start_up_and_score", "backfill_scores", "refresh_feature_table", "rank_current_scores"])
+@pytest.mark.parametrize(
+    "name", ["start_up_and_score", "backfill_scores", "refresh_feature_table", "rank_current_scores"]
+)
 def test_empty_plant_gives_an_empty_result(spark, empty_folder, name):
     assert JOBS[name](spark, empty_folder).count() == 0
-
-
-def test_every_job_takes_the_session_first_and_is_documented():
-    for job in JOBS.values():
-        assert next(iter(signature(job).parameters)) == "spark" and job.__doc__

@@ -34,7 +34,8 @@ def with_stored_models_and_tags(store, folder, **tables):
 
 
 @pytest.mark.parametrize(
-    "job", [scoring.score_incremental, scoring.score_catch_up, score_table.append_new_scores, score_table.prepend_old_scores]
+    "job",
+    [scoring.score_incremental, scoring.score_catch_up, score_table.append_new_scores, score_table.prepend_old_scores],
 )
 def test_appending_jobs_keep_stored_rows_and_add_nothing_twice(store, job):
     added = run(job, store)
