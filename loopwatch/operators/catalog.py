@@ -59,7 +59,9 @@ def own_signals(
     equality, and only the pairs found are checked against the names themselves.
     """
     names = signal_names(signals).filter(F.col("variable") != settings.shared_signal)
-    sized = names.withColumn("lengths", loops.selectExpr(NAME_LENGTHS).scalar() if lengths is None else lengths)
+    # A catalog compresses into few files, far too few tasks for this much work per row.
+    spread = names.repartition(signals.sparkSession.sparkContext.defaultParallelism, "id_param_fk")
+    sized = spread.withColumn("lengths", loops.selectExpr(NAME_LENGTHS).scalar() if lengths is None else lengths)
     substrings = sized.selectExpr("id_param_fk", f"explode({_SUBSTRING_HASHES}) AS name_hash")
     candidates = substrings.join(loops.selectExpr("*", "xxhash64(loop_name) AS name_hash"), "name_hash")
     matches = candidates.join(names, "id_param_fk").filter("contains(variable, loop_name)")

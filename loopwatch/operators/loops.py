@@ -11,13 +11,15 @@ from loopwatch.functions.times import instant, shifted, slot_start
 from loopwatch.operators import catalog
 from loopwatch.operators.lookup import Lookup
 from loopwatch.operators.readings import between, mean_value, pivot_roles, tallies
-from loopwatch.operators.series import Census, Series
+from loopwatch.operators.series import Census, Series, most_times
 from loopwatch.runtime import materialize_with_facts, task_count
 
 # Stands in for the missing end of an open span, in microseconds.
 _FOREVER = 1 << 62
 # An upper bound on the size of one packed tally of the shared signal.
 _TALLY_BYTES = 80
+# A reading of the shared signal is matched once, and to no span.
+_IS_SHARED = "loop_name IS NULL"
 
 
 def lookback_spans(loops: DataFrame, newest: int | None, settings: Settings = DEFAULTS) -> DataFrame:
@@ -80,7 +82,17 @@ class LoopReadings:
         in_extent = tallies(between(readings, extent.first, extent.last))
         narrow = in_extent.selectExpr("id_param_fk", "dt AS ts", *self._by, *self._merges)
         self._matched = Lookup.of(own.unionByName(shared, allowMissingColumns=True)).join(narrow, "id_param_fk")
-        self._take_stock(spans, extent.n_spans)
+
+        self._digest, self._facts = materialize_with_facts(
+            self._first_pass(),
+            shared_cells=F.expr("collect_set(unix_micros(cell))"),
+            n_bytes=F.expr(f"coalesce(sum(n_shared), 0) * {_TALLY_BYTES}"),
+            densest=F.expr("coalesce(max(own_peak) + max(n_shared), 0)"),
+            largest=F.expr("coalesce(max(n_own) + sum(n_shared), 0)"),
+            total=F.expr(f"coalesce(sum(n_own) + sum(n_shared) * {extent.n_spans}, 0)"),
+        )
+        self._visits = self._cells_of(spans, self._facts.shared_cells)
+        self.census = Census(self._cell_sizes(), self._facts.densest, self._facts.largest, self._facts.total)
 
     @cached_property
     def own(self) -> DataFrame:
@@ -91,7 +103,7 @@ class LoopReadings:
     def long(self) -> DataFrame:
         """`own`, and in the same form one row per series and time of the shared signal."""
         tasks = task_count(self._visits.sparkSession, self.census.total)
-        packs = self._shared.join(self._visits.repartition(tasks, *self.keys, "cell"), "cell")
+        packs = self._with_shared(self._visits.repartition(tasks, *self.keys, "cell"), "items")
         labels = {"variable": F.lit(self.settings.shared_signal), "role": F.lit(SHARED_ROLE)}
         return self.own.union(self._within_span(packs.selectExpr("*", "inline(items)").withColumns(labels)))
 
@@ -101,9 +113,8 @@ class LoopReadings:
 
     def active_loops(self) -> DataFrame:
         """The loops that read anything within one of their spans, warm-up aside."""
-        shared = self._shared.join(self._visits, "cell").filter(
-            f"exists(items.ts, ts -> unix_micros(ts) BETWEEN first + {self._lead} AND last)"
-        )
+        in_span = f"exists(times, ts -> unix_micros(ts) BETWEEN first + {self._lead} AND last)"
+        shared = self._with_shared(self._visits, "items.ts AS times").filter(in_span)
         return shared.select("loop_name").union(self._digest.filter("any_wanted").select("loop_name")).distinct()
 
     def by_variable(self) -> DataFrame:
@@ -120,8 +131,8 @@ class LoopReadings:
         if rows is None:
             rows = pivot_roles(self.own, [*self.keys, "ts", "wanted"], self.settings.own_roles)
             means = "transform(items, item -> try_divide(item.total, item.n)) AS means"
-            shared = Lookup(self._shared.rows.selectExpr("cell", "items.ts AS times", means), self._shared.facts)
-            packs = shared.join(self._visits, "cell").selectExpr("*", f"first + {self._lead} AS wanted_from")
+            visits = self._visits.selectExpr("*", f"first + {self._lead} AS wanted_from")
+            packs = self._with_shared(visits, "items.ts AS times", means)
         return Series(rows, self.keys, self.settings.roles, self.settings, self.census, packs)
 
     def series_at(self, times: DataFrame) -> Series:
@@ -137,52 +148,54 @@ class LoopReadings:
         first, last = f"coalesce({start} - {self._lead}, {-_FOREVER})", f"coalesce({end}, {_FOREVER})"
         return spans.selectExpr(*self.keys, f"{first} AS first", f"{last} AS last")
 
-    def _take_stock(self, spans: DataFrame, n_spans: int) -> None:
-        """The first pass. Its digest has one row per series, with its counts, and one per cell of the shared signal."""
-        is_shared, reach = "loop_name IS NULL", self.settings.reach
+    def _first_pass(self) -> DataFrame:
+        """The digest of the readings.
+
+        It has one row per cell of the shared signal, whose `items` are its tallies by time, and one row
+        per series, whose `items` give the `size` of each cell of its own signals.
+        """
         moments = (
-            self._matched.filter(f"{is_shared} OR unix_micros(ts) BETWEEN first AND last")
-            .withColumn("cell", slot_start("ts", reach))
+            self._matched.filter(f"{_IS_SHARED} OR unix_micros(ts) BETWEEN first AND last")
+            .withColumn("cell", slot_start("ts", self.settings.reach))
             .selectExpr(
                 *self.keys,
-                f"if({is_shared}, ts, cell) AS ts",
-                *(f"if({is_shared}, {name}, null) AS {name}" for name in ("cell", *self._by)),
                 *self._merges,
+                *(f"if({_IS_SHARED}, {name}, null) AS {name}" for name in ("cell", *self._by)),
+                f"if({_IS_SHARED}, ts, cell) AS moment",
+                "ts",
                 self._wanted,
             )
-            .groupBy(*self.keys, "cell", "ts", *self._by)
+            .groupBy(*self.keys, "cell", "moment", *self._by)
             .agg(
-                F.expr("count(*) AS size"),
+                (F.count("*") if self._by else most_times(self.settings)).alias("size"),
                 F.expr("max(wanted) AS wanted"),
                 *(merge(name).alias(name) for name, merge in self._merges.items()),
             )
         )
-        packed = moments.groupBy(*self.keys, "cell").agg(
-            F.expr(f"collect_list(struct({', '.join(['ts', 'size', *self._by, *self._merges])})) AS items"),
-            F.expr(f"count_if({is_shared}) AS n_shared"),
-            F.expr(f"sum(if({is_shared}, 0, size)) AS n_own"),
-            F.expr(f"max(if({is_shared}, 0, size)) AS own_peak"),
+        item = ", ".join(["moment AS ts", "size", *self._by, *self._merges])
+        return moments.groupBy(*self.keys, "cell").agg(
+            F.expr(f"collect_list(struct({item})) AS items"),
+            F.expr(f"count_if({_IS_SHARED}) AS n_shared"),
+            F.expr(f"sum(if({_IS_SHARED}, 0, size)) AS n_own"),
+            F.expr(f"max(if({_IS_SHARED}, 0, size)) AS own_peak"),
             F.expr("max(wanted) AS any_wanted"),
         )
-        self._digest, facts = materialize_with_facts(
-            packed,
-            cells=F.expr("collect_set(unix_micros(cell))"),
-            n_bytes=F.expr(f"coalesce(sum(n_shared), 0) * {_TALLY_BYTES}"),
-            densest=F.expr("coalesce(max(own_peak) + max(n_shared), 0)"),
-            largest=F.expr("coalesce(max(n_own) + sum(n_shared), 0)"),
-            total=F.expr(f"coalesce(sum(n_own) + sum(n_shared) * {n_spans}, 0)"),
-        )
-        self._shared = Lookup(self._digest.filter(is_shared).selectExpr("cell", "items"), facts)
-
-        # The calendar bounds the number of cells, so each span can list the ones that it overlaps.
-        listed = spans.withColumn("cell", F.explode(_array(facts.cells)))
-        overlapped = listed.filter(f"cell > first - {reach} AND cell <= last")
-        self._visits = overlapped.selectExpr(*spans.columns, "timestamp_micros(cell) AS cell")
-        shared_sizes = Lookup(self._shared.rows.selectExpr("cell", "size(items) AS n"), facts)
-        shared_cells = shared_sizes.join(self._visits, "cell").selectExpr(*self.keys, "cell", "n")
-        own_cells = self._digest.filter(f"NOT {is_shared}").selectExpr(*self.keys, "inline(items)")
-        cells = shared_cells.union(own_cells.selectExpr(*self.keys, "ts", "size"))
-        self.census = Census(cells, facts.densest, facts.largest, facts.total)
+
+    def _cells_of(self, spans: DataFrame, cells: Sequence[int]) -> DataFrame:
+        """Each span with every one of `cells` that it overlaps. The calendar bounds their number."""
+        listed = spans.withColumn("cell", F.explode(_array(cells)))
+        overlapped = listed.filter(f"cell > first - {self.settings.reach} AND cell <= last")
+        return overlapped.selectExpr(*spans.columns, "timestamp_micros(cell) AS cell")
+
+    def _with_shared(self, visits: DataFrame, *columns: str) -> DataFrame:
+        """Spans and cells, with some SQL expressions over the cell's packed `items`."""
+        packs = Lookup(self._digest.filter(_IS_SHARED).selectExpr("cell", *columns), self._facts)
+        return packs.join(visits, "cell")
+
+    def _cell_sizes(self) -> DataFrame:
+        shared = self._with_shared(self._visits, "size(items) AS n").selectExpr(*self.keys, "cell", "n")
+        own = self._digest.filter(f"NOT {_IS_SHARED}").selectExpr(*self.keys, "inline(items)")
+        return shared.union(own.selectExpr(*self.keys, "ts", "size"))
 
     @property
     def _wanted(self) -> str:

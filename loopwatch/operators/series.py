@@ -4,10 +4,10 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loopwatch.config import SHARED_ROLE, Settings
+from loopwatch.config import SECOND, SHARED_ROLE, Settings
 from loopwatch.functions.times import slot_start
 from loopwatch.operators.grouped import Columns, Work, apply_to_groups, in_time_order
 from loopwatch.operators.lookup import Lookup
@@ -31,6 +31,15 @@ class Census:
     total: int
 
 
+def most_times(settings: Settings) -> Column:
+    """The aggregate that bounds the distinct times in one cell, without the cost of counting them.
+
+    However often they repeat, the times on whole seconds are no more than the cell has seconds.
+    """
+    off_second = f"count_if(unix_micros(ts) % {SECOND} != 0)"
+    return F.expr(f"least(count(*), {off_second} + {settings.reach // SECOND})")
+
+
 @dataclass(frozen=True)
 class Series:
     """Rows of (keys, ts, one double per signal, wanted). Rows that are not wanted only feed later windows.
@@ -58,7 +67,7 @@ class Series:
     ) -> "Series":
         """Take the census of `rows`, or of the cheaper frame `counted` from which they are aggregated."""
         cell = slot_start("ts", settings.reach).alias("cell")
-        counts = (rows if counted is None else counted).groupBy(*keys, cell).agg(F.count("*").alias("n"))
+        counts = (rows if counted is None else counted).groupBy(*keys, cell).agg(most_times(settings).alias("n"))
         sized = counts.withColumn("size", F.sum("n").over(Window.partitionBy(*keys)))
         cells, facts = materialize_with_facts(sized, densest=F.max("n"), largest=F.max("size"), total=F.sum("n"))
         census = Census(cells.drop("size"), *(fact or 0 for fact in facts))

@@ -12,7 +12,8 @@ from threading import Thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # Starting a task costs about as much as processing this many rows.
 _ROWS_WORTH_A_TASK = 10_000
@@ -42,7 +43,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that, unlike one made from a Python list, runs no tasks."""
-    return spark.read.schema(schema).parquet()
+    row = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(row)))).limit(0)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

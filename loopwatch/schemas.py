@@ -30,6 +30,10 @@ PLANT_TABLES = {
 }
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """Each column's type, for a schema written like those above."""
+    return dict(field.split() for field in schema.split(","))
+
+
 def column_names(schema: str) -> list[str]:
-    """The column names of a schema written like those above."""
-    return [field.split()[0] for field in schema.split(",")]
+    return list(column_types(schema))

@@ -1,4 +1,7 @@
-"""The few file-system calls that DataFrames do not offer, for any file system that Spark can reach."""
+"""Folders on any file system that Spark can reach, and changing a partitioned one without half-done states."""
+
+import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +17,10 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -22,16 +29,98 @@ class Folder:
         entries = [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
+    def create(self) -> None:
+        self._system.mkdirs(self._path)
+
     def move_to(self, target: "Folder") -> None:
         """Rename in one step, to a name that must be free."""
         self._system.mkdirs(target._path.getParent())
         if target.exists() or not self._system.rename(self._path, target._path):
             raise OSError(f"cannot move {self.path} to {target.path}")
 
-    def touch(self) -> None:
-        """Create an empty file at this path."""
-        self._system.createNewFile(self._path)
-
     def discard(self) -> None:
-        """Remove a working folder. Only for one that the caller has just made itself."""
+        """Remove a working folder. Only for one that the caller has made itself in this run."""
         self._system.delete(self._path, True)
+
+
+class PartitionedFolder(Folder):
+    """A folder of ``column=value`` partitions that is changed by renaming, by one writer at a time.
+
+    A change is first written in full under ``<path>.work``, and counts from the moment that it is moved
+    to ``ready`` there. Its partitions are then moved in. If the job stops meanwhile, the next writer
+    moves the rest. Partitions from earlier runs are never deleted: those that a change replaces are kept
+    under ``<path>.work/replaced``, from where they can be restored.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._work = Folder(spark, f"{self.path}.work")
+        self._files_made_here: set[str] = set()
+
+    def initialize(self, write: Callable[[str], None]) -> None:
+        """Create the folder in one step, with what `write` puts at the path that it is given."""
+        self._draft(write).move_to(self)
+
+    def add(self, write: Callable[[str], None]) -> None:
+        """Add the files that `write` makes to their partitions. One new partition takes just one rename."""
+        draft = self._draft(write)
+        partitions = draft.names()
+        if len(partitions) > 1 or any((self / partition).exists() for partition in partitions):
+            self._commit(draft, "add")
+        else:
+            self._move_in(draft)
+            draft.discard()
+
+    def replace(self, write: Callable[[str], None], also_empty: Collection[str] = ()) -> None:
+        """Replace the partitions that `write` makes. Those of `also_empty` are replaced even if it makes none."""
+        draft = self._draft(write)
+        for partition in also_empty:
+            (draft / partition).create()
+        self._commit(draft, "replace")
+
+    def unfinished_changes(self) -> list[Folder]:
+        """What is left of the changes that are being moved in, or whose job stopped while moving them in."""
+        changes = [self._work / "ready" / name for name in (self._work / "ready").names()]
+        return [change for change in changes if not (change / "_done").exists()]
+
+    def finish_changes(self) -> None:
+        for change in self.unfinished_changes():
+            self._move_in(change)
+
+    @staticmethod
+    def replaces(change: Folder) -> bool:
+        return change.name.endswith(".replace")
+
+    def _draft(self, write: Callable[[str], None]) -> Folder:
+        self.finish_changes()
+        draft = self._work / "drafts" / uuid.uuid4().hex
+        write(draft.path)
+        self._files_made_here.update(name for partition in draft.names() for name in (draft / partition).names())
+        return draft
+
+    def _commit(self, draft: Folder, action: str) -> None:
+        change = self._work / "ready" / f"{draft.name}.{action}"
+        draft.move_to(change)
+        self._move_in(change)
+        change.discard()
+
+    def _move_in(self, change: Folder) -> None:
+        """Safe to repeat from any point."""
+        for partition in change.names():
+            source, target = change / partition, self / partition
+            if self.replaces(change) and target.exists():
+                self._set_aside(target, change)
+            if target.exists():
+                for name in source.names():
+                    (source / name).move_to(target / name)
+            else:
+                source.move_to(target)
+        (change / "_done").create()
+
+    def _set_aside(self, partition: Folder, change: Folder) -> None:
+        """A stream replaces its own partitions all the time, and those are not worth keeping."""
+        files = partition.names()
+        if files and self._files_made_here.issuperset(files):
+            partition.discard()
+        else:
+            partition.move_to(self._work / "replaced" / change.name / partition.name)

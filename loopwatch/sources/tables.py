@@ -1,9 +1,4 @@
-"""Plain partitioned Parquet tables, written so that a stopped job leaves nothing half done.
-
-Parquet has no transactions. Every change is therefore first written in full beside the table, where
-readers do not look, and only then applied. If a job stops while applying, the next writer finishes the
-change before it does anything else. A table has one writer at a time.
-"""
+"""Plain partitioned Parquet tables, with changes that count whole or not at all."""
 
 import uuid
 from collections.abc import Callable, Sequence
@@ -17,10 +12,8 @@ from loopwatch import schemas
 from loopwatch.functions.times import utc_date
 from loopwatch.operators.lookup import Lookup
 from loopwatch.runtime import meanwhile, no_rows
-from loopwatch.sources.folders import Folder
+from loopwatch.sources.folders import Folder, PartitionedFolder
 
-_APPLIED = "_APPLIED"
-_EMPTIED = "_emptied"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -44,8 +37,8 @@ def by_day(column: str, time: str, *order: str) -> Layout:
     return Layout(column, "date", lambda: utc_date(time), order)
 
 
+# For tables that only grow: each append is one partition, and appears in a single step.
 BY_LOAD = Layout("load", "string")
-"""For tables that only grow: each append is one partition, and appears in a single step."""
 
 
 class Table:
@@ -59,10 +52,9 @@ class Table:
         layout: Layout,
         initial: Callable[[], DataFrame] | None = None,
     ):
-        self.spark, self.folder, self.layout = spark, Folder(spark, path), layout
-        self.columns = schemas.column_names(schema)
+        self.spark, self.folder, self.layout = spark, PartitionedFolder(spark, path), layout
+        self.columns, self._types = schemas.column_names(schema), schemas.column_types(schema)
         self._schema, self._initial = f"{schema}, {layout.column} {layout.kind}", initial
-        self._work = Folder(spark, f"{self.folder.path}.work")
 
     def exists(self) -> bool:
         """Whether the table has been written."""
@@ -70,7 +62,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows as of now. A later `replace` invalidates the result."""
-        return self.read_partitioned().select(self.columns)
+        return self.read_partitioned().drop(self.layout.column)
 
     def read_partitioned(self) -> DataFrame:
         """The rows with their partition column, a filter on which skips whole folders.
@@ -79,120 +71,72 @@ class Table:
         """
         if self._initial is not None and not self.exists():
             return self._placed(self._initial(), "initial")
-        rows = self._scan(self.folder)
-        for change in self.unfinished_changes():
-            if change.path.endswith(".replace"):
-                rows = rows.filter(~self._folder_name(F.col(self.layout.column)).isin(_partitions(change)))
+        rows = self._scan(self.folder) if self.exists() else no_rows(self.spark, self._schema)
+        for change in self.folder.unfinished_changes():
+            if self.folder.replaces(change):
+                rows = rows.filter(~self._folder_name(F.col(self.layout.column)).isin(change.names()))
             rows = rows.union(self._scan(change))
         return rows
 
     def open(self) -> "Table":
         """Make the table ready for writing: create it, or finish what a stopped job left half applied."""
-        if not self.exists() and self._initial is not None:
-            self._stage(self._initial(), "initial").move_to(self.folder)
+        if self._initial is not None and not self.exists():
+            self.folder.initialize(self._writer(self._initial(), "initial"))
         foreign = [name for name in self.folder.names() if not name.startswith(f"{self.layout.column}=")]
         if foreign:
             raise ValueError(f"{self.folder.path} holds {foreign[0]}, but is to be laid out by {self.layout.column}")
-        for change in self.unfinished_changes():
-            self._apply(change)
-            (change / _APPLIED).touch()
+        self.folder.finish_changes()
         return self
 
     def opening(self) -> AbstractContextManager:
         """`open`, with the first copy of a new table written while the body of a ``with`` block computes."""
         return nullcontext(self.open()) if self.exists() else meanwhile(self.spark, self.open)
 
-    def unfinished_changes(self) -> list[Folder]:
-        """The changes that are being applied right now, or whose job stopped while applying them."""
-        changes = [self._work / "ready" / name for name in (self._work / "ready").names()]
-        return [change for change in changes if not (change / _APPLIED).exists()]
+    def has_load(self, load: str) -> bool:
+        return (self.folder / f"{self.layout.column}={load}").exists()
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
         """Add all of `rows` or none. In a table laid out by load, a named `load` is added at most once."""
         self.open()
-        if self.layout.partition is not None:
-            self._commit(self._stage(rows), "append")
-        elif load is None or not self.has_load(load):
-            staged = self._stage(rows, load)
-            self._move_in(staged)
-            staged.discard()
-
-    def has_load(self, load: str) -> bool:
-        return (self.folder / f"{self.layout.column}={load}").exists()
+        if load is None or not self.has_load(load):
+            self.folder.add(self._writer(rows, load))
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Exchange the rows that match one of `keys` for `rows`. Only the partitions of those keys are rewritten."""
+        """Exchange the rows that match one of `keys` for `rows`, each of which must match one too.
+
+        Only the partitions of those keys are rewritten.
+        """
         self.open()
-        leaving = Lookup.of(keys, partitions=F.collect_set(self._folder_name(self.layout.partition())))
-        touched = leaving.facts.partitions
-        if not touched:
-            return
-        stored = self.read_partitioned().filter(self._folder_name(F.col(self.layout.column)).isin(touched))
-        staying = leaving.join(stored, keys.columns, "left_anti").select(self.columns)
-        staged = self._stage(staying if rows is None else staying.union(rows.select(self.columns)))
-        for emptied in set(touched) - set(staged.names()):
-            (staged / _EMPTIED / emptied).touch()
-        self._commit(staged, "replace")
+        partitions = F.collect_set(self._folder_name(self.layout.partition()))
+        leaving = Lookup.of(self._typed(keys, keys.columns), partitions=partitions)
+        if touched := leaving.facts.partitions:
+            stored = self.read_partitioned().filter(self._folder_name(F.col(self.layout.column)).isin(touched))
+            content = leaving.join(stored, keys.columns, "left_anti").select(self.columns)
+            if rows is not None:
+                content = content.union(self._typed(rows, self.columns))
+            self.folder.replace(self._writer(content), also_empty=touched)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition in which one of `rows` falls, and leave the others alone."""
-        self.open()
-        self._commit(self._stage(rows), "replace")
+        self.open().folder.replace(self._writer(rows))
 
     def _scan(self, folder: Folder) -> DataFrame:
-        if not folder.exists():
-            return no_rows(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(folder.path)
 
     def _folder_name(self, partition: Column) -> Column:
         return F.concat(F.lit(f"{self.layout.column}="), F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION)))
 
+    def _typed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """A key of another type would hash to another bucket."""
+        return rows.selectExpr(*(f"CAST({name} AS {self._types[name]}) AS {name}" for name in columns))
+
     def _placed(self, rows: DataFrame, load: str) -> DataFrame:
         partition = F.lit(load) if self.layout.partition is None else self.layout.partition()
-        return rows.selectExpr(*self.columns).withColumn(self.layout.column, partition)
+        return self._typed(rows, self.columns).withColumn(self.layout.column, partition)
 
-    def _stage(self, rows: DataFrame, load: str | None = None) -> Folder:
+    def _writer(self, rows: DataFrame, load: str | None = None) -> Callable[[str], None]:
         """Rebalancing gives each partition few files, and still splits one that is very large."""
         column, placed = self.layout.column, self._placed(rows, load or uuid.uuid4().hex)
         if self.layout.partition is not None:
             placed = placed.hint("rebalance", column)
-        staged = self._work / "writing" / uuid.uuid4().hex
-        placed.sortWithinPartitions(column, *self.layout.order).write.partitionBy(column).parquet(staged.path)
-        return staged
-
-    def _commit(self, staged: Folder, action: str) -> None:
-        """A change counts for exactly as long as it lies in `ready`, which it enters and leaves in one step.
-
-        One that meets no stored partition is a plain append.
-        """
-        if not set(self.folder.names()) & set(_partitions(staged)):
-            action = "append"
-        change = self._work / "ready" / f"{uuid.uuid4().hex}.{action}"
-        staged.move_to(change)
-        self._apply(change)
-        change.move_to(staged)
-        staged.discard()
-
-    def _apply(self, change: Folder) -> None:
-        """Safe to repeat from any point."""
-        if change.path.endswith(".append"):
-            self._move_in(change)
-            return
-        rows = self._scan(change)
-        writer = rows.sortWithinPartitions(self.layout.column, *self.layout.order).write.mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").partitionBy(self.layout.column).parquet(self.folder.path)
-        for partition in (change / _EMPTIED).names():
-            rows.select(self.columns).limit(0).write.mode("overwrite").parquet((self.folder / partition).path)
-
-    def _move_in(self, staged: Folder) -> None:
-        for partition in staged.names():
-            source, target = staged / partition, self.folder / partition
-            if target.exists():
-                for name in source.names():
-                    (source / name).move_to(target / name)
-            else:
-                source.move_to(target)
-
-
-def _partitions(change: Folder) -> list[str]:
-    return change.names() + (change / _EMPTIED).names()
+        return placed.sortWithinPartitions(column, *self.layout.order).write.partitionBy(column).parquet

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopwatch import schemas
-from loopwatch.functions.times import next_tick, shifted, utc_date
+from loopwatch.functions.times import instant, next_tick, shifted, utc_date
 from loopwatch.operators import catalog
 from loopwatch.operators.features import feature_rows
 from loopwatch.operators.lookup import Lookup
@@ -77,27 +77,32 @@ class SignalFreshness(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store)
         self.last_values = self.carry("last_values", f"{schemas.TALLIES}, seen_until timestamp")
+        schema = "param_id bigint, last_ts timestamp, last_value double, stale boolean"
+        self.table = store.table("signal_freshness", schema, by_hash("param_id", self.settings.table_buckets))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         good_dt = F.when(F.col("n") > 0, F.col("dt"))
         arrived = tallies(between(batch)).select("id_param_fk", good_dt, "total", "n", F.col("dt").alias("seen_until"))
         known, keys = self.last_values.before(batch_id).union(arrived), ["id_param_fk", "dt"]
         ends = [F.max(name).alias(name) for name in ("dt", "seen_until")]
-        newest = Lookup.of(known.groupBy("id_param_fk").agg(*ends))
+        newest = Lookup.of(known.groupBy("id_param_fk").agg(*ends), seen_until=F.unix_micros(F.max("seen_until")))
         values = newest.join(known, keys, "left_semi").groupBy(*keys).agg(*merged_tallies())
-        self.last_values.leave(batch_id, newest.rows.join(values, keys, "left"))
+        state = self.last_values.leave(batch_id, newest.rows.join(values, keys, "left"))
 
-    def result(self) -> DataFrame:
-        state = self.last_values.before()
-        horizon = shifted(self.last_values.before().agg(F.max("seen_until")).scalar(), -self.settings.lookback)
+        horizon = shifted(instant(newest.facts.seen_until), -self.settings.lookback)
         signals = self.store.plant.signals.select(F.col("id").alias("id_param_fk"))
-        return signals.join(state, "id_param_fk", "left").select(
-            F.col("id_param_fk").alias("param_id"),
-            F.col("dt").alias("last_ts"),
-            F.try_divide("total", "n").alias("last_value"),
-            F.coalesce(F.col("dt") < horizon, F.lit(True)).alias("stale"),
+        self.table.replace_partitions(
+            signals.join(state, "id_param_fk", "left").select(
+                F.col("id_param_fk").alias("param_id"),
+                F.col("dt").alias("last_ts"),
+                F.try_divide("total", "n").alias("last_value"),
+                F.coalesce(F.col("dt") < horizon, F.lit(True)).alias("stale"),
+            )
         )
 
+    def result(self) -> DataFrame:
+        return self.table.read()
+
 
 class CurrentFeatures(StreamJob):
     """Keep each registered loop's newest feature row up to date, whatever order its readings arrive in.

@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.python.sql.dataFrameDebugging.enabled", False)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.ui.retainedExecutions", 10)
+        .config("spark.sql.ui.explainMode", "simple")
         # No result may depend on the session's zone, so the tests run in an awkward one.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .getOrCreate()

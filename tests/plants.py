@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from loopwatch.config import DEFAULTS
-from loopwatch.schemas import PLANT_TABLES
+from loopwatch.schemas import PLANT_TABLES, column_types
 
 NEWEST = datetime(2025, 1, 27, 15, tzinfo=timezone.utc)
 SHARED, SHARED_ID = DEFAULTS.shared_signal, 1
@@ -34,7 +34,7 @@ def write(folder: Path, **tables: list[tuple]) -> str:
 
 
 def write_rows(path: Path, table: str, rows: list[tuple]) -> None:
-    schema = pa.schema((name, _arrow_type(kind)) for name, kind in map(str.split, PLANT_TABLES[table].split(",")))
+    schema = pa.schema((name, _arrow_type(kind)) for name, kind in column_types(PLANT_TABLES[table]).items())
     path.parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), path)
 

@@ -1,5 +1,8 @@
 """Parquet tables: whole changes or none, wherever a job stops."""
 
+from functools import partial
+from itertools import count
+
 import pytest
 
 from loopwatch.sources.folders import Folder
@@ -24,6 +27,11 @@ def on_disk(table):
     return sorted(map(tuple, table.spark.read.parquet(table.folder.path).select("key", "value").collect()))
 
 
+def reopened(table):
+    """The table as a later run finds it."""
+    return Table(table.spark, table.folder.path, SCHEMA, table.layout).open()
+
+
 @pytest.fixture
 def table(spark, tmp_path):
     return Table(spark, tmp_path / "table", SCHEMA, by_hash("key", 4), lambda: rows(spark, range(12), 0))
@@ -48,36 +56,55 @@ def test_a_failed_computation_changes_nothing(spark, table):
     assert content(table.open()) == [(key, 0) for key in range(12)]
 
 
-def test_an_append_stopped_halfway_is_seen_whole_and_then_finished(spark, table, monkeypatch):
-    table.open()
-    move_to, moved = Folder.move_to, []
+def is_stopped(job, renames):
+    """Runs a job, and stops it if it tries to make more than that many renames."""
+    move_to, left = Folder.move_to, iter(range(renames))
 
-    def stop_at_second_file(source, target):
-        moved.extend([source] * source.path.endswith(".parquet"))
-        if len(moved) == 2:
+    def move_or_stop(source, target):
+        if next(left, None) is None:
             raise Stopped
         move_to(source, target)
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "move_to", stop_at_second_file)
-        table.append(rows(spark, range(12, 24), 1))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "move_to", move_or_stop)
+        try:
+            job()
+        except Stopped:
+            return True
+    return False
+
+
+def test_an_append_stopped_halfway_is_seen_whole_and_then_finished(spark, table):
+    assert is_stopped(partial(table.open().append, rows(spark, range(12, 24), 1)), renames=2)
     expected = [(key, key // 12) for key in range(24)]
     assert 12 < len(on_disk(table)) < 24 and content(table) == expected
-    assert on_disk(table.open()) == expected == content(table)
+    assert on_disk(reopened(table)) == expected == content(table)
+
+
+def test_a_replacement_stopped_at_any_point_counts_whole_or_not_at_all(spark, tmp_path):
+    for renames in count():
+        table = Table(spark, tmp_path / str(renames), SCHEMA, by_hash("key", 4), lambda: rows(spark, range(12), 0))
+        table = reopened(table.open())
+        job = partial(table.replace, rows(spark, range(2, 40), 0).select("key"), rows(spark, range(2, 4), 1))
+        stopped = is_stopped(job, renames)
+        expected = [(0, 0), (1, 0), (2, 1), (3, 1)] if renames else [(key, 0) for key in range(12)]
+        assert content(table) == expected == on_disk(reopened(table))
+        if not stopped:
+            break
+    assert renames > 4
 
 
-def test_a_replacement_stopped_between_two_files_loses_nothing(spark, table, tmp_path, monkeypatch):
-    def stop_with_a_partition_gone(*_):
-        next((tmp_path / "table").glob("*/*.parquet")).unlink()
-        raise Stopped
+def test_replaced_rows_of_earlier_runs_are_kept_aside(spark, table, tmp_path):
+    table = reopened(table.open())
+    for value in (1, 2):
+        table.replace_partitions(rows(spark, range(12), value))
+    aside = spark.read.option("recursiveFileLookup", True).parquet(f"{tmp_path}/table.work/replaced")
+    assert sorted(map(tuple, aside.collect())) == [(key, 0) for key in range(12)]
 
-    with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Table, "_apply", stop_with_a_partition_gone)
-        table.replace(rows(spark, range(2, 40), 0).select("key"), rows(spark, range(2, 4), 1))
-    expected = [(0, 0), (1, 0), (2, 1), (3, 1)]
-    assert content(table) == expected
-    table.append(rows(spark, range(4, 5), 2))
-    assert on_disk(table.open()) == [*expected, (4, 2)]
+
+def test_keys_of_a_narrower_type_find_their_rows(spark, table):
+    table.replace(spark.range(1, 12).selectExpr("int(id) AS key"))
+    assert on_disk(table) == [(0, 0)]
 
 
 def test_a_named_load_is_added_once(spark, tmp_path):
