@@ -70,6 +70,13 @@ STREAMS = {
     "stream_signal_freshness": SignalFreshness,
 }
 
+SESSION_OPTIONS = {
+    # Spark's default encoding of timestamps has no statistics, so filters on time could not skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stream would otherwise fill the checkpoint folder with intermediate results.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 _OPTION_OF = {"export_dir": "--exports", "database": "--jdbc"}
 
 
@@ -79,7 +86,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("loopwatch").setLevel(logging.INFO)
 
-    spark = SparkSession.builder.appName(f"loopwatch {args.job}").getOrCreate()
+    spark = SparkSession.builder.appName(f"loopwatch {args.job}").config(map=SESSION_OPTIONS).getOrCreate()
     settings = read_settings(args.settings) if args.settings else Settings()
     held = Database(spark, **json.loads(args.jdbc.read_text())) if args.jdbc else None
     store = Store(DatabasePlant(held, args.data) if held else Plant(spark, args.data), args.store, settings)

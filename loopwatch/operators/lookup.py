@@ -32,11 +32,16 @@ class Lookup:
         row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
         return cls(*materialize_with_facts(rows, n_bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **facts))
 
-    def join(self, large: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
-        """`large` joined with these rows; `how` is inner, left, left_semi or left_anti."""
+    def join(self, large: DataFrame, on: str | Sequence[str], how: str = "inner", salt: bool = True) -> DataFrame:
+        """`large` joined with these rows; `how` is inner, left, left_semi or left_anti.
+
+        Salting copies these rows. Turn it off for keys that include a time, which are many and spread already.
+        """
         on = [on] if isinstance(on, str) else list(on)
         if self.facts.n_bytes <= int(large.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES))):
             return large.join(F.broadcast(self.rows), on, how)
+        if not salt:
+            return large.join(self.rows.hint("merge"), on, how)
         salted = large.withColumn("_salt", F.spark_partition_id() % _SALTS)
         copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

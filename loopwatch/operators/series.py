@@ -15,6 +15,7 @@ from loopwatch.runtime import materialize, materialize_with_facts, task_count
 
 # Once a series has to be cut, its blocks are made well below the limit, so that they spread evenly over tasks.
 _BLOCKS_PER_LIMIT = 4
+_ONLY_BLOCK = "0L AS block"
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,8 @@ class Series:
         depend on the cuts. `whole` turns them off, for series whose size `split` has already bounded.
         `ordered` keeps the blocks in order.
         """
-        rows, packs, blocks = self._cut() if self.needs_cutting and not whole else self._uncut()
+        is_cut = self.needs_cutting and not whole
+        rows, packs, blocks = self._cut() if is_cut else self._uncut()
         is_packed, is_modelled = packs is not None, models is not None
 
         def run(block: Columns, *sides: Columns) -> Iterable[Columns]:
@@ -126,7 +128,10 @@ class Series:
         sides = [packs] if is_packed else []
         if is_modelled:
             model_keys = [key for key in self.keys if key in models.columns]
-            sides.append(blocks.distinct().hint("shuffle_hash").join(models, model_keys))
+            if is_cut or len(model_keys) < len(self.keys):
+                sides.append(blocks.distinct().hint("shuffle_hash").join(models, model_keys))
+            else:
+                sides.append(models.selectExpr("*", _ONLY_BLOCK))
         return apply_to_groups(
             rows,
             self.keys,
@@ -144,9 +149,8 @@ class Series:
 
     def _uncut(self) -> tuple[DataFrame, DataFrame | None, DataFrame]:
         """The rows, the packs and the list of blocks, each with the column `block`."""
-        block = "0L AS block"
-        packs = None if self.packs is None else self.packs.selectExpr("*", block, "true AS at_home")
-        return self.rows.selectExpr("*", block), packs, self.census.cells.selectExpr(*self.keys, block)
+        packs = None if self.packs is None else self.packs.selectExpr("*", _ONLY_BLOCK, "true AS at_home")
+        return self.rows.selectExpr("*", _ONLY_BLOCK), packs, self.census.cells.selectExpr(*self.keys, _ONLY_BLOCK)
 
     def _cut(self) -> tuple[DataFrame, DataFrame | None, DataFrame]:
         """As `_uncut`. Only the cells of the long series need to be looked up."""

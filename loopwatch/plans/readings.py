@@ -115,7 +115,7 @@ def _judge_landed(landed: DataFrame, readings: DataFrame, signals: DataFrame) ->
     sought = Lookup.of(means, first=F.unix_micros(F.min("ts")), last=F.unix_micros(F.max("ts")))
     period = between(readings, sought.facts.first, sought.facts.last).filter(is_finite("value"))
     stored = named_readings(period, signals).select(keys)
-    present = sought.join(stored, keys, "left_semi").distinct().withColumn("found", F.lit("present"))
+    present = sought.join(stored, keys, "left_semi", salt=False).distinct().withColumn("found", F.lit("present"))
 
     lowest_ids = catalog.signal_names(signals).groupBy("variable").agg(F.min("id_param_fk").alias("id_param_fk"))
     judged = Lookup.of(lowest_ids).join(sought.rows.join(present, keys, "left"), "variable", "left")

@@ -111,7 +111,7 @@ class Table:
         leaving = Lookup.of(self._typed(keys, keys.columns), partitions=partitions)
         if touched := leaving.facts.partitions:
             stored = self.read_partitioned().filter(self._folder_name(F.col(self.layout.column)).isin(touched))
-            content = leaving.join(stored, keys.columns, "left_anti").select(self.columns)
+            content = leaving.join(stored, keys.columns, "left_anti", salt=len(keys.columns) == 1).select(self.columns)
             if rows is not None:
                 content = content.union(self._typed(rows, self.columns))
             self.folder.replace(self._writer(content), also_empty=touched)

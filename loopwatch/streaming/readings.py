@@ -174,7 +174,7 @@ class LateReadings(StreamJob):
         late = F.when(F.col("ts") <= F.col("passed"), F.col("copies")).otherwise(0)
         counts = (
             Lookup.of(frontiers.select(*keys, "passed"))
-            .join(read, keys)
+            .join(read, keys, salt=False)
             .groupBy("loop_name", "ts")
             .agg(
                 F.sum(late).alias("n_late"),

@@ -1,61 +1,143 @@
 """Every job whose result SQL can state is compared with that statement."""
 
-from importlib import import_module
-from importlib.util import find_spec
-
 import pytest
 
 from loopwatch import Settings
-from loopwatch.cli import JOBS
+from loopwatch.plans import (
+    backfill,
+    backfill_sql,
+    catalog,
+    catalog_sql,
+    exports,
+    exports_sql,
+    features,
+    features_sql,
+    model_reports,
+    model_reports_sql,
+    readings,
+    readings_sql,
+    score_reports,
+    score_reports_sql,
+    score_table,
+    score_table_sql,
+    scoring,
+    scoring_sql,
+    service,
+    signal_reports,
+    signal_reports_sql,
+    training,
+    training_sql,
+)
 from tests.comparison import assert_same_rows, run_sql
 
-
-def _definition(name):
-    module = f"{JOBS[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
-
-DEFINITIONS = {name: sql for name in JOBS if (sql := _definition(name))}
-
-
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition_on_odd_rows(spark, odd_folder, name):
-    expected = run_sql(DEFINITIONS[name], odd_folder)
+DEFINITIONS = {
+    catalog.loop_signal_map: catalog_sql.LOOP_SIGNAL_MAP,
+    catalog.resolve_training_requests: catalog_sql.RESOLVE_TRAINING_REQUESTS,
+    catalog.untrained_loops: catalog_sql.UNTRAINED_LOOPS,
+    catalog.register_score_tags: catalog_sql.REGISTER_SCORE_TAGS,
+    catalog.loop_readiness: catalog_sql.LOOP_READINESS,
+    catalog.save_models: catalog_sql.SAVE_MODELS,
+    catalog.load_models: catalog_sql.LOAD_MODELS,
+    catalog.list_score_tags: catalog_sql.LIST_SCORE_TAGS,
+    catalog.lookup_score_tags: catalog_sql.LOOKUP_SCORE_TAGS,
+    readings.average_duplicate_readings: readings_sql.AVERAGE_DUPLICATE_READINGS,
+    readings.pivot_loop_signals: readings_sql.PIVOT_LOOP_SIGNALS,
+    readings.extract_training_readings: readings_sql.EXTRACT_TRAINING_READINGS,
+    readings.archive_readings_by_day: readings_sql.ARCHIVE_READINGS_BY_DAY,
+    readings.merge_landed_readings: readings_sql.MERGE_LANDED_READINGS,
+    readings.join_readings_params: readings_sql.JOIN_READINGS_PARAMS,
+    readings.filter_trailing_hours: readings_sql.FILTER_TRAILING_HOURS,
+    readings.join_week_slices: readings_sql.JOIN_WEEK_SLICES,
+    features.loop_features: features_sql.LOOP_FEATURES,
+    features.latest_feature_rows: features_sql.LATEST_FEATURE_ROWS,
+    features.filter_operating_rows: features_sql.FILTER_OPERATING_ROWS,
+    features.clamp_negative_means: features_sql.CLAMP_NEGATIVE_MEANS,
+    features.upward_crossings: features_sql.UPWARD_CROSSINGS,
+    features.impute_mode: features_sql.IMPUTE_MODE,
+    features.rolling_signal_statistics: features_sql.ROLLING_SIGNAL_STATISTICS,
+    features.export_named_features: features_sql.EXPORT_NAMED_FEATURES,
+    features.refresh_feature_table: features_sql.REFRESH_FEATURE_TABLE,
+    features.rolling_feature_matrix: features_sql.ROLLING_FEATURE_MATRIX,
+    features.previous_value: features_sql.PREVIOUS_VALUE,
+    scoring.score_anomalies: scoring_sql.SCORE_ANOMALIES,
+    scoring.score_incremental: scoring_sql.SCORE_INCREMENTAL,
+    scoring.score_catch_up: scoring_sql.SCORE_CATCH_UP,
+    scoring.rescore_late_readings: scoring_sql.RESCORE_LATE_READINGS,
+    backfill.backfill_scores: backfill_sql.BACKFILL_SCORES,
+    backfill.backfill_scores_warm: backfill_sql.BACKFILL_SCORES_WARM,
+    backfill.backfill_preview: backfill_sql.BACKFILL_PREVIEW,
+    score_table.append_new_scores: score_table_sql.APPEND_NEW_SCORES,
+    score_table.prepend_old_scores: score_table_sql.PREPEND_OLD_SCORES,
+    score_table.delete_loop_scores: score_table_sql.DELETE_LOOP_SCORES,
+    score_table.score_water_marks: score_table_sql.SCORE_WATER_MARKS,
+    training.impute_training_features: training_sql.IMPUTE_TRAINING_FEATURES,
+    training.training_feature_profile: training_sql.TRAINING_FEATURE_PROFILE,
+    training.align_feature_columns: training_sql.ALIGN_FEATURE_COLUMNS,
+    exports.validate_csv_exports: exports_sql.VALIDATE_CSV_EXPORTS,
+    exports.pivot_duplicate_keys: exports_sql.PIVOT_DUPLICATE_KEYS,
+    model_reports.label_anomalies: model_reports_sql.LABEL_ANOMALIES,
+    model_reports.explain_anomalies: model_reports_sql.EXPLAIN_ANOMALIES,
+    model_reports.compare_stored_scores: model_reports_sql.COMPARE_STORED_SCORES,
+    model_reports.feature_drift: model_reports_sql.FEATURE_DRIFT,
+    score_reports.anomaly_episodes: score_reports_sql.ANOMALY_EPISODES,
+    score_reports.daily_score_summary: score_reports_sql.DAILY_SCORE_SUMMARY,
+    score_reports.rank_current_scores: score_reports_sql.RANK_CURRENT_SCORES,
+    score_reports.plant_wide_alarms: score_reports_sql.PLANT_WIDE_ALARMS,
+    score_reports.missed_score_spans: score_reports_sql.MISSED_SCORE_SPANS,
+    signal_reports.reading_quality_report: signal_reports_sql.READING_QUALITY_REPORT,
+    signal_reports.signal_gaps: signal_reports_sql.SIGNAL_GAPS,
+    signal_reports.signal_alignment_report: signal_reports_sql.SIGNAL_ALIGNMENT_REPORT,
+    signal_reports.operating_periods: signal_reports_sql.OPERATING_PERIODS,
+}
+
+
+@pytest.mark.parametrize("job", DEFINITIONS)
+def test_job_matches_its_definition_on_odd_rows(spark, odd_folder, job):
+    expected = run_sql(DEFINITIONS[job], odd_folder)
     assert expected.num_rows
-    assert_same_rows(JOBS[name](spark, odd_folder), expected)
+    assert_same_rows(job(spark, odd_folder), expected)
 
 
-@pytest.mark.parametrize("name", ["loop_features", "score_incremental", "backfill_scores", "anomaly_episodes"])
-def test_job_matches_its_definition_on_the_sample_plant(spark, sample_folder, name):
-    assert_same_rows(JOBS[name](spark, sample_folder), run_sql(DEFINITIONS[name], sample_folder))
+@pytest.mark.parametrize(
+    "job", [features.loop_features, scoring.score_incremental, backfill.backfill_scores, score_reports.anomaly_episodes]
+)
+def test_job_matches_its_definition_on_the_sample_plant(spark, sample_folder, job):
+    assert_same_rows(job(spark, sample_folder), run_sql(DEFINITIONS[job], sample_folder))
 
 
 @pytest.mark.parametrize(
-    "name, block_readings",
+    "job, block_readings",
     [
-        ("loop_features", 1),
-        ("loop_features", 700),
-        ("upward_crossings", 700),
-        ("score_catch_up", 700),
-        ("score_anomalies", 40),
-        ("latest_feature_rows", 10),
-        ("rolling_signal_statistics", 25),
-        ("training_feature_profile", 60),
+        (features.loop_features, 1),
+        (features.loop_features, 700),
+        (features.upward_crossings, 700),
+        (scoring.score_catch_up, 700),
+        (scoring.score_anomalies, 40),
+        (features.latest_feature_rows, 10),
+        (features.rolling_signal_statistics, 25),
+        (training.training_feature_profile, 60),
     ],
 )
-def test_result_does_not_depend_on_how_series_are_cut(spark, odd_folder, name, block_readings):
-    result = JOBS[name](spark, odd_folder, settings=Settings(block_readings=block_readings))
-    assert_same_rows(result, run_sql(DEFINITIONS[name], odd_folder))
+def test_result_does_not_depend_on_how_series_are_cut(spark, odd_folder, job, block_readings):
+    result = job(spark, odd_folder, settings=Settings(block_readings=block_readings))
+    assert_same_rows(result, run_sql(DEFINITIONS[job], odd_folder))
 
 
-@pytest.mark.parametrize("name", ["backfill_scores", "impute_mode", "pivot_duplicate_keys"])
-def test_result_does_not_depend_on_broadcasts(spark, odd_folder, no_broadcasts, name):
-    result = JOBS[name](spark, odd_folder)
-    assert_same_rows(result, run_sql(DEFINITIONS[name], odd_folder))
+@pytest.mark.parametrize(
+    "job", [backfill.backfill_scores, scoring.rescore_late_readings, features.impute_mode, exports.pivot_duplicate_keys]
+)
+def test_result_does_not_depend_on_broadcasts(spark, odd_folder, no_broadcasts, job):
+    assert_same_rows(job(spark, odd_folder), run_sql(DEFINITIONS[job], odd_folder))
 
 
 @pytest.mark.parametrize(
-    "name", ["start_up_and_score", "backfill_scores", "refresh_feature_table", "rank_current_scores"]
+    "job",
+    [
+        service.start_up_and_score,
+        backfill.backfill_scores,
+        features.refresh_feature_table,
+        score_reports.rank_current_scores,
+    ],
 )
-def test_empty_plant_gives_an_empty_result(spark, empty_folder, name):
-    assert JOBS[name](spark, empty_folder).count() == 0
+def test_empty_plant_gives_an_empty_result(spark, empty_folder, job):
+    assert job(spark, empty_folder).count() == 0
