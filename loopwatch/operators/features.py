@@ -44,13 +44,13 @@ def map_features(
     schema: str,
     *,
     measures: Measures | None = None,
-    models: DataFrame | None = None,
     latest: int | None = None,
-    ordered: bool = False,
+    **options,
 ) -> DataFrame:
     """The rows that ``consume(times, matrix[, model])`` makes of each chunk of wanted feature rows.
 
     With `latest`, only that many newest rows of each series are computed, and `recency` numbers them.
+    The `options` are those of ``Series.map_blocks``.
     """
     signals, reach, measures = series.signals, series.settings.reach, measures or series.settings.measures
 
@@ -59,7 +59,7 @@ def map_features(
         for chunk, matrix in feature_chunks(block, rows, signals, measures, reach):
             yield consume(block["ts"][chunk], matrix, *model)
 
-    result = series.map_blocks(work, schema, models=models, ordered=ordered)
+    result = series.map_blocks(work, schema, **options)
     if latest is None:
         return result
     recency = F.row_number().over(Window.partitionBy(*series.keys).orderBy(F.desc("ts")))
@@ -73,6 +73,7 @@ def feature_rows(series: Series, *, latest: int | None = None, ordered: bool = F
         lambda times, matrix: {"ts": times, "features": matrix},
         "ts timestamp, features array<double>",
         latest=latest,
+        bulky=latest is None,
         ordered=ordered,
     )
 
@@ -86,6 +87,7 @@ def feature_columns(series: Series, measures: Measures | None = None) -> DataFra
         lambda times, matrix: {"ts": times, **dict(zip(names, matrix.T))},
         ", ".join(["ts timestamp", *(f"{name} double" for name in names)]),
         measures=measures,
+        bulky=True,
     )
 
 

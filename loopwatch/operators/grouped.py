@@ -6,6 +6,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -66,8 +67,11 @@ def in_time_order(columns: Columns) -> Columns:
 
 
 def _stacked(frames: Sequence[DataFrame]) -> DataFrame:
+    """All rows in one frame. A missing list is empty, because Spark's Arrow writer crawls on runs of null lists."""
     tagged = [frame.selectExpr("*", f"{index} AS _origin") for index, frame in enumerate(frames)]
-    return reduce(lambda stack, frame: stack.unionByName(frame, allowMissingColumns=True), tagged)
+    stack = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tagged)
+    lists = [name for name, kind in stack.dtypes if kind.startswith("array")]
+    return stack.withColumns({name: F.expr(f"coalesce({name}, array())") for name in lists})
 
 
 def _unstacked(table: pa.Table, columns: Sequence[Sequence[str]]) -> list[pa.Table]:

@@ -105,14 +105,21 @@ class Series:
         return short, subset("left_semi", total=long.facts.total)
 
     def map_blocks(
-        self, work: Work, schema: str, *, models: DataFrame | None = None, ordered: bool = False, whole: bool = False
+        self,
+        work: Work,
+        schema: str,
+        *,
+        models: DataFrame | None = None,
+        whole: bool = False,
+        bulky: bool = False,
+        ordered: bool = False,
     ) -> DataFrame:
         """Run `work` on each block, given as columns in time order, and on its loop's row of `models`.
 
         An ordinary series is one block. A long or dense one is cut between cells, and each block gets an
         unwanted copy of the cell before it, which is all that its windows can see. The result does not
         depend on the cuts. `whole` turns them off, for series whose size `split` has already bounded.
-        `ordered` keeps the blocks in order.
+        A `bulky` result leaves a very dense block in pieces. `ordered` keeps the blocks in order.
         """
         is_cut = self.needs_cutting and not whole
         rows, packs, blocks = self._cut() if is_cut else self._uncut()
@@ -140,7 +147,7 @@ class Series:
             tasks=task_count(rows.sparkSession, self.census.total),
             split_by=["block"],
             sides=sides,
-            piecewise=self.census.densest > self.settings.block_readings,
+            piecewise=bulky and self.census.densest > self.settings.block_readings,
             ordered=ordered,
         )
 
