@@ -85,7 +85,7 @@ def test_signals_and_window_sizes_are_settings(spark, tmp_path):
     custom = rolling_feature_matrix(spark, folder, settings).checkpoint()
     assert custom.columns[2:] == list(settings.feature_names) and len(settings.feature_names) == 2 * 2 * 6
 
-    usual = select_windows(rolling_feature_matrix(spark, folder), [1])
+    usual = rolling_feature_matrix(spark, folder, hours=[1])
     same_signals = [name for name in usual.columns if not name.startswith(("sp_", "pv_"))]
     assert_same_rows(select_windows(custom, [1]).toDF(*same_signals), usual.select(same_signals))
     valve = [value for signal, value, *_ in plants.steady_tables(200, minutes=30)["inspections"] if signal == 11]

@@ -42,6 +42,15 @@ def test_the_lookback_reaches_the_scan_and_prunes_an_archive(spark, odd_folder,
     assert "ReadSchema: struct<id_param_fk:bigint,value:double,dt:timestamp>" in plan
 
 
+@pytest.mark.parametrize("signal", [plants.SHARED_ID, 11])
+def test_a_million_copies_reach_a_task_as_one_row(spark, tmp_path, signal):
+    plant = Plant(spark, plants.write(tmp_path, **plants.steady_tables(10)))
+    copies = spark.range(1_000_000).select(F.lit(signal).cast("long"), F.lit(1.0), *[F.lit(plants.NEWEST)] * 2)
+    series = readings.whole_history(plant.with_tables(inspections=plant.readings.union(copies)), Settings()).series()
+    assert series.rows.count() == series.packs.select(F.explode("times")).count() == 10
+    assert not series.needs_cutting
+
+
 def test_a_long_series_is_spread_over_tasks(spark, tmp_path):
     folder = plants.write(tmp_path, **plants.steady_tables(12_000))
     rows = features.loop_features(spark, folder, Settings(block_readings=1500))
