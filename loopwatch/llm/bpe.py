@@ -3,6 +3,7 @@
 import base64
 import json
 import os
+import re
 from dataclasses import dataclass
 from itertools import chain, count
 from pathlib import Path
@@ -49,7 +50,8 @@ class Vocabulary:
         parts = json.loads(definition)
         splitter = parts["pre_tokenizer"] or {}
         plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        if not plain or splitter["add_prefix_space"] or parts["normalizer"] or parts["truncation"] or parts["padding"]:
+        changes = [splitter.get("add_prefix_space"), parts["normalizer"], parts["truncation"], parts["padding"]]
+        if not plain or any(changes) or any(token["lstrip"] or token["rstrip"] for token in parts["added_tokens"]):
             raise ValueError(f"{path} is not a byte-level tokenizer that keeps its input unchanged")
         return cls(definition)
 
@@ -80,8 +82,9 @@ class Codec:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         learned = self._tokenizer.get_vocab(with_added_tokens=False)
         spelled = {number: token.translate(_TO_BYTE).encode("latin-1") for token, number in learned.items()}
-        for number, token in self._tokenizer.get_added_tokens_decoder().items():
-            spelled[number] = token.content.encode()
+        added = self._tokenizer.get_added_tokens_decoder()
+        spelled |= {number: token.content.encode() for number, token in added.items()}
+        self._special = [re.compile(re.escape(spelled[number])) for number in added]
         tokens = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._lengths = np.fromiter(map(len, tokens), np.int32)
@@ -93,7 +96,7 @@ class Codec:
         Texts are cut where no token can span the cut, and each distinct chunk is tokenized only once.
         """
         data, text_borders = utf8(texts)
-        chunk_borders = _safe_cuts(data, text_borders)
+        chunk_borders = _safe_cuts(data, text_borders, self._special)
         chunks = cut(data, chunk_borders).dictionary_encode()
         ids, borders = take_runs(*self._encode_each(chunks.dictionary), chunks.indices.to_numpy())
         return ids, borders[np.searchsorted(chunk_borders, text_borders)]
@@ -160,8 +163,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
-def _safe_cuts(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
-    """Byte positions at which a match of `SPLIT_PATTERN` is certain to end.
+def _safe_cuts(data: np.ndarray, text_borders: np.ndarray, special: list[re.Pattern]) -> np.ndarray:
+    """Byte positions outside `special` tokens at which a match of `SPLIT_PATTERN` is certain to end.
 
     One ends where ASCII white space follows something else, and where an ASCII letter is followed by any other
     ASCII character than a letter. White space beyond ASCII begins with the byte C2, E1, E2 or E3.
@@ -172,5 +175,7 @@ def _safe_cuts(data: np.ndarray, text_borders: np.ndarray) -> np.ndarray:
     maybe_blank[2:] |= data[:-2] - 0xE1 < 3
     safe = np.ones(len(data) + 1, bool)
     safe[1:-1] = ~maybe_blank[:-1] & blank[1:] | letter[:-1] & ~letter[1:] & (data[1:] < 128)
+    for token in chain.from_iterable(pattern.finditer(data) for pattern in special):
+        safe[token.start() + 1 : token.end()] = False
     safe[text_borders] = True
     return np.flatnonzero(safe)
