@@ -8,8 +8,10 @@ Model based on Pitman-Yor Processes", 2006). Nothing is pruned, and the model is
    frequent context is split over as many shards as its share of the corpus calls for.
 2. The shards report their tables to *sections* of the parent, each of which holds a range of word hashes. The
    sections seat those customers and answer with the parent's counts.
-3. The shards reseat their restaurants given the parent, and step 2 is repeated.
-4. The shards average each pair's predictive probability over further seatings, and the blocks sum up by document.
+3. The shards reseat their restaurants, and step 2 is repeated. Meanwhile they take the parent and the other shards'
+   tables as fixed (Newman et al., "Distributed Algorithms for Topic Models", 2009). After each such round all
+   counts agree again, so it yields one seating whose probabilities add up to 1 exactly.
+4. The shards average each pair's predictive probability over the last seatings, and the blocks sum up by document.
 
 Words are identified by 64-bit hashes.
 """
@@ -17,8 +19,7 @@ Words are identified by 64-bit hashes.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import islice
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from loopwatch.llm import packets
 from loopwatch.llm.batches import take_runs, task_slots, text_slices, whole_text
@@ -36,8 +38,13 @@ from loopwatch.llm.words import Words, mix, run_starts
 _BOUNDARY = np.uint64(xxhash.xxh64_intdigest(b""))
 _LISTED_CONTEXTS = 16_384
 _MIN_SHARDS, _SHARDS_PER_SECTION = 6, 3
-_SCORES = (
-    "doc_id long, training boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+_SCORES = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "training": pa.bool_(),
+        **dict.fromkeys(["n_tokens", "n_known", "train_tokens"], pa.int64()),
+        **dict.fromkeys(["base_score", "score"], pa.float64()),
+    }
 )
 
 
@@ -45,15 +52,15 @@ _SCORES = (
 class Sampling:
     """The priors of both levels, and how long they are sampled.
 
-    Contexts and parent are reseated in turn `rounds` times, with `burn_in` sweeps each time. Predictions are then
-    averaged over `samples` seatings of the contexts.
+    A round reseats the contexts and then the parent, with `sweeps` sweeps each. After `burn_in` rounds, predictions
+    are averaged over the seatings of `samples` more.
     """
 
     contexts: PitmanYor = PitmanYor(discount=0.8, strength=5.0)
     parent: PitmanYor = PitmanYor(discount=0.5, strength=1.0)
-    rounds: int = 2
-    burn_in: int = 5
-    samples: int = 5
+    sweeps: int = 4
+    burn_in: int = 2
+    samples: int = 3
     seed: int = 0
 
 
@@ -79,10 +86,9 @@ def score_with_language_model(
     router = _Router.for_corpus(rows, shard_tokens)
 
     def delivered(sent: DataFrame, groups: int) -> GroupedData:
-        sent = sent.toDF(*sent.columns).withColumn("recipient", F.col("recipient").cast("int"))
-        # A cogroup would shuffle a single partition again.
-        tasks = max(2, min(groups, task_slots(docs.sparkSession)))
-        return sent.repartitionById(tasks, "recipient").groupBy("recipient")
+        tasks = min(groups, 4 * task_slots(docs.sparkSession))
+        # Both sides of a cogroup stem from one frame here, and it needs columns that it can tell apart.
+        return sent.toDF(*sent.columns).repartitionById(tasks, "recipient").groupBy("recipient")
 
     def step(work, *inboxes: GroupedData) -> DataFrame:
         if len(inboxes) == 1:
@@ -94,12 +100,13 @@ def score_with_language_model(
     blocks = rows.sortWithinPartitions("doc_id", "text", "training")
     pairs = delivered(blocks.mapInArrow(partial(_count_pairs, router, block_bytes), packets.SCHEMA), router.shards)
     menus = delivered(step(partial(_list_words, router), pairs), router.sections)
-    parent = step(partial(_seat_parent, sampling, 0), menus)
-    for turn in range(1, sampling.rounds + 1):
-        tables = step(partial(_seat_contexts, router, sampling, turn), pairs, delivered(parent, router.shards))
-        parent = step(partial(_seat_parent, sampling, turn), menus, delivered(tables, router.sections))
-    predictions = step(partial(_predict, sampling), pairs, delivered(parent, router.shards))
-    scores = predictions.groupBy("recipient").applyInArrow(_sum_by_document, _SCORES)
+    seatings = [step(partial(_seat_parent, sampling, 0), menus)]
+    for turn in range(1, sampling.burn_in + sampling.samples + 1):
+        tables = step(partial(_seat_contexts, router, sampling, turn), pairs, delivered(seatings[-1], router.shards))
+        seatings.append(step(partial(_seat_parent, sampling, turn), menus, delivered(tables, router.sections)))
+    samples = delivered(reduce(DataFrame.union, seatings[-sampling.samples :]), router.shards)
+    predictions = delivered(step(partial(_predict, router, sampling), pairs, samples), router.shards)
+    scores = pairs.cogroup(predictions).applyInArrow(_sum_by_document, from_arrow_schema(_SCORES))
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
 
@@ -141,6 +148,10 @@ class _Router:
         widths[listed] = [self.frequent[word] for word in signed[listed].tolist()]
         return (((hashes % self.shards)[context] + mix(hashes)[dish] % widths[context]) % self.shards).astype(np.int32)
 
+    def keeper_of(self, block: int) -> int:
+        """The shard that keeps a block's layout, and in the end sums up its documents."""
+        return xxhash.xxh64_intdigest(b"%d" % block) % self.shards
+
     def by_section(self, sorted_words: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, tuple]]:
         """`columns`, which go with `sorted_words`, cut up for all sections."""
         cuts = np.searchsorted((sorted_words >> 32) * self.sections >> 32, np.arange(1, self.sections, dtype=np.uint64))
@@ -167,7 +178,7 @@ def _count_pairs(router: _Router, block_bytes: int, batches: Iterator[pa.RecordB
 def _block_packets(router: _Router, block: int, batch: pa.RecordBatch) -> pa.Table:
     """A block's distinct pairs with their training counts, and its layout, which says in which documents they stand.
 
-    The layout rides along to one shard and back, which saves reading and splitting the texts a second time.
+    Keeping the layout saves reading and splitting the texts a second time.
     """
     training = batch["training"].to_numpy(zero_copy_only=False)
     hashes, pairs, owners, borders = _distinct_pairs(batch["text"])
@@ -182,8 +193,7 @@ def _block_packets(router: _Router, block: int, batch: pa.RecordBatch) -> pa.Tab
     owners, borders = take_runs(owners, borders, order)
     ids = batch["doc_id"]
     layout = (ids.fill_null(0).to_numpy(), ids.is_null().to_numpy(False), training, owners, np.diff(borders))
-    carrier = mix(np.array([block], np.uint64))[0] % router.shards
-    return pa.concat_tables([sent, packets.send("layout", block, [(carrier, layout)])])
+    return pa.concat_tables([sent, packets.send("layout", block, [(router.keeper_of(block), layout)])])
 
 
 def _distinct_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -218,13 +228,16 @@ class _Shard:
         return _sums(self.context, tables, len(self.words)), _sums(self.dish, tables, len(self.words))
 
 
-class _Parent:
-    """What the sections of the parent answered to one shard."""
+class _Seating:
+    """What one shard knows of the whole model after a round: its own tables, and the sections' answers."""
 
-    def __init__(self, rows: pa.Table, prior: PitmanYor):
-        self.counts, self.elsewhere, customers, tables, totals = packets.joined(packets.receive(rows, "parent"))
+    def __init__(self, shard: _Shard, rows: pa.Table, turn: int, sampling: Sampling):
+        self.served, self.hosted, customers, tables, totals = packets.joined(packets.receive(rows, f"parent {turn}"))
         self.tokens, self.words, all_customers, all_tables = totals.reshape(-1, 4).sum(axis=0, dtype=np.int64).tolist()
-        self.probabilities = prior.predict(customers, tables, all_customers, all_tables, 1 / (self.words + 1))
+        self.parent = sampling.parent.predict(customers, tables, all_customers, all_tables, 1 / (self.words + 1))
+        self.tables = np.minimum(shard.customers, 1)
+        for (repeated,) in packets.receive(rows, f"seating {turn}").values():
+            self.tables[shard.customers > 1] = repeated
 
 
 def _list_words(router: _Router, number: int, rows: pa.Table) -> pa.Table:
@@ -243,76 +256,82 @@ def _seat_parent(
 
     A section is a random share of the vocabulary, so its own tables per word stand for those of the whole parent.
     """
-    received = packets.receive(menus, "menu")
+    received, reports = packets.receive(menus, "menu"), menus if reports is None else reports
     hashes, is_context, served = packets.joined(received)
-    hosted, serving = packets.joined(packets.receive(menus if reports is None else reports, "tables"))
+    hosted, serving = packets.joined(packets.receive(reports, "tables"))
     words, word = np.unique(hashes, return_inverse=True)
     counts, all_hosted, customers = (_sums(word, values, len(words)) for values in (served, hosted, serving))
 
-    known = np.count_nonzero(customers)
-    base, random = np.full(len(words), 1 / (known + 1)), np.random.default_rng([sampling.seed, 0, turn, number])
-    chain = sampling.parent.seatings(customers, np.zeros(len(words), np.int64), base, np.zeros(1), random)
-    tables, _ = next(islice(chain, sampling.burn_in, None))
+    known, random = np.count_nonzero(customers), np.random.default_rng([sampling.seed, 0, turn, number])
+    start, base = np.minimum(customers, 1), np.full(len(words), 1 / (known + 1))
+    tables = sampling.parent.reseat(customers, start, 0 * start, base, np.array([known]), sampling.sweeps, random)
 
-    elsewhere = ((all_hosted[word] - hosted) / (hosted + 1.0) * is_context).astype(np.float32)
     cuts = np.cumsum([len(arrays[0]) for arrays in received.values()])[:-1]
-    answers = (counts[word] * is_context, elsewhere, customers[word], tables[word])
-    columns = (np.split(column, cuts) for column in answers)
+    answers = (counts[word] * is_context, all_hosted[word] * is_context, customers[word], tables[word])
     totals = np.array([counts.sum(), known, customers.sum(), tables.sum()])
-    return packets.send("parent", number, ((shard, (*own, totals)) for shard, *own in zip(received, *columns)))
-
-
-def _burned_in(sampling: Sampling, turn: int, number: int, shard: _Shard, parent: _Parent) -> Iterator[tuple]:
-    random = np.random.default_rng([sampling.seed, 1, turn, number])
-    dishes = parent.probabilities[shard.dish]
-    chain = sampling.contexts.seatings(shard.customers, shard.context, dishes, parent.elsewhere, random)
-    return islice(chain, sampling.burn_in, None)
+    parcels = ((shard, (*own, totals)) for shard, *own in zip(received, *(np.split(each, cuts) for each in answers)))
+    returned = packets.send(f"seating {turn}", number, packets.receive(reports, "seating").items())
+    return pa.concat_tables([packets.send(f"parent {turn}", number, parcels), returned])
 
 
 def _seat_contexts(
     router: _Router, sampling: Sampling, turn: int, number: int, rows: pa.Table, answers: pa.Table
 ) -> pa.Table:
-    shard = _Shard(rows)
-    tables, _ = next(_burned_in(sampling, turn, number, shard, _Parent(answers, sampling.parent)))
-    return packets.send("tables", number, router.by_section(shard.words, *shard.by_word(tables)))
+    """Reseats a shard. A task remembers nothing, so the new seating goes to a section, to come back with its answer."""
+    shard, random = _Shard(rows), np.random.default_rng([sampling.seed, 1, turn, number])
+    last = _Seating(shard, answers, turn - 1, sampling)
+    tables = sampling.contexts.reseat(
+        shard.customers, last.tables, shard.context, last.parent[shard.dish], last.hosted, sampling.sweeps, random
+    )
+    report = packets.send("tables", number, router.by_section(shard.words, *shard.by_word(tables)))
+    seating = packets.send("seating", number, [(number % router.sections, [tables[shard.customers > 1]])])
+    return pa.concat_tables([report, seating])
 
 
-def _predict(sampling: Sampling, number: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
-    """Sends each block the log10 probabilities of its pairs, the counts of their first words, and its layout."""
-    shard, parent = _Shard(rows), _Parent(answers, sampling.parent)
-    served, dishes = parent.counts[shard.context], parent.probabilities[shard.dish]
-    summed = np.zeros(len(served))
-    for tables, hosted in islice(_burned_in(sampling, sampling.rounds + 1, number, shard, parent), sampling.samples):
-        summed += sampling.contexts.predict(shard.customers, tables, served, hosted[shard.context], dishes)
+def _predict(router: _Router, sampling: Sampling, number: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
+    """For each block, the log10 probabilities of its pairs and the counts of their first words."""
+    shard = _Shard(rows)
+    summed = np.zeros(len(shard.customers))
+    for sample in range(1, sampling.samples + 1):
+        seating = _Seating(shard, answers, sampling.burn_in + sample, sampling)
+        served, hosted = seating.served[shard.context], seating.hosted[shard.context]
+        summed += sampling.contexts.predict(shard.customers, seating.tables, served, hosted, seating.parent[shard.dish])
     logs = np.log10(summed / sampling.samples).astype(np.float32)
 
     columns = (np.split(column[shard.pair_of_entry], shard.cuts) for column in (logs, served))
-    totals = np.array([parent.tokens, parent.words])
-    parcels = ((block, (*own, totals)) for block, *own in zip(shard.senders, *columns))
-    layouts = packets.receive(rows, "layout").items()
-    return pa.concat_tables([packets.send("logs", number, parcels), packets.send("layout", number, layouts)])
+    totals = np.array([seating.tokens, seating.words])
+    sent = [
+        packets.send(f"logs {block}", number, [(router.keeper_of(block), (*own, totals))])
+        for block, *own in zip(shard.senders, *columns)
+    ]
+    return pa.concat_tables([packets.NOTHING, *sent])
+
 
+def _sum_by_document(rows: pa.Table, predictions: pa.Table) -> pa.Table:
+    blocks = [
+        _block_scores(*layout, *packets.joined(packets.receive(predictions, f"logs {block}")))
+        for block, layout in packets.receive(rows, "layout").items()
+    ]
+    return pa.Table.from_batches(blocks, _SCORES)
 
-def _sum_by_document(rows: pa.Table) -> pa.Table:
+
+def _block_scores(ids, nameless, training, owners, occurrences, logs, counts, totals) -> pa.RecordBatch:
     """A text's contexts are its tokens in another order, so the counts of the first words give the unigram score."""
-    ids, nameless, training, owners, occurrences = packets.joined(packets.receive(rows, "layout"))
-    logs, counts, totals = packets.joined(packets.receive(rows, "logs"))
     tokens, words = totals[:2].tolist()
 
     def summed(by_pair: np.ndarray) -> np.ndarray:
         return np.bincount(owners, np.repeat(by_pair, occurrences), len(ids))
 
-    return pa.table(
-        {
-            "doc_id": pa.array(ids.astype(np.int64), mask=nameless),
-            "training": training,
-            "n_tokens": np.bincount(owners),
-            "n_known": summed(counts > 0).astype(np.int64),
-            "train_tokens": np.full(len(ids), tokens),
-            "base_score": summed(np.log10((counts + 1.0) / (tokens + words + 1))),
-            "score": summed(logs),
-        }
-    )
+    columns = {
+        "doc_id": pa.array(ids.astype(np.int64), mask=nameless),
+        "training": training,
+        "n_tokens": np.bincount(owners),
+        "n_known": summed(counts > 0).astype(np.int64),
+        "train_tokens": np.full(len(ids), tokens),
+        "base_score": summed(np.log10((counts + 1.0) / (tokens + words + 1))),
+        "score": summed(logs),
+    }
+    return pa.record_batch(columns, schema=_SCORES)
 
 
 def _sums(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:

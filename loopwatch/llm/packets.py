@@ -8,11 +8,13 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
-SCHEMA = "recipient long, sender long, kind string, arrays binary"
+SCHEMA = "recipient int, sender long, kind string, arrays binary"
 
-_LAYOUT = pa.schema({"recipient": pa.int64(), "sender": pa.int64(), "kind": pa.string(), "arrays": pa.binary()})
+_LAYOUT = pa.schema({"recipient": pa.int32(), "sender": pa.int64(), "kind": pa.string(), "arrays": pa.binary()})
+NOTHING = _LAYOUT.empty_table()
 
 
 def send(kind: str, sender: int, parcels: Iterable[tuple[int, Sequence[np.ndarray]]]) -> pa.Table:
@@ -33,7 +35,8 @@ def send(kind: str, sender: int, parcels: Iterable[tuple[int, Sequence[np.ndarra
 def receive(rows: pa.Table, kind: str) -> dict[int, list[np.ndarray]]:
     """The arrays of one kind by sender, in ascending order. Signed integers come in the smallest type that fits."""
     decompress = zstandard.ZstdDecompressor().decompress
-    packets = sorted((row["sender"], row["arrays"]) for row in rows.to_pylist() if row["kind"] == kind)
+    rows = rows.filter(pc.equal(rows["kind"], kind))
+    packets = sorted(zip(rows["sender"].to_pylist(), rows["arrays"].to_pylist()))
     return {
         sender: [_from_planes(decompress(content), np.dtype(dtype)) for dtype, content in marshal.loads(arrays)]
         for sender, arrays in packets

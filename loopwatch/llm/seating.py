@@ -10,7 +10,6 @@ where S is the generalised Stirling number, the summed weight of all ways to sea
 once, so its cost follows the number of distinct dishes and not that of the customers.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -37,34 +36,28 @@ class PitmanYor:
         new_table = self.strength + self.discount * all_tables
         return (customers - self.discount * tables + new_table * parent) / (self.strength + all_customers)
 
-    def seatings(
+    def reseat(
         self,
         customers: np.ndarray,
+        tables: np.ndarray,
         restaurant: np.ndarray,
         parent: np.ndarray,
-        elsewhere: np.ndarray,
+        all_tables: np.ndarray,
+        sweeps: int,
         random: np.random.Generator,
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """After each sweep of an endless chain, the tables of each dish and of each restaurant.
+    ) -> np.ndarray:
+        """The tables of each dish after some sweeps from `tables`.
 
-        A restaurant may have more dishes than those given. Then ``elsewhere`` is how many tables those have for
-        each table here, counting one more than there are.
+        `all_tables` counts by restaurant, and may include further dishes than those given, which keep their tables.
         """
-
-        def totals() -> np.ndarray:
-            here = np.bincount(restaurant, tables, len(elsewhere))
-            return here + elsewhere * (here + 1)
-
-        tables = np.minimum(customers, 1)
         free = np.flatnonzero(customers > 1)
         free = free[np.argsort(customers[free], kind="stable")]
         busy, own = np.unique(restaurant[free], return_inverse=True)
-        all_tables = totals()
-        while True:
-            scale = self.discount * random.gamma(self.strength / self.discount + all_tables[busy])
-            tables[free] = self.draw_tables(customers[free], scale[own] * parent[free], random)
-            all_tables = totals()
-            yield tables, all_tables
+        tables, fixed = tables.copy(), all_tables[busy] - np.bincount(own, tables[free])
+        for _ in range(sweeps):
+            scale = random.gamma(self.strength / self.discount + fixed + np.bincount(own, tables[free]))
+            tables[free] = self.draw_tables(customers[free], self.discount * scale[own] * parent[free], random)
+        return tables
 
     def draw_tables(self, customers: np.ndarray, weight: np.ndarray, random: np.random.Generator) -> np.ndarray:
         """One t per dish with P(t) ∝ S(c, t) · weight^t. The dishes must come by ascending customers."""
@@ -100,5 +93,5 @@ class PitmanYor:
         u = np.exp(log_u)
         mean = np.minimum(-np.expm1(self.discount * log_u) * weight / self.discount, customers)
         below_poisson = customers * u / (u + (1 - self.discount) * (1 - u))
-        trials = np.clip(np.round(mean**2 / below_poisson), np.ceil(mean), customers).astype(np.int64)
-        return random.binomial(trials, mean / trials)
+        trials = np.clip(np.round(mean**2 / below_poisson), np.ceil(mean), 1e15).astype(np.int64)
+        return np.minimum(random.binomial(trials, mean / trials), customers)
