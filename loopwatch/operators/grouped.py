@@ -66,6 +66,15 @@ def in_time_order(columns: Columns) -> Columns:
     return take(columns, np.argsort(columns["ts"], kind="stable"))
 
 
+def by_series(table: pa.Table, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray, Columns]]:
+    """For a table that mixes series: each one's keys, the numbers of its rows, and those rows."""
+    numbered = table.select(list(keys)).append_column("place", pa.array(np.arange(len(table))))
+    for series in numbered.group_by(list(keys), use_threads=False).aggregate([("place", "list")]).to_pylist():
+        places = np.array(series["place_list"])
+        rows = table.drop_columns(list(keys)).take(places)
+        yield tuple(series[key] for key in keys), places, {name: _to_numpy(rows[name]) for name in rows.column_names}
+
+
 def _stacked(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows in one frame. A missing list is empty, because Spark's Arrow writer crawls on runs of null lists."""
     tagged = [frame.selectExpr("*", f"{index} AS _origin") for index, frame in enumerate(frames)]

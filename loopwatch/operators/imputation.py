@@ -24,25 +24,25 @@ def training_mask(matrix: np.ndarray, settings: Settings, operating_only: bool)
     return matrix[:, settings.feature_names.index(LOAD_FEATURE)] - settings.operating_load > TIE_MARGIN
 
 
-def deciding_features(settings: Settings) -> list[int]:
-    """For each feature, the feature that must have a value somewhere for it to enter the model.
+def kept_features(has_values: np.ndarray, settings: Settings) -> np.ndarray:
+    """Which features enter the model, given which have a value in some training row.
 
-    That is the feature itself, except for a crossing count. It is 0 even for a signal that was never
-    read, so the signal's first mean decides for it.
+    A crossing count is 0 even for a signal that was never read, so it stays only if another feature of its role does.
     """
-    width = len(settings.measures)
-    return [
-        role * width + (0 if statistic == "crossings" else offset)
-        for role in range(len(settings.roles))
-        for offset, (statistic, _) in enumerate(settings.measures)
-    ]
+    by_role, is_count = has_values.reshape(len(settings.roles), -1), np.array(_is_count(settings))
+    return np.where(is_count, by_role[:, ~is_count].any(axis=1, keepdims=True), by_role).ravel()
 
 
 def with_kept(profile: DataFrame, keys: Sequence[str], settings: Settings) -> DataFrame:
-    """Adds `kept`, whether a feature enters the model, to rows of (keys, position, n_values)."""
-    decider = F.element_at(F.lit(deciding_features(settings)), F.col("position")) + 1
-    decision = F.when(F.col("position") == decider, F.col("n_values") > 0)
-    return profile.withColumn("kept", F.max(decision).over(Window.partitionBy(*keys, decider)))
+    """Adds `kept`, as in `kept_features`, to rows of (keys, position, n_values)."""
+    index, width, has_values = F.col("position") - 1, len(settings.measures), F.col("n_values") > 0
+    is_count = F.get(F.lit(_is_count(settings)), index % width)
+    role_is_kept = F.max(has_values & ~is_count).over(Window.partitionBy(*keys, F.floor(index / width)))
+    return profile.withColumn("kept", has_values & role_is_kept)
+
+
+def _is_count(settings: Settings) -> list[bool]:
+    return [statistic == "crossings" for statistic, _ in settings.measures]
 
 
 def describe_training_sets(series: Series, operating_only: bool) -> DataFrame:

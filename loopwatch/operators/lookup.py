@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
@@ -14,6 +14,11 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 _SALTS = 32
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that may be broadcast at once."""
+    return int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES)))
+
+
 @dataclass(frozen=True)
 class Lookup:
     """The smaller side of an equi-join, computed and measured once and then joined as often as needed.
@@ -38,7 +43,7 @@ class Lookup:
         Salting copies these rows. Turn it off for keys that include a time, which are many and spread already.
         """
         on = [on] if isinstance(on, str) else list(on)
-        if self.facts.n_bytes <= int(large.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_BYTES))):
+        if self.facts.n_bytes <= broadcast_limit(large.sparkSession):
             return large.join(F.broadcast(self.rows), on, how)
         if not salt:
             return large.join(self.rows.hint("merge"), on, how)
