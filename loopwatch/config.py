@@ -59,7 +59,8 @@ class Settings:
     # Division of work.
     block_readings: int = 250_000
     fit_rows: int = 16_000
-    table_buckets: int = 8
+    file_rows: int = 250_000
+    file_models: int = 32
 
     def __post_init__(self) -> None:
         if not self.window_hours or min(self.window_hours) <= 0:

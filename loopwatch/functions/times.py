@@ -54,6 +54,11 @@ def utc_date(time: Column | str) -> Column:
     return F.date_from_unix_date((F.unix_seconds(slot_start(time, DAY)) / 86_400).cast("int"))
 
 
+def utc_week(time: Column | str) -> Column:
+    """The date of the Monday that starts the UTC week of `time`."""
+    return F.trunc(utc_date(time), "week")
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """`end` minus `start` in seconds, with their fraction."""
     return (F.unix_micros(end) - F.unix_micros(start)) / 1e6

@@ -7,12 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopwatch.config import DEFAULTS, Settings
-from loopwatch.functions.times import instant, utc_date
+from loopwatch.functions.times import instant, utc_date, utc_week
 from loopwatch.functions.values import finite
 from loopwatch.operators import catalog
 from loopwatch.operators.lookup import Lookup
 from loopwatch.operators.series import Series
 
+_TIME_PARTITIONS = {"reading_date": utc_date, "score_week": utc_week}
+
 
 def newest_time(readings: DataFrame, column: str = "dt") -> int | None:
     """The newest time in epoch microseconds. As a literal it lets later scans skip files and row groups.
@@ -25,13 +27,13 @@ def newest_time(readings: DataFrame, column: str = "dt") -> int | None:
 
 
 def between(readings: DataFrame, first: int | None = None, last: int | None = None) -> DataFrame:
-    """The dated readings from `first` to `last`, each of which may be open. Prunes a table stored by day."""
+    """The dated readings from `first` to `last`, each of which may be open. Prunes a table stored by time."""
     readings = readings.filter("dt IS NOT NULL")
     for end, holds in ((first, operator.ge), (last, operator.le)):
         if end is not None:
             readings = readings.filter(holds(F.col("dt"), instant(end)))
-            if "reading_date" in readings.columns:
-                readings = readings.filter(holds(F.col("reading_date"), utc_date(instant(end))))
+            for column in _TIME_PARTITIONS.keys() & readings.columns:
+                readings = readings.filter(holds(F.col(column), _TIME_PARTITIONS[column](instant(end))))
     return readings
 
 

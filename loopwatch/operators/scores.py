@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopwatch.config import DEFAULTS, Settings
-from loopwatch.functions.times import instant, micros_of
+from loopwatch.functions.times import instant
 from loopwatch.functions.values import is_finite
 from loopwatch.operators import catalog
 from loopwatch.operators.lookup import Lookup
@@ -20,16 +20,8 @@ def stored_ranges(scores: DataFrame) -> DataFrame:
     )
 
 
-def with_high_marks(
-    tags: DataFrame, scores: DataFrame, settings: Settings = DEFAULTS, since: int | None = None
-) -> DataFrame:
-    """Adds each tag's `high_mark`: its newest stored time, or the score floor if it has none.
-
-    A caller that will only compare the marks with times from `since` on can say so. Past the floor,
-    older scores then decide nothing and are not read.
-    """
-    if since is not None and since > micros_of(settings.score_floor):
-        scores = scores.filter(F.col("dt") >= instant(since))
+def with_high_marks(tags: DataFrame, scores: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Adds each tag's `high_mark`: its newest time in `scores`, or the score floor if it has none."""
     marked = tags.join(stored_ranges(scores).select("tag_id", "high_mark"), "tag_id", "left")
     return marked.withColumn("high_mark", F.coalesce("high_mark", instant(settings.score_floor)))
 

@@ -12,9 +12,6 @@ from loopwatch.operators.scores import newer_than_stored, older_than_stored, sto
 from loopwatch.runtime import materialize
 from loopwatch.sources.plant import Plant, Source, Store
 
-# Stands in for the clock when a caller gives none, so that results can be repeated.
-AS_OF = datetime(2025, 2, 1, tzinfo=timezone.utc)
-
 
 def append_new_scores(
     spark: SparkSession, source: Source, store_dir: str | None = None, settings: Settings = DEFAULTS
@@ -34,9 +31,13 @@ def prepend_old_scores(
     store_dir: str | None = None,
     settings: Settings = DEFAULTS,
     *,
-    now: datetime = AS_OF,
+    now: datetime | None = None,
 ) -> DataFrame:
-    """Store the handed-in scores that are older than everything stored for their tag, and return them."""
+    """Store the handed-in scores that are older than everything stored for their tag, and return them.
+
+    For a tag without scores that means those before `now`, by default the current time.
+    """
+    now = now or datetime.now(timezone.utc)
     store = Store.of(spark, source, store_dir, settings)
     candidates = usable_scores(store.plant.table("incoming_scores"))
     with store.scores.opening():
@@ -55,10 +56,13 @@ def delete_loop_scores(
 
 
 def score_water_marks(
-    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, now: datetime = AS_OF
+    spark: SparkSession, source: Source, settings: Settings = DEFAULTS, *, now: datetime | None = None
 ) -> DataFrame:
-    """For each score tag, the bounds that guard its stored scores and how far it trails the newest reading."""
-    plant = Plant.of(spark, source)
+    """For each score tag, the bounds that guard its stored scores and how far it trails the newest reading.
+
+    The low mark of a tag without scores is `now`, by default the current time.
+    """
+    plant, now = Plant.of(spark, source), now or datetime.now(timezone.utc)
     high_mark = F.coalesce("high_mark", instant(settings.score_floor))
     return (
         catalog.score_tags(plant.tags)

@@ -2,16 +2,19 @@
 
 import uuid
 from collections.abc import Callable, Collection
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+_RETIRED, _DONE = "_retired", "_done"
+
 
 class Folder:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, str(path).rstrip("/")
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(self.path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Folder":
@@ -24,14 +27,34 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The entries that Spark would read, which excludes those starting with an underscore or a dot."""
-        entries = [entry.getPath().getName() for entry in self._system.listStatus(self._path)] if self.exists() else []
-        return sorted(name for name in entries if not name.startswith(("_", ".")))
+    def names(self, hidden: bool = False) -> list[str]:
+        """The entries. Spark passes over those that start with an underscore or a dot, and by default so does this."""
+        if not self.exists():
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        # One call to the JVM for the whole listing, instead of several for each entry.
+        listing = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        names = (path.rpartition("/")[2] for path in listing.split("\0") if path)
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
+
+    def is_file(self) -> bool:
+        return self._system.getFileStatus(self._path).isFile()
 
     def create(self) -> None:
         self._system.mkdirs(self._path)
 
+    def write_text(self, text: str) -> None:
+        with closing(self._system.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._system.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def copy_to(self, target: "Folder") -> None:
+        copy = self._java("org.apache.hadoop.fs.FileUtil").copy
+        copy(self._system, self._path, target._system, target._path, False, self._system.getConf())
+
     def move_to(self, target: "Folder") -> None:
         """Rename in one step, to a name that must be free."""
         self._system.mkdirs(target._path.getParent())
@@ -39,17 +62,20 @@ class Folder:
             raise OSError(f"cannot move {self.path} to {target.path}")
 
     def discard(self) -> None:
-        """Remove a working folder. Only for one that the caller has made itself in this run."""
+        """Remove a working file or folder. Only for one that the caller has made itself in this run."""
         self._system.delete(self._path, True)
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, name)
+
 
 class PartitionedFolder(Folder):
     """A folder of ``column=value`` partitions that is changed by renaming, by one writer at a time.
 
-    A change is first written in full under ``<path>.work``, and counts from the moment that it is moved
-    to ``ready`` there. Its partitions are then moved in. If the job stops meanwhile, the next writer
-    moves the rest. Partitions from earlier runs are never deleted: those that a change replaces are kept
-    under ``<path>.work/replaced``, from where they can be restored.
+    A change consists of new files and a list of the files that they retire. It is first written in full under
+    ``<path>.work``, and counts from the moment that it is moved to ``ready`` there. It is then carried out. If
+    the job stops meanwhile, the next writer does the rest. Files from earlier runs are never deleted: those
+    that a change retires are kept under ``<path>.work/replaced``, from where they can be restored.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -61,66 +87,64 @@ class PartitionedFolder(Folder):
         """Create the folder in one step, with what `write` puts at the path that it is given."""
         self._draft(write).move_to(self)
 
-    def add(self, write: Callable[[str], None]) -> None:
-        """Add the files that `write` makes to their partitions. One new partition takes just one rename."""
-        draft = self._draft(write)
-        partitions = draft.names()
-        if len(partitions) > 1 or any((self / partition).exists() for partition in partitions):
-            self._commit(draft, "add")
-        else:
-            self._move_in(draft)
-            draft.discard()
-
-    def replace(self, write: Callable[[str], None], also_empty: Collection[str] = ()) -> None:
-        """Replace the partitions that `write` makes. Those of `also_empty` are replaced even if it makes none."""
+    def add(self, write: Callable[[str], None], retire: Collection[str] = ()) -> list[str]:
+        """Exchange the files `retire`, each as ``partition/name``, for what `write` makes. Returns its partitions."""
+        return self._commit(self._draft(write), retire)
+
+    def replace(self, write: Callable[[str], None]) -> None:
+        """Replace the partitions that `write` makes."""
         draft = self._draft(write)
-        for partition in also_empty:
-            (draft / partition).create()
-        self._commit(draft, "replace")
+        self._commit(draft, self._files(self, draft.names()))
 
     def unfinished_changes(self) -> list[Folder]:
-        """What is left of the changes that are being moved in, or whose job stopped while moving them in."""
+        """What is left of the changes that are being carried out, or whose job stopped meanwhile."""
         changes = [self._work / "ready" / name for name in (self._work / "ready").names()]
-        return [change for change in changes if not (change / "_done").exists()]
+        return [change for change in changes if not (change / _DONE).exists()]
 
     def finish_changes(self) -> None:
         for change in self.unfinished_changes():
-            self._move_in(change)
+            self._carry_out(change)
+
+    @staticmethod
+    def retired_by(change: Folder) -> list[str]:
+        return (change / _RETIRED).read_text().split("\n") if (change / _RETIRED).exists() else []
 
     @staticmethod
-    def replaces(change: Folder) -> bool:
-        return change.name.endswith(".replace")
+    def _files(folder: Folder, partitions: list[str]) -> list[str]:
+        return [f"{partition}/{name}" for partition in partitions for name in (folder / partition).names()]
 
     def _draft(self, write: Callable[[str], None]) -> Folder:
         self.finish_changes()
         draft = self._work / "drafts" / uuid.uuid4().hex
         write(draft.path)
-        self._files_made_here.update(name for partition in draft.names() for name in (draft / partition).names())
+        self._files_made_here.update(self._files(draft, draft.names()))
         return draft
 
-    def _commit(self, draft: Folder, action: str) -> None:
-        change = self._work / "ready" / f"{draft.name}.{action}"
-        draft.move_to(change)
-        self._move_in(change)
+    def _commit(self, change: Folder, retire: Collection[str]) -> list[str]:
+        """One new partition and nothing else takes a single rename, and so needs no record."""
+        partitions = change.names()
+        if retire:
+            (change / _RETIRED).write_text("\n".join(retire))
+        if retire or len(partitions) > 1 or any((self / partition).exists() for partition in partitions):
+            change.move_to(ready := self._work / "ready" / change.name)
+            change = ready
+        self._carry_out(change)
         change.discard()
+        return partitions
 
-    def _move_in(self, change: Folder) -> None:
+    def _carry_out(self, change: Folder) -> None:
         """Safe to repeat from any point."""
+        for file in self.retired_by(change):
+            # A stream replaces its own files all the time, and those are not worth keeping.
+            if file in self._files_made_here:
+                (self / file).discard()
+            elif (self / file).exists():
+                (self / file).move_to(self._work / f"replaced/{change.name}/{file}")
         for partition in change.names():
             source, target = change / partition, self / partition
-            if self.replaces(change) and target.exists():
-                self._set_aside(target, change)
             if target.exists():
                 for name in source.names():
                     (source / name).move_to(target / name)
             else:
                 source.move_to(target)
-        (change / "_done").create()
-
-    def _set_aside(self, partition: Folder, change: Folder) -> None:
-        """A stream replaces its own partitions all the time, and those are not worth keeping."""
-        files = partition.names()
-        if files and self._files_made_here.issuperset(files):
-            partition.discard()
-        else:
-            partition.move_to(self._work / "replaced" / change.name / partition.name)
+        (change / _DONE).create()

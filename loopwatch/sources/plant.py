@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from loopwatch import schemas
 from loopwatch.config import DEFAULTS, Settings
-from loopwatch.operators.readings import newest_time
+from loopwatch.operators.readings import between, newest_time
 from loopwatch.runtime import meanwhile, no_rows, scratch_folder
 from loopwatch.sources.folders import Folder
-from loopwatch.sources.tables import BY_LOAD, Layout, Table, by_day, by_hash
+from loopwatch.sources.tables import BY_LOAD, Layout, Table, by_day, by_key, by_week
 
 log = logging.getLogger(__name__)
 
 # A plant on which no job has run yet need not have these tables.
 _EMPTY_AT_FIRST = ("params_calc", "inspections_calc", "saved_models", "landed_readings")
+_TAGS_TOGETHER = 64
 
 
 class Plant:
@@ -54,6 +55,14 @@ class Plant:
         """The newest `dt` of any reading in epoch microseconds. Scoring and backfill count back from it."""
         return newest_time(self.readings)
 
+    def fetch_readings(self, ids: DataFrame, first: int | None, last: int | None) -> DataFrame:
+        """The readings from `first` to `last`, of at least the signals in `ids`."""
+        return between(self.readings, first, last)
+
+    def scores_for_marks(self, since: int | None) -> DataFrame:
+        """Enough stored scores to tell each tag's newest time, unless that lies before `since`."""
+        return between(self.scores, since)
+
     def _load(self, name: str) -> DataFrame:
         path = f"{self.folder}/{name}.parquet"
         if name in _EMPTY_AT_FIRST and (self.folder is None or not Folder(self.spark, path).exists()):
@@ -114,15 +123,17 @@ class Store:
 
     def model_table(self, name: str, schema: str = schemas.MODELS, key: str = "loop_name") -> Table:
         """A further, initially empty, store of models."""
-        return self.table(name, schema, by_hash(key, self.settings.table_buckets))
+        return self.table(name, schema, by_key(key, self.settings.file_models))
 
     @cached_property
     def scores(self) -> Table:
-        return self._copy_of("inspections_calc", by_hash("id_param_fk", self.settings.table_buckets, "dt"))
+        """By week, which is all that a scoring run looks at, and within a week by ranges of tags."""
+        placing = {"together": f"id_param_fk div {_TAGS_TOGETHER}", "file_rows": self.settings.file_rows}
+        return self._copy_of("inspections_calc", by_week("score_week", "dt", "id_param_fk", "dt", **placing))
 
     @cached_property
     def models(self) -> Table:
-        return self._copy_of("saved_models", by_hash("loop_name", self.settings.table_buckets))
+        return self._copy_of("saved_models", by_key("loop_name", self.settings.file_models))
 
     @cached_property
     def tags(self) -> Table:
@@ -134,12 +145,13 @@ class Store:
 
     @cached_property
     def landing(self) -> Table:
-        """The landing table, which also remembers the file that each row came from."""
+        """The landing table, which also remembers the name and the digest of the file that each row came from."""
 
         def earlier_loads() -> DataFrame:
-            return self.plant.table("landed_readings").withColumn("file_name", F.lit(None).cast("string"))
+            return self.plant.table("landed_readings").withColumns({"file_name": F.lit(None), "digest": F.lit(None)})
 
-        return self.table("landed_readings", f"file_name string, {schemas.LANDED_READINGS}", BY_LOAD, earlier_loads)
+        schema = f"file_name string, {schemas.LANDED_READINGS}, digest bigint"
+        return self.table("landed_readings", schema, BY_LOAD, earlier_loads)
 
     @cached_property
     def notices(self) -> Table:
@@ -157,14 +169,13 @@ class Store:
         return meanwhile(self.spark, lambda: self.report(job, *notices))
 
     def current_plant(self) -> Plant:
-        """The plant with the scores, models, tags and landed readings as the jobs have left them."""
-        tables = {
-            "inspections_calc": self.scores,
-            "saved_models": self.models,
-            "params_calc": self.tags,
-            "landed_readings": self.landing,
-        }
-        return self.plant.with_tables(**{name: table.read() for name, table in tables.items() if table.exists()})
+        """The plant as the jobs have left it. Readings and scores keep the columns by which scans skip folders."""
+        by_time = {"inspections": self.readings, "inspections_calc": self.scores}
+        others = {"saved_models": self.models, "params_calc": self.tags, "landed_readings": self.landing}
+        return self.plant.with_tables(
+            **{name: table.read_partitioned() for name, table in by_time.items() if table.exists()},
+            **{name: table.read() for name, table in others.items() if table.exists()},
+        )
 
     def _copy_of(self, name: str, layout: Layout) -> Table:
         in_place = self.plant.writable(name)

@@ -9,32 +9,45 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loopwatch import schemas
-from loopwatch.functions.times import utc_date
+from loopwatch.functions.times import instant, utc_date, utc_week
 from loopwatch.operators.lookup import Lookup
 from loopwatch.runtime import meanwhile, no_rows
 from loopwatch.sources.folders import Folder, PartitionedFolder
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition's files below this size are merged once there are more than this many of them.
+_SMALL_BYTES, _SMALL_FILES = 1 << 20, 32
 
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's partition column, how a row's partition is found, and the order of rows within a file."""
+    """Where a table's rows go.
+
+    `partition` gives the value of the partition `column`; without it, each write is a partition of its own. Rows
+    that agree in the SQL expression `together` are written by one task, sorted by `order`, into files of at most
+    `file_rows` rows. So a key lies in few files, and only those are rewritten when it changes.
+    """
 
     column: str
     kind: str
     partition: Callable[[], Column] | None = None
     order: Sequence[str] = ()
+    together: str | None = None
+    file_rows: int = 0
 
 
-def by_hash(key: str, buckets: int, *order: str) -> Layout:
-    """For tables changed key by key. The count is in the column's name, so it cannot change unnoticed."""
-    return Layout(f"bucket_of_{buckets}", "int", lambda: F.pmod(F.hash(key), F.lit(buckets)), (key, *order))
+def by_key(key: str, file_rows: int) -> Layout:
+    """For tables with one row per key, which are changed key by key."""
+    return Layout("load", "string", None, (key,), key, file_rows)
 
 
-def by_day(column: str, time: str, *order: str) -> Layout:
+def by_day(column: str, time: str, *order: str, **placing) -> Layout:
     """For tables read and changed by time: one partition per UTC date."""
-    return Layout(column, "date", lambda: utc_date(time), order)
+    return Layout(column, "date", lambda: utc_date(time), order, **placing)
+
+
+def by_week(column: str, time: str, *order: str, **placing) -> Layout:
+    """As `by_day`, for tables in which a key's whole history may change: one partition per Monday."""
+    return Layout(column, "date", lambda: utc_week(time), order, **placing)
 
 
 # For tables that only grow: each append is one partition, and appears in a single step.
@@ -61,7 +74,7 @@ class Table:
         return self.folder.exists()
 
     def read(self) -> DataFrame:
-        """The rows as of now. A later `replace` invalidates the result."""
+        """The rows as of now. A later change invalidates the result."""
         return self.read_partitioned().drop(self.layout.column)
 
     def read_partitioned(self) -> DataFrame:
@@ -69,18 +82,18 @@ class Table:
 
         A change that a stopped job left half applied is seen in full.
         """
-        if self._initial is not None and not self.exists():
+        if self._is_unwritten():
             return self._placed(self._initial(), "initial")
         rows = self._scan(self.folder) if self.exists() else no_rows(self.spark, self._schema)
         for change in self.folder.unfinished_changes():
-            if self.folder.replaces(change):
-                rows = rows.filter(~self._folder_name(F.col(self.layout.column)).isin(change.names()))
+            if retired := self.folder.retired_by(change):
+                rows = rows.filter(~_file().isin(retired))
             rows = rows.union(self._scan(change))
         return rows
 
     def open(self) -> "Table":
         """Make the table ready for writing: create it, or finish what a stopped job left half applied."""
-        if self._initial is not None and not self.exists():
+        if self._is_unwritten():
             self.folder.initialize(self._writer(self._initial(), "initial"))
         foreign = [name for name in self.folder.names() if not name.startswith(f"{self.layout.column}=")]
         if foreign:
@@ -99,35 +112,64 @@ class Table:
         """Add all of `rows` or none. In a table laid out by load, a named `load` is added at most once."""
         self.open()
         if load is None or not self.has_load(load):
-            self.folder.add(self._writer(rows, load))
+            self._merge_small_files(self.folder.add(self._writer(rows, load)))
 
     def replace(self, keys: DataFrame, rows: DataFrame | None = None) -> None:
-        """Exchange the rows that match one of `keys` for `rows`, each of which must match one too.
-
-        Only the partitions of those keys are rewritten.
-        """
-        self.open()
-        partitions = F.collect_set(self._folder_name(self.layout.partition()))
-        leaving = Lookup.of(self._typed(keys, keys.columns), partitions=partitions)
-        if touched := leaving.facts.partitions:
-            stored = self.read_partitioned().filter(self._folder_name(F.col(self.layout.column)).isin(touched))
-            content = leaving.join(stored, keys.columns, "left_anti", salt=len(keys.columns) == 1).select(self.columns)
-            if rows is not None:
-                content = content.union(self._typed(rows, self.columns))
-            self.folder.replace(self._writer(content), also_empty=touched)
+        """Exchange the rows that match one of `keys` for `rows`. Only the files that hold such a row are rewritten."""
+        (lead, kind), *_ = keys.dtypes
+        number, literal = (F.unix_micros(lead), instant) if kind == "timestamp" else (F.col(lead), F.lit)
+        facts = {"low": F.min(number), "high": F.max(number)}
+        if self.layout.partition and "timestamp" in dict(keys.dtypes).values():
+            facts["days"] = F.collect_set(F.unix_date(self.layout.partition()))
+        leaving = Lookup.of(self._typed(keys, keys.columns), **facts)
+
+        def matched(stored: DataFrame, how: str) -> DataFrame:
+            return leaving.join(stored, keys.columns, how, salt=len(keys.columns) == 1)
+
+        def content(stored: DataFrame) -> DataFrame:
+            staying = matched(self._typed(stored, self.columns), "left_anti").select(self.columns)
+            return staying if rows is None else staying.union(self._typed(rows, self.columns))
+
+        if self._is_unwritten():
+            self.folder.initialize(self._writer(content(self._initial()), "initial"))
+            return
+        files = []
+        if self.open().exists() and leaving.facts.low is not None:
+            low, high = literal(leaving.facts.low), literal(leaving.facts.high)
+            near = self._scan(self.folder).filter(F.col(lead).between(low, high))
+            if "days" in facts:
+                near = near.filter(F.unix_date(self.layout.column).isin(leaving.facts.days))
+            holders = matched(near.select(*keys.columns, _file().alias("file")), "left_semi")
+            files = [row.file for row in holders.select("file").distinct().collect()]
+        self._merge_small_files(self.folder.add(self._writer(content(self._scan_files(files))), files))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace every partition in which one of `rows` falls, and leave the others alone."""
-        self.open().folder.replace(self._writer(rows))
+        self.open().folder.replace(self._writer(rows, "current"))
+
+    def _is_unwritten(self) -> bool:
+        return self._initial is not None and not self.exists()
+
+    def _merge_small_files(self, partitions: Sequence[str]) -> None:
+        """Frequent small writes would otherwise pile up files without end."""
+        for partition in partitions if self.layout.partition else ():
+            files = [f"{partition}/{name}" for name in (self.folder / partition).names()]
+            if len(files) > _SMALL_FILES:
+                sizes = self._scan(self.folder / partition).filter(F.col("_metadata.file_size") < _SMALL_BYTES)
+                counts = sizes.groupBy(_file().alias("file")).count().filter(F.col("count") != self.layout.file_rows)
+                if len(small := [row.file for row in counts.collect()]) > _SMALL_FILES:
+                    self.folder.add(self._writer(self._scan_files(small)), small)
 
     def _scan(self, folder: Folder) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(folder.path)
 
-    def _folder_name(self, partition: Column) -> Column:
-        return F.concat(F.lit(f"{self.layout.column}="), F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION)))
+    def _scan_files(self, files: Sequence[str]) -> DataFrame:
+        if not files:
+            return no_rows(self.spark, self._schema)
+        reader = self.spark.read.schema(self._schema).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{file}" for file in files))
 
     def _typed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """A key of another type would hash to another bucket."""
         return rows.selectExpr(*(f"CAST({name} AS {self._types[name]}) AS {name}" for name in columns))
 
     def _placed(self, rows: DataFrame, load: str) -> DataFrame:
@@ -136,7 +178,16 @@ class Table:
 
     def _writer(self, rows: DataFrame, load: str | None = None) -> Callable[[str], None]:
         """Rebalancing gives each partition few files, and still splits one that is very large."""
-        column, placed = self.layout.column, self._placed(rows, load or uuid.uuid4().hex)
-        if self.layout.partition is not None:
-            placed = placed.hint("rebalance", column)
-        return placed.sortWithinPartitions(column, *self.layout.order).write.partitionBy(column).parquet
+        layout, placed = self.layout, self._placed(rows, load or uuid.uuid4().hex)
+        if layout.together is not None:
+            placed = placed.withColumn("together", F.expr(layout.together))
+            placed = placed.hint("rebalance", layout.column, "together").drop("together")
+        elif layout.partition is not None:
+            placed = placed.hint("rebalance", layout.column)
+        writer = placed.sortWithinPartitions(layout.column, *layout.order).write.partitionBy(layout.column)
+        return writer.option("maxRecordsPerFile", layout.file_rows).parquet
+
+
+def _file() -> Column:
+    """The file that a row is read from, as ``partition/name``."""
+    return F.substring_index("_metadata.file_path", "/", -2)

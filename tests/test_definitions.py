@@ -1,5 +1,8 @@
 """Every job whose result SQL can state is compared with that statement."""
 
+from datetime import datetime, timezone
+from inspect import signature
+
 import pytest
 
 from loopwatch import Settings
@@ -95,7 +98,8 @@ DEFINITIONS = {
 def test_job_matches_its_definition_on_odd_rows(spark, odd_folder, job):
     expected = run_sql(DEFINITIONS[job], odd_folder)
     assert expected.num_rows
-    assert_same_rows(job(spark, odd_folder), expected)
+    clock = {"now": datetime(2025, 2, 1, tzinfo=timezone.utc)} if "now" in signature(job).parameters else {}
+    assert_same_rows(job(spark, odd_folder, **clock), expected)
 
 
 @pytest.mark.parametrize(

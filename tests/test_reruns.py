@@ -1,10 +1,12 @@
 """The jobs that write: what they leave in the store, what they report, and that running them again is safe."""
 
+from datetime import datetime, timedelta, timezone
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from loopwatch.plans import backfill, catalog, features, readings, score_table, scoring, service
+from loopwatch.plans import backfill, catalog, features, readings, score_table, scoring, service, training
 from loopwatch.plans.backfill_sql import BACKFILL_SCORES
 from loopwatch.plans.features_sql import LOOP_FEATURES
 from loopwatch.plans.scoring_sql import SCORE_INCREMENTAL
@@ -100,6 +102,27 @@ def test_merging_landed_readings_twice_inserts_them_once(store):
     assert_same_rows(store.readings.read().drop("received_at"), expected)
 
 
+def test_merged_readings_are_scored_and_trained_on(spark, tmp_path):
+    tables = {**plants.steady_tables(2), "saved_models": [plants.model_of("A1")]}
+    folder = plants.write(tmp_path, **tables, landed_readings=[("A1\\MV", 41.0, plants.ago(minutes=1))])
+    store = Store.of(spark, folder, tmp_path / "store")
+    run(readings.merge_landed_readings, store)
+    assert run(scoring.score_anomalies, store).count() == run(training.train_loops, store).first().n_rows == 3
+
+
+def test_a_new_tag_takes_old_scores_up_to_the_present(spark, tmp_path):
+    yesterday, tomorrow = (datetime.now(timezone.utc) + timedelta(days) for days in (-1, 1))
+    folder = plants.write(tmp_path, incoming_scores=[(1, yesterday, 1.0), (1, tomorrow, 2.0)])
+    assert [row.value for row in score_table.prepend_old_scores(spark, folder).collect()] == [1.0]
+
+
+def test_saving_replaces_a_loops_model_and_keeps_the_others(spark, store):
+    newer = store.plant.models.filter("loop_name = 'A1'").withColumn("rho", F.lit(9.0))
+    run(catalog.save_models, store)
+    saved = catalog.save_models(spark, store.plant.with_tables(saved_models=newer), store.folder)
+    assert_same_rows(saved, store.plant.models.filter("loop_name <> 'A1'").union(newer))
+
+
 def test_archiving_a_day_again_replaces_only_that_day(spark, store):
     before = {day.reading_date: day.n_rows for day in run(readings.archive_readings_by_day, store).collect()}
     one_reading = store.plant.with_tables(inspections=store.plant.readings.filter("id_param_fk = 999"))

@@ -4,11 +4,15 @@ from functools import partial
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
+from loopwatch import Settings
 from loopwatch.sources.folders import Folder
-from loopwatch.sources.tables import BY_LOAD, Table, by_hash
+from loopwatch.sources.plant import Plant, Store
+from loopwatch.sources.tables import BY_LOAD, Layout, Table, by_key
 
 SCHEMA = "key bigint, value bigint"
+BY_REMAINDER = Layout("remainder", "int", lambda: F.col("key").cast("int") % 4, ["key"])
 
 
 class Stopped(Exception):
@@ -34,10 +38,10 @@ def reopened(table):
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return Table(spark, tmp_path / "table", SCHEMA, by_hash("key", 4), lambda: rows(spark, range(12), 0))
+    return Table(spark, tmp_path / "table", SCHEMA, BY_REMAINDER, lambda: rows(spark, range(12), 0))
 
 
-def test_replacing_rewrites_only_the_partitions_of_its_keys(spark, table):
+def test_replacing_rewrites_only_the_files_of_its_keys(spark, table):
     files = set(table.open().read().inputFiles())
     table.replace(rows(spark, range(3, 4), 0).select("key"), rows(spark, range(3, 4), 1))
     assert on_disk(table) == [(key, int(key == 3)) for key in range(12)]
@@ -83,7 +87,7 @@ def test_an_append_stopped_halfway_is_seen_whole_and_then_finished(spark, table)
 
 def test_a_replacement_stopped_at_any_point_counts_whole_or_not_at_all(spark, tmp_path):
     for renames in count():
-        table = Table(spark, tmp_path / str(renames), SCHEMA, by_hash("key", 4), lambda: rows(spark, range(12), 0))
+        table = Table(spark, tmp_path / str(renames), SCHEMA, BY_REMAINDER, lambda: rows(spark, range(12), 0))
         table = reopened(table.open())
         job = partial(table.replace, rows(spark, range(2, 40), 0).select("key"), rows(spark, range(2, 4), 1))
         stopped = is_stopped(job, renames)
@@ -115,7 +119,25 @@ def test_a_named_load_is_added_once(spark, tmp_path):
     assert content(table) == [(0, 0), (0, 1)]
 
 
-def test_another_number_of_buckets_is_refused(spark, table):
+def test_another_layout_is_refused(spark, table):
     table.open()
-    with pytest.raises(ValueError, match="bucket_of_4"):
-        Table(spark, table.folder.path, SCHEMA, by_hash("key", 8)).append(rows(spark, range(1), 0))
+    with pytest.raises(ValueError, match="remainder=0"):
+        Table(spark, table.folder.path, SCHEMA, by_key("key", 8)).append(rows(spark, range(1), 0))
+
+
+def test_small_files_do_not_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr("loopwatch.sources.tables._SMALL_FILES", 3)
+    for value in range(1, 8):
+        reopened(table.open()).append(rows(spark, range(1), value))
+    assert len((table.folder / "remainder=0").names()) <= 3
+    assert on_disk(table) == [(0, value) for value in range(8)] + [(key, 0) for key in range(1, 12)]
+
+
+def test_replacing_one_tag_of_a_thousand_rewrites_a_small_share(spark, tmp_path):
+    times = "timestamp_seconds(1736121600 + id div 1000 * 1800) AS dt"
+    scores = spark.range(1_000_000).selectExpr("id % 1000 AS id_param_fk", times, "sin(id) AS value")
+    table = Store(Plant(spark, inspections_calc=scores), tmp_path, Settings(file_rows=20_000)).scores.open()
+    sizes = {file: file.stat().st_size for file in tmp_path.glob("*.parquet/*/*.parquet")}
+    table.replace(scores.filter("id_param_fk = 500").select("id_param_fk").distinct())
+    assert 0 < sum(size for file, size in sizes.items() if not file.exists()) < 0.08 * sum(sizes.values())
+    assert table.read().count() == 999_000
