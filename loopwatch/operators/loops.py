@@ -1,9 +1,10 @@
 """From the plant's readings to one row per loop and time."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from loopwatch.config import DEFAULTS, SHARED_ROLE, WEEK, Settings
@@ -20,6 +21,14 @@ _FOREVER = 1 << 62
 _TALLY_BYTES = 80
 # A reading of the shared signal is matched once, and to no span.
 _IS_SHARED = "loop_name IS NULL"
+_PACK_TALLIES = 10_000
+
+# Gives the readings of at least some signals, which are listed under `id_param_fk`, between two times.
+Fetch = Callable[[DataFrame, int | None, int | None], DataFrame]
+
+
+def fetch_from(readings: DataFrame) -> Fetch:
+    return lambda _, first, last: between(readings, first, last)
 
 
 def lookback_spans(loops: DataFrame, newest: int | None, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,13 +59,14 @@ class LoopReadings:
     further keyword names a column to carry along, with the aggregate that merges it.
 
     The shared signal is the hot key: every collector repeats it and every loop reads it. A first pass
-    reduces it to one tally per time, packed by cell, and takes the census of the other readings on the
-    way. Only those packs are then handed to the loops, by a join on the cell.
+    reduces it to one tally per time, in packs of a bounded size. Only those are then handed to the loops,
+    by a join on stretches of time. That pass reads the shared signal alone, unless the readings are to
+    be cut into blocks: then it takes the census of the others on the way.
     """
 
     def __init__(
         self,
-        readings: DataFrame,
+        fetch: Fetch,
         signals: DataFrame,
         spans: DataFrame,
         settings: Settings = DEFAULTS,
@@ -70,29 +80,23 @@ class LoopReadings:
         self._lead = settings.reach if warm_up else 0
         self._by, self._merges = list(by), {"total": F.sum, "n": F.sum, **carried}
 
-        spans, extent = materialize_with_facts(
+        self._spans = Lookup.of(
             self._in_micros(spans),
             n_spans=F.expr("count(*)"),
             first=F.expr(f"nullif(min(first), {-_FOREVER})"),
             last=F.expr(f"nullif(max(last), {_FOREVER})"),
             name_lengths=F.expr(catalog.NAME_LENGTHS),
         )
-        own = catalog.own_signals(spans, signals, settings, _array(extent.name_lengths))
+        extent = self._spans.facts
+        own = catalog.own_signals(self._spans.rows, signals, settings, _array(extent.name_lengths))
         shared = catalog.signal_names(catalog.only_shared(signals, settings))
-        in_extent = tallies(between(readings, extent.first, extent.last))
-        narrow = in_extent.selectExpr("id_param_fk", "dt AS ts", *self._by, *self._merges)
-        self._matched = Lookup.of(own.unionByName(shared, allowMissingColumns=True)).join(narrow, "id_param_fk")
-
-        self._digest, self._facts = materialize_with_facts(
-            self._first_pass(),
-            shared_cells=F.expr("collect_set(unix_micros(cell))"),
-            n_bytes=F.expr(f"coalesce(sum(n_shared), 0) * {_TALLY_BYTES}"),
-            densest=F.expr("coalesce(max(own_peak) + max(n_shared), 0)"),
-            largest=F.expr("coalesce(max(n_own) + sum(n_shared), 0)"),
-            total=F.expr(f"coalesce(sum(n_own) + sum(n_shared) * {extent.n_spans}, 0)"),
+        self._readers = Lookup.of(
+            own.unionByName(shared, allowMissingColumns=True),
+            shared_ids=F.expr(f"collect_set(if({_IS_SHARED}, id_param_fk, null))"),
         )
-        self._visits = self._cells_of(spans, self._facts.shared_cells)
-        self.census = Census(self._cell_sizes(), self._facts.densest, self._facts.largest, self._facts.total)
+        in_extent = tallies(fetch(self._readers.rows, extent.first, extent.last))
+        narrow = in_extent.selectExpr("id_param_fk", "dt AS ts", *self._by, *self._merges)
+        self._matched = self._readers.join(narrow, "id_param_fk")
 
     @cached_property
     def own(self) -> DataFrame:
@@ -102,8 +106,8 @@ class LoopReadings:
     @cached_property
     def long(self) -> DataFrame:
         """`own`, and in the same form one row per series and time of the shared signal."""
-        tasks = task_count(self._visits.sparkSession, self.census.total)
-        packs = self._with_shared(self._visits.repartition(tasks, *self.keys, "cell"), "items")
+        tasks = task_count(self._visits.sparkSession, self._digest[1].total)
+        packs = self._with_shared(self._visits.repartition(tasks, *self.keys, "stretch"), "items")
         labels = {"variable": F.lit(self.settings.shared_signal), "role": F.lit(SHARED_ROLE)}
         return self.own.union(self._within_span(packs.selectExpr("*", "inline(items)").withColumns(labels)))
 
@@ -114,8 +118,9 @@ class LoopReadings:
     def active_loops(self) -> DataFrame:
         """The loops that read anything within one of their spans, warm-up aside."""
         in_span = f"exists(times, ts -> unix_micros(ts) BETWEEN first + {self._lead} AND last)"
+        own = self._full_digest[0].filter("any_wanted")
         shared = self._with_shared(self._visits, "items.ts AS times").filter(in_span)
-        return shared.select("loop_name").union(self._digest.filter("any_wanted").select("loop_name")).distinct()
+        return shared.select("loop_name").union(own.select("loop_name")).distinct()
 
     def by_variable(self) -> DataFrame:
         """(keys, ts, variable, value): the mean of each signal name at each time."""
@@ -125,21 +130,23 @@ class LoopReadings:
         """One row per series and time, with `wanted` and each role's mean. Nothing is resampled or filled."""
         return pivot_roles(self.long, [*self.keys, "ts", "wanted"], self.settings.roles)
 
-    def series(self, rows: DataFrame | None = None) -> Series:
-        """The pivot, or other `rows` aggregated from `long`, ready to be cut into blocks."""
-        packs = None
-        if rows is None:
+    def series(self, arrange: Callable[[], DataFrame] | None = None) -> Series:
+        """The pivot, or the rows that `arrange` aggregates from `long`, ready to be cut into blocks."""
+        census, packs = self._census(), None
+        if arrange is not None:
+            rows = arrange()
+        else:
             rows = pivot_roles(self.own, [*self.keys, "ts", "wanted"], self.settings.own_roles)
             means = "transform(items, item -> try_divide(item.total, item.n)) AS means"
             visits = self._visits.selectExpr("*", f"first + {self._lead} AS wanted_from")
             packs = self._with_shared(visits, "items.ts AS times", means)
-        return Series(rows, self.keys, self.settings.roles, self.settings, self.census, packs)
+        return Series(rows, self.keys, self.settings.roles, self.settings, census, packs)
 
     def series_at(self, times: DataFrame) -> Series:
         """The pivot with only those rows wanted whose keys and `ts` occur in `times`."""
         keys = [*self.keys, "ts"]
         marks = times.select(keys).distinct().withColumn("wanted", F.lit(True))
-        return self.series(self.pivot().drop("wanted").join(marks, keys, "left").fillna({"wanted": False}))
+        return self.series(lambda: self.pivot().drop("wanted").join(marks, keys, "left").fillna({"wanted": False}))
 
     def _in_micros(self, spans: DataFrame) -> DataFrame:
         start, end = (
@@ -148,14 +155,24 @@ class LoopReadings:
         first, last = f"coalesce({start} - {self._lead}, {-_FOREVER})", f"coalesce({end}, {_FOREVER})"
         return spans.selectExpr(*self.keys, f"{first} AS first", f"{last} AS last")
 
-    def _first_pass(self) -> DataFrame:
-        """The digest of the readings.
+    @cached_property
+    def _digest(self) -> tuple[DataFrame, Row]:
+        """A digest of at least the shared signal."""
+        return self._first_pass(self._matched.filter(F.col("id_param_fk").isin(self._readers.facts.shared_ids)))
+
+    @cached_property
+    def _full_digest(self) -> tuple[DataFrame, Row]:
+        self._digest = self._first_pass(self._matched)
+        return self._digest
 
-        It has one row per cell of the shared signal, whose `items` are its tallies by time, and one row
-        per series, whose `items` give the `size` of each cell of its own signals.
+    def _first_pass(self, matched: DataFrame) -> tuple[DataFrame, Row]:
+        """The digest of some readings, and its measures.
+
+        It has one row per pack of the shared signal, whose `items` are tallies by time from one cell, and one
+        row per series, whose `items` give the `size` of each cell of its own signals.
         """
         moments = (
-            self._matched.filter(f"{_IS_SHARED} OR unix_micros(ts) BETWEEN first AND last")
+            matched.filter(f"{_IS_SHARED} OR unix_micros(ts) BETWEEN first AND last")
             .withColumn("cell", slot_start("ts", self.settings.reach))
             .selectExpr(
                 *self.keys,
@@ -173,29 +190,54 @@ class LoopReadings:
             )
         )
         item = ", ".join(["moment AS ts", "size", *self._by, *self._merges])
-        return moments.groupBy(*self.keys, "cell").agg(
+        place = F.row_number().over(Window.partitionBy(*self.keys, "cell").orderBy("moment"))
+        pack = F.expr(f"if({_IS_SHARED}, place div {_PACK_TALLIES}, 0) AS pack")
+        packs = moments.withColumn("place", place).groupBy(*self.keys, "cell", pack)
+        digest = packs.agg(
             F.expr(f"collect_list(struct({item})) AS items"),
             F.expr(f"count_if({_IS_SHARED}) AS n_shared"),
+            F.expr(f"max(if({_IS_SHARED}, place, 0)) AS shared_peak"),
             F.expr(f"sum(if({_IS_SHARED}, 0, size)) AS n_own"),
             F.expr(f"max(if({_IS_SHARED}, 0, size)) AS own_peak"),
             F.expr("max(wanted) AS any_wanted"),
         )
+        return materialize_with_facts(
+            digest,
+            first_cell=F.expr("coalesce(unix_micros(min(cell)), 0)"),
+            last_cell=F.expr("coalesce(unix_micros(max(cell)), 0)"),
+            n_packs=F.expr("count(cell)"),
+            n_bytes=F.expr(f"coalesce(sum(n_shared), 0) * {_TALLY_BYTES}"),
+            densest=F.expr("coalesce(max(own_peak) + max(shared_peak), 0)"),
+            largest=F.expr("coalesce(max(n_own) + sum(n_shared), 0)"),
+            total=F.expr(f"coalesce(sum(n_own) + sum(n_shared) * {self._spans.facts.n_spans}, 0)"),
+        )
+
+    def _census(self) -> Census:
+        digest, facts = self._full_digest
+        shared = self._with_shared(self._visits, "size(items) AS n").selectExpr(*self.keys, "cell", "n")
+        own = digest.filter(f"NOT {_IS_SHARED}").selectExpr(*self.keys, "inline(items)")
+        cells = shared.union(own.selectExpr(*self.keys, "ts", "size"))
+        return Census(cells, self._spans, facts.densest, facts.largest, facts.total)
 
-    def _cells_of(self, spans: DataFrame, cells: Sequence[int]) -> DataFrame:
-        """Each span with every one of `cells` that it overlaps. The calendar bounds their number."""
-        listed = spans.withColumn("cell", F.explode(_array(cells)))
-        overlapped = listed.filter(f"cell > first - {self.settings.reach} AND cell <= last")
-        return overlapped.selectExpr(*spans.columns, "timestamp_micros(cell) AS cell")
+    def _stretch_of(self, micros: str) -> str:
+        """SQL for the stretch in which spans and packs meet: a cell, or more if stray dates leave most cells empty."""
+        facts, reach = self._digest[1], self.settings.reach
+        cells = math.ceil(((facts.last_cell - facts.first_cell) // reach + 1) / max(facts.n_packs, 1))
+        clipped = f"least(greatest({micros}, {facts.first_cell}), {facts.last_cell})"
+        return f"({clipped} - ({facts.first_cell})) div {cells * reach}"
 
-    def _with_shared(self, visits: DataFrame, *columns: str) -> DataFrame:
-        """Spans and cells, with some SQL expressions over the cell's packed `items`."""
-        packs = Lookup(self._digest.filter(_IS_SHARED).selectExpr("cell", *columns), self._facts)
-        return packs.join(visits, "cell")
+    @cached_property
+    def _visits(self) -> DataFrame:
+        """Each span with every stretch of the shared signal's period that it overlaps."""
+        stretches = f"sequence({self._stretch_of('first')}, {self._stretch_of('last')})"
+        return self._spans.rows.selectExpr("*", f"explode({stretches}) AS stretch")
 
-    def _cell_sizes(self) -> DataFrame:
-        shared = self._with_shared(self._visits, "size(items) AS n").selectExpr(*self.keys, "cell", "n")
-        own = self._digest.filter(f"NOT {_IS_SHARED}").selectExpr(*self.keys, "inline(items)")
-        return shared.union(own.selectExpr(*self.keys, "ts", "size"))
+    def _with_shared(self, visits: DataFrame, *columns: str) -> DataFrame:
+        """Spans and the packs that they overlap, with some SQL expressions over a pack's `items`."""
+        digest, facts = self._digest
+        stretch = f"{self._stretch_of('unix_micros(cell)')} AS stretch"
+        met = Lookup(digest.filter(_IS_SHARED).selectExpr(stretch, "cell", *columns), facts).join(visits, "stretch")
+        return met.filter(f"unix_micros(cell) > first - {self.settings.reach} AND unix_micros(cell) <= last")
 
     @property
     def _wanted(self) -> str:

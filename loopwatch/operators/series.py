@@ -11,10 +11,12 @@ from loopwatch.config import SECOND, SHARED_ROLE, Settings
 from loopwatch.functions.times import slot_start
 from loopwatch.operators.grouped import Columns, Work, apply_to_groups, in_time_order
 from loopwatch.operators.lookup import Lookup
-from loopwatch.runtime import materialize, materialize_with_facts, task_count
+from loopwatch.runtime import materialize, task_count
 
 # Once a series has to be cut, its blocks are made well below the limit, so that they spread evenly over tasks.
 _BLOCKS_PER_LIMIT = 4
+# Blocks go to tasks by hash. With spare tasks, two heavy ones seldom meet.
+_TASKS_PER_DENSE_BLOCK = 8
 _ONLY_BLOCK = "0L AS block"
 
 
@@ -23,10 +25,12 @@ class Census:
     """Upper bounds on the rows of some series, taken before any of them is given to a task.
 
     `cells` has (keys, cell, n), where a cell is a slot of time as long as the windows reach; a cell may
-    have several rows, which add up. The numbers bound one cell, one series and all of them.
+    have several rows, which add up. `members` has the keys of at least these series. The numbers bound one
+    cell, one series and all of them.
     """
 
     cells: DataFrame
+    members: Lookup
     densest: int
     largest: int
     total: int
@@ -70,8 +74,9 @@ class Series:
         cell = slot_start("ts", settings.reach).alias("cell")
         counts = (rows if counted is None else counted).groupBy(*keys, cell).agg(most_times(settings).alias("n"))
         sized = counts.withColumn("size", F.sum("n").over(Window.partitionBy(*keys)))
-        cells, facts = materialize_with_facts(sized, densest=F.max("n"), largest=F.max("size"), total=F.sum("n"))
-        census = Census(cells.drop("size"), *(fact or 0 for fact in facts))
+        bounds = {"densest": F.max("n"), "largest": F.max("size"), "total": F.sum("n")}
+        cells = Lookup.of(sized, **bounds)
+        census = Census(cells.rows.drop("size"), cells, **{name: cells.facts[name] or 0 for name in bounds})
         all_wanted = rows.selectExpr(*keys, "ts", *signals, "true AS wanted")
         return cls(all_wanted, tuple(keys), tuple(signals), settings, census)
 
@@ -117,37 +122,43 @@ class Series:
         """Run `work` on each block, given as columns in time order, and on its loop's row of `models`.
 
         An ordinary series is one block. A long or dense one is cut between cells, and each block gets an
-        unwanted copy of the cell before it, which is all that its windows can see. The result does not
+        unwanted copy of the cell before it, which is all that its windows can see. If a single cell is too
+        much work, several tasks get its block, and each wants one share of the rows. The result does not
         depend on the cuts. `whole` turns them off, for series whose size `split` has already bounded.
         A `bulky` result leaves a very dense block in pieces. `ordered` keeps the blocks in order.
         """
-        is_cut = self.needs_cutting and not whole
+        is_cut, is_dense = self.needs_cutting and not whole, self.census.densest > self.settings.block_readings
         rows, packs, blocks = self._cut() if is_cut else self._uncut()
-        is_packed, is_modelled = packs is not None, models is not None
-
-        def run(block: Columns, *sides: Columns) -> Iterable[Columns]:
-            if is_modelled and not len(sides[-1]["block"]):
-                return ()
-            block = _with_shared(block, sides[0]) if is_packed else in_time_order(block)
-            model = [{name: column[0] for name, column in sides[-1].items()}] if is_modelled else []
-            return work(block, *model) if len(block["ts"]) else ()
-
-        sides = [packs] if is_packed else []
-        if is_modelled:
+        sides = {"packs": packs, "shares": blocks if is_cut else None}
+        if models is not None:
             model_keys = [key for key in self.keys if key in models.columns]
+            needed = self.census.members.join(models, model_keys, "left_semi", salt=False)
             if is_cut or len(model_keys) < len(self.keys):
-                sides.append(blocks.distinct().hint("shuffle_hash").join(models, model_keys))
+                listed = blocks.select(*self.keys, "block").distinct()
+                sides["model"] = listed.hint("shuffle_hash").join(needed, model_keys)
             else:
-                sides.append(models.selectExpr("*", _ONLY_BLOCK))
+                sides["model"] = needed.selectExpr("*", _ONLY_BLOCK)
+        sides = {name: side for name, side in sides.items() if side is not None}
+        names = list(sides)
+
+        def run(block: Columns, *arrived: Columns) -> Iterable[Columns]:
+            side = dict(zip(names, arrived))
+            if "model" in side and not len(side["model"]["block"]):
+                return ()
+            block = _with_shared(block, side["packs"]) if "packs" in side else in_time_order(block)
+            block = _own_share(block, side["shares"]) if "shares" in side else block
+            model = [{name: column[0] for name, column in side["model"].items()}] if "model" in side else []
+            return work(block, *model) if block["wanted"].any() else ()
+
         return apply_to_groups(
             rows,
             self.keys,
             run,
             schema,
-            tasks=task_count(rows.sparkSession, self.census.total),
+            tasks=task_count(rows.sparkSession, self.census.total) * (_TASKS_PER_DENSE_BLOCK if is_dense else 1),
             split_by=["block"],
-            sides=sides,
-            piecewise=bulky and self.census.densest > self.settings.block_readings,
+            sides=list(sides.values()),
+            piecewise=bulky and is_dense,
             ordered=ordered,
         )
 
@@ -160,29 +171,46 @@ class Series:
         return self.rows.selectExpr("*", _ONLY_BLOCK), packs, self.census.cells.selectExpr(*self.keys, _ONLY_BLOCK)
 
     def _cut(self) -> tuple[DataFrame, DataFrame | None, DataFrame]:
-        """As `_uncut`. Only the cells of the long series need to be looked up."""
+        """As `_uncut`, with each block's `share` of so many `shares`. Only the cells of long series are looked up.
+
+        Blocks are numbered by the readings before them, so a dense cell leaves enough free numbers for its shares.
+        """
         limit, cell_keys = self.settings.block_readings, [*self.keys, "cell"]
         series, step = Window.partitionBy(*self.keys), limit / _BLOCKS_PER_LIMIT
         so_far = F.sum("n").over(series.orderBy("cell"))
         cells = self._sizes(cell_keys).select(
             *cell_keys,
+            "n",
             F.floor((so_far - F.col("n")) / step).alias("home"),
-            F.floor(so_far / step).alias("next"),
             (F.sum("n").over(series) > limit).alias("is_long"),
         )
-        cuts = Lookup.of(cells.filter("is_long").drop("is_long"))
+        densest = F.max("n").over(series.orderBy("home").rangeBetween(0, 0))
+        cells = cells.filter("is_long").withColumn("shares", F.ceil(densest / (limit * len(self.signals))))
+        later = F.lead(F.struct("home", "shares")).over(series.orderBy("cell")).alias("next")
+        cuts = Lookup.of(cells.select(*cell_keys, "home", "shares", later))
+        own, following = "sequence(home, home + shares - 1)", "sequence(next.home, next.home + next.shares - 1)"
 
         def in_blocks(frame: DataFrame) -> DataFrame:
-            placed = cuts.join(frame, cell_keys, "left").fillna(0, ["home", "next"])
-            copies = placed.selectExpr("*", "explode(if(home = next, array(home), array(home, next))) AS block")
-            return copies.selectExpr(*frame.columns, "block", "block = home AS at_home")
+            placed = cuts.join(frame, cell_keys, "left").fillna({"home": 0, "shares": 1})
+            copies = placed.selectExpr("*", f"explode(if(next.home > home, {own} || {following}, {own})) AS block")
+            return copies.selectExpr(*frame.columns, "block", "block < home + shares AS at_home")
 
         rows = in_blocks(self.rows.withColumn("cell", slot_start("ts", self.settings.reach)))
         rows = rows.withColumn("wanted", F.expr("wanted AND at_home")).drop("cell", "at_home")
-        blocks = self._uncut()[2].union(cuts.rows.select(*self.keys, "home"))
+        blocks = cuts.rows.selectExpr(*self.keys, "shares", f"posexplode({own}) AS (share, block)")
+        blocks = blocks.unionByName(self._uncut()[2].selectExpr("*", "0 AS share", "1L AS shares")).distinct()
         return rows, None if self.packs is None else in_blocks(self.packs), blocks
 
 
+def _own_share(block: Columns, listed: Columns) -> Columns:
+    """The block with only its own share of the wanted times still wanted."""
+    share, shares = listed["share"].max(initial=0), listed["shares"].max(initial=1)
+    if shares == 1:
+        return block
+    own = np.array_split(np.unique(block["ts"][block["wanted"]]), shares)[share]
+    return {**block, "wanted": block["wanted"] & np.isin(block["ts"], own)}
+
+
 def _with_shared(block: Columns, packs: Columns) -> Columns:
     """A block's own rows and its packs of the shared signal, on the union of their times."""
     if not len(packs["cell"]):

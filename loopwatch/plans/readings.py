@@ -18,7 +18,7 @@ from loopwatch.sources.tables import by_day
 
 def loop_readings(plant: Plant, spans: DataFrame, settings: Settings, **options) -> LoopReadings:
     """What the loops of `spans` read from the plant."""
-    return LoopReadings(plant.readings, plant.signals, spans, settings, **options)
+    return LoopReadings(plant.fetch_readings, plant.signals, spans, settings, **options)
 
 
 def whole_history(plant: Plant, settings: Settings) -> LoopReadings:

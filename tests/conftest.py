@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from loopwatch.operators.lookup import BROADCAST_LIMIT
 from tests import plants
+from tests.comparison import plan_of
 
 
 @pytest.fixture(scope="session")
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_folder():
     """The smallest of the sample plants."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample data sf0.001")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -64,6 +67,15 @@ def no_broadcasts(configure):
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Collects the physical plan behind every checkpoint, which later plans only show as a scan."""
+    frame_type, seen = type(spark.range(0)), []
+    checkpoint = frame_type.checkpoint
+    monkeypatch.setattr(frame_type, "checkpoint", lambda frame: seen.append(plan_of(frame)) or checkpoint(frame))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     """A plant whose tables have no rows."""

@@ -1,22 +1,15 @@
 """Properties of the physical plans that only matter at scale, and that no result would reveal."""
 
 import re
-from contextlib import redirect_stdout
-from io import StringIO
 
 import pytest
 from pyspark.sql import functions as F
 
 from loopwatch import Settings
 from loopwatch.plans import catalog, features, readings, score_reports, scoring, signal_reports
-from loopwatch.sources.plant import Plant
+from loopwatch.sources.plant import Plant, Store
 from tests import plants
-
-
-def plan_of(frame):
-    with redirect_stdout(StringIO()) as text:
-        frame.explain("formatted")
-    return text.getvalue()
+from tests.comparison import assert_same_rows, plan_of
 
 
 @pytest.mark.parametrize(
@@ -25,12 +18,27 @@ def plan_of(frame):
         catalog.loop_signal_map,
         readings.pivot_loop_signals,
         scoring.score_anomalies,
+        scoring.score_incremental,
         score_reports.anomaly_episodes,
         signal_reports.operating_periods,
     ],
 )
-def test_nothing_is_paired_off_or_broadcast_unchecked(spark, odd_folder, no_broadcasts, job):
-    assert not re.search("CartesianProduct|Broadcast|BatchEvalPython", plan_of(job(spark, odd_folder)))
+def test_nothing_is_paired_off_or_broadcast_unchecked(spark, odd_folder, no_broadcasts, plans, job):
+    last = plan_of(job(spark, odd_folder))
+    assert not any(re.search("CartesianProduct|Broadcast|BatchEvalPython", plan) for plan in [*plans, last])
+
+
+def test_the_marks_are_found_in_the_last_week_of_scores(spark, odd_folder, tmp_path, plans):
+    Store.of(spark, odd_folder, tmp_path).scores.open()
+    scoring.score_incremental(spark, odd_folder, tmp_path)
+    (plan,) = [plan for plan in plans if "inspections_calc" in plan]
+    assert re.search(r"PartitionFilters: .*score_week#\d+ >= 2025-01-27", plan)
+
+
+def test_a_pivot_scans_the_own_signals_only_once(spark, odd_folder, plans):
+    readings.pivot_loop_signals(spark, odd_folder)
+    (first_pass,) = [plan for plan in plans if "inspections" in plan]
+    assert re.search(r"PushedFilters: .*In\(id_param_fk, \[1,2]", first_pass)
 
 
 def test_the_lookback_reaches_the_scan_and_prunes_an_archive(spark, odd_folder, tmp_path):
@@ -56,3 +64,15 @@ def test_a_long_series_is_spread_over_tasks(spark, tmp_path):
     rows = features.loop_features(spark, folder, Settings(block_readings=1500))
     sizes = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 12_000 and len(sizes) >= min(2, spark.sparkContext.defaultParallelism)
+
+
+def test_a_dense_cell_is_shared_by_several_tasks(spark, tmp_path):
+    """A valve and the load, both read 20 times a second for half an hour."""
+    plant = Plant(spark, plants.write(tmp_path, **plants.steady_tables(1)))
+    dt = "timestamp_millis(1737939600000 + id div 2 * 50) AS dt"
+    dense = spark.range(72_000).selectExpr("1 + id % 2 * 10 AS id_param_fk", "sin(id) AS value", dt)
+    plant, settings = plant.with_tables(inspections=dense), Settings(block_readings=2000)
+    assert readings.whole_history(plant, settings).series().packs.agg(F.max(F.size("times"))).first()[0] <= 10_000
+    rows = features.loop_features(spark, plant, settings).withColumn("task", F.spark_partition_id()).toArrow()
+    assert max(rows["task"].value_counts().field("counts").to_pylist()) < 36_000 / 2
+    assert_same_rows(rows.drop_columns("task"), features.loop_features(spark, plant))
