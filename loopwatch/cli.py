@@ -5,7 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -132,7 +132,11 @@ def _run_stream(parser, args, store: Store) -> DataFrame:
     if not args.watch or not args.store:
         parser.error(f"{args.job} needs --watch and --store")
     job = STREAMS[args.job](store)
-    job.start(job.watch(args.watch), args.every).awaitTermination()
+    if args.grace is not None:
+        if not isinstance(job, ScheduledScoring):
+            parser.error(f"{args.job} has no runs for --grace to close")
+        job.grace = timedelta(minutes=args.grace)
+    job.run(job.watch(args.watch), args.every)
     if args.finish:
         job.finish()
     return job.result()
@@ -158,9 +162,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--settings", metavar="FILE", type=Path, help="JSON with the settings to change")
     parser.add_argument("--jdbc", metavar="FILE", type=Path, help="JSON with url, options, schema and connections")
     parser.add_argument("--exports", metavar="FOLDER", help="a folder of CSV exports")
-    parser.add_argument("--now", type=_moment, default=datetime.now(timezone.utc), help="stands in for the clock")
+    parser.add_argument("--now", type=_moment, help="stands in for the clock")
     streams = parser.add_argument_group("streams")
     streams.add_argument("--watch", metavar="FOLDER", help="where the stream's files appear")
     streams.add_argument("--every", metavar="INTERVAL", help='such as "1 minute"; without it, stop once caught up')
+    streams.add_argument("--grace", metavar="MINUTES", type=float, help="close a run this long after the feed stops")
     streams.add_argument("--finish", action="store_true", help="the input is complete, so close its last run too")
     return parser

@@ -1,39 +1,58 @@
 """Streaming jobs that load readings and keep views of them current."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loopwatch import schemas
+from loopwatch.config import HOUR
 from loopwatch.functions.times import instant, next_tick, shifted, utc_date
 from loopwatch.operators import catalog
 from loopwatch.operators.features import feature_rows
 from loopwatch.operators.lookup import Lookup
-from loopwatch.operators.loops import LoopReadings
 from loopwatch.operators.readings import between, merged_tallies, named_readings, tallies
 from loopwatch.plans.exports import file_notices
+from loopwatch.plans.readings import loop_readings
 from loopwatch.runtime import materialize, materialize_with_facts
-from loopwatch.sources.exports import Exports, scan_lines
+from loopwatch.sources.exports import Exports, copy_hidden, scan_lines
+from loopwatch.sources.folders import Folder
 from loopwatch.sources.plant import Store
-from loopwatch.sources.tables import BY_LOAD, by_day, by_hash
+from loopwatch.sources.tables import BY_LOAD, by_day, by_key
 from loopwatch.streaming.job import StreamJob
 
 
 class CsvIngest(StreamJob):
-    """Load each CSV export into the landing table exactly once as it appears, and report rejected ones."""
+    """Load each CSV export into the landing table exactly once as it appears, and report rejected ones.
+
+    Every file counts, whatever its name, so it must be complete when it appears: write it elsewhere and move it in.
+    """
 
     name = "csv_ingest"
+    _inbox: Folder | None = None
 
     def watch(self, folder: str, files_per_batch: int | None = None) -> DataFrame:
-        return scan_lines(self._reader(files_per_batch), folder)
+        self._inbox = Folder(self.spark, folder)
+        return scan_lines(self._reader(files_per_batch), folder, self._copy_hidden().path)
+
+    def tick(self, now: datetime, idle_since: datetime) -> None:
+        self._copy_hidden()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        self._copy_hidden()
         exports, load = Exports.from_scan(batch), f"{self.name}-{batch_id}"
-        self.store.landing.append(exports.landed(self.settings), load)
+        self.store.landing.append(Lookup.of(exports.digests).join(exports.landed(self.settings), "file_name"), load)
         self.store.report(self.name, file_notices(exports.rejections()), load=load)
 
     def result(self) -> DataFrame:
         """The rows that this stream has landed."""
-        return self.store.landing.read_partitioned().filter(F.col("load").startswith(self.name)).drop("load")
+        return self.store.landing.read_partitioned().filter(F.col("load").startswith(self.name)).drop("load", "digest")
+
+    def _copy_hidden(self) -> Folder:
+        copies = Folder(self.spark, f"{self.folder}/hidden_exports")
+        if self._inbox is not None:
+            copy_hidden(self._inbox, copies)
+        return copies
 
 
 class AverageReadings(StreamJob):
@@ -47,23 +66,27 @@ class AverageReadings(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store)
         schema = "variable string, ts timestamp, value double, n_readings bigint, total double, n bigint, batch bigint"
-        self.table = store.table("average_readings", schema, by_day("reading_date", "ts"))
+        hour = f"unix_micros(ts) div {HOUR}"
+        layout = by_day("reading_date", "ts", "ts", together=hour, file_rows=self.settings.file_rows)
+        self.table = store.table("average_readings", schema, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["variable", "ts"]
+        keys = ["ts", "variable"]
         named = tallies(named_readings(batch, self.store.plant.signals))
         counted = named.groupBy(*keys).agg(F.count("*").alias("n_readings"), *merged_tallies())
-        arrived, facts = materialize_with_facts(counted, days=F.collect_set(F.unix_date(utc_date("ts"))))
-        stored = self.table.open().read_partitioned().filter(F.unix_date("reading_date").isin(facts.days))
-        if not stored.filter(F.col("batch") >= batch_id).isEmpty():
+        arrived = Lookup.of(counted, days=F.collect_set(F.unix_date(utc_date("ts"))), first=F.unix_micros(F.min("ts")))
+        near = F.unix_date("reading_date").isin(arrived.facts.days) & (F.col("ts") >= instant(arrived.facts.first))
+        stored = arrived.join(self.table.open().read_partitioned().filter(near), keys, "left_semi", salt=False)
+        stored, facts = materialize_with_facts(stored.drop("value", "reading_date"), last_batch=F.max("batch"))
+        if facts.last_batch == batch_id:
             return
         merged = (
-            arrived.withColumn("batch", F.lit(batch_id).cast("long"))
-            .unionByName(stored.drop("value", "reading_date"))
+            arrived.rows.withColumn("batch", F.lit(batch_id).cast("long"))
+            .unionByName(stored)
             .groupBy(*keys)
             .agg(F.sum("n_readings").alias("n_readings"), *merged_tallies(), F.max("batch").alias("batch"))
         )
-        self.table.replace_partitions(merged.withColumn("value", F.try_divide("total", "n")))
+        self.table.replace(stored.select(keys), merged.withColumn("value", F.try_divide("total", "n")))
 
     def result(self) -> DataFrame:
         return self.table.read().select("variable", "ts", "value", "n_readings")
@@ -78,7 +101,7 @@ class SignalFreshness(StreamJob):
         super().__init__(store)
         self.last_values = self.carry("last_values", f"{schemas.TALLIES}, seen_until timestamp")
         schema = "param_id bigint, last_ts timestamp, last_value double, stale boolean"
-        self.table = store.table("signal_freshness", schema, by_hash("param_id", self.settings.table_buckets))
+        self.table = store.table("signal_freshness", schema, BY_LOAD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         good_dt = F.when(F.col("n") > 0, F.col("dt"))
@@ -107,27 +130,28 @@ class SignalFreshness(StreamJob):
 class CurrentFeatures(StreamJob):
     """Keep each registered loop's newest feature row up to date, whatever order its readings arrive in.
 
-    A loop's newest time is never before that of one of its signals. So it is enough to carry each
-    signal's readings within reach of its own newest one.
+    A loop's newest time is never before that of one of its signals. So it is enough to keep each
+    signal's readings within reach of its own newest one. Only the loops that read from a batch are computed.
     """
 
     name = "current_features"
 
     def __init__(self, store: Store):
         super().__init__(store)
-        self.recent = self.carry("recent", schemas.TALLIES)
-        layout = by_hash("loop_name", self.settings.table_buckets)
+        self.recent = self.backlog(schemas.TALLIES, self.settings.reach)
+        layout = by_key("loop_name", self.settings.file_rows // len(self.settings.feature_names) + 1)
         self.table = store.table("current_features", schemas.FEATURES, layout)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = tallies(between(batch)).select(schemas.column_names(schemas.TALLIES))
-        known = self.recent.before(batch_id).union(arrived)
-        horizons = known.groupBy("id_param_fk").agg(shifted(F.max("dt"), -self.settings.reach).alias("horizon"))
-        in_reach = Lookup.of(horizons).join(known, "id_param_fk").filter(F.col("dt") > F.col("horizon"))
-        recent = self.recent.leave(batch_id, in_reach.groupBy("id_param_fk", "dt").agg(*merged_tallies()))
-
-        loops = catalog.registered_loops(self.store.tags.read())
-        series = LoopReadings(recent, self.store.plant.signals, loops, self.settings).series()
+        delivery = self.recent.add(batch_id, tallies(batch))
+        if delivery is None:
+            return
+        plant = self.store.plant.with_tables(inspections=self.recent.context(batch_id + 1))
+        readers = catalog.signal_map(catalog.registered_loops(self.store.tags.read()), plant.signals, self.settings)
+        arrived = self.recent.read(delivery).groupBy(F.col("id_param_fk").alias("param_id")).agg(F.max("dt").alias("dt"))
+        # A loop's newest row is not before its newest reading in this batch.
+        spans = readers.join(arrived, "param_id").groupBy("loop_name").agg(F.max("dt").alias("start_ts"))
+        series = loop_readings(plant, spans, self.settings, warm_up=True).series()
         current = materialize(feature_rows(series, latest=1))
         self.table.replace(current.select("loop_name"), current)
 
@@ -153,9 +177,8 @@ class LateReadings(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         arrived = batch.withColumns({"run": next_tick("received_at", self.settings.run_interval), "copies": F.lit(1)})
         loops, keys = catalog.registered_loops(self.store.tags.read()), ["loop_name", "run"]
-        read = LoopReadings(
-            arrived, self.store.plant.signals, loops, self.settings, by=["run"], copies=F.sum, received_at=F.max
-        ).long
+        plant = self.store.plant.with_tables(inspections=arrived)
+        read = loop_readings(plant, loops, self.settings, by=["run"], copies=F.sum, received_at=F.max).long
 
         reached = self.frontiers.before(batch_id).union(read.select(*keys, "ts"))
         order = Window.partitionBy("loop_name").orderBy("run")
