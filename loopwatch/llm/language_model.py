@@ -29,10 +29,11 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from loopwatch.functions.hashing import mix
 from loopwatch.llm import packets
 from loopwatch.llm.batches import take_runs, task_slots, text_slices, whole_text
 from loopwatch.llm.seating import PitmanYor
-from loopwatch.llm.words import Words, mix, run_starts
+from loopwatch.llm.words import Words, run_starts
 
 # The empty word is the context of a text's first word, and the token after its last.
 _BOUNDARY = np.uint64(xxhash.xxh64_intdigest(b""))

@@ -19,7 +19,7 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     Lines end at ``\\n`` and are compared without the white space around them. Windows pass over blank lines, which
     go only from inside a removed window. A text with fewer lines than a window stays, and a null text stays null.
     """
-    rows = docs.select(F.struct("*").alias("row"), _identity().alias("document"))
+    rows = docs.select(F.struct("*").alias("row"), _identity(F.xxhash64("text")))
     rows = rows.join(_first_occurrences(docs, window_lines), "document", "left")
     text = F.col("row.text")
     cleaned = _let(_lines(text), lambda lines: _without_later_windows(lines, F.col("firsts"), window_lines))
@@ -45,10 +45,14 @@ def _first_occurrences(docs: DataFrame, window_lines: int) -> DataFrame:
 
     filled = F.array_remove(F.transform(_lines(F.col("text")), _trimmed), "")
     windows = _let(filled, lambda lines: F.transform(_starts(lines, window_lines), lambda start: hashes(lines, start)))
-    occurrences = docs.select(_identity().alias("document"), "text")
+    occurrences = docs.select(_identity(F.xxhash64("text")), "text")
     occurrences = occurrences.select("document", F.posexplode(windows).alias("number", "window"))
     firsts = occurrences.groupBy("window.high", "window.low").agg(F.min(F.struct("document", "number")).alias("first"))
-    return firsts.select("first.*").groupBy("document").agg(F.collect_list("number").alias("firsts"))
+    # Grouped by the fields, these few rows are shuffled anew for the join. Only then can adaptive execution split
+    # that join where very many rows repeat one id and text.
+    grouped = firsts.select("first.document.*", "first.number").groupBy("doc_id", "text_hash")
+    numbers = grouped.agg(F.collect_list("number").alias("firsts"))
+    return numbers.select(_identity(F.col("text_hash")), "firsts")
 
 
 def _without_later_windows(lines: Column, firsts: Column, window_lines: int) -> Column:
@@ -78,8 +82,8 @@ def _merged(spans: Column) -> Column:
     return F.zip_with(opening, closing, lambda opener, closer: _span(opener["start"], closer["end"]))
 
 
-def _identity() -> Column:
-    return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", F.xxhash64("text").alias("text_hash"))
+def _identity(text_hash: Column) -> Column:
+    return F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", text_hash.alias("text_hash")).alias("document")
 
 
 def _lines(text: Column) -> Column:

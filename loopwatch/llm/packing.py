@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from loopwatch.llm.batches import task_slots, text_slices, whole_text
 from loopwatch.llm.bpe import Codec, Vocabulary
+from loopwatch.operators.lookup import Lookup
 
 _ID = np.dtype("<u4")
 _SLICE_SIZE = 4 << 20
@@ -49,11 +50,13 @@ def pack_documents(
     the piece's ``offset`` in that sequence. Every row is packed, also if it is repeated or has no id.
 
     A hash deals the documents into shards of about `shard_docs` and orders them. So sequences mix all sources, and
-    the result depends neither on how the input is laid out nor on retried tasks. A shard is packed as it streams
-    through a task. Its last few pieces are cut to fill the gaps of at least `min_gap` tokens that are then still
-    open; set that to `window` to pad instead.
+    the result depends neither on retried tasks nor on how the input is laid out. Only an id with more rows than a
+    shard is also spread by input partition. A shard is packed as it streams through a task. Its last few pieces are
+    cut to fill the gaps of at least `min_gap` tokens that are then still open; set that to `window` to pad instead.
     """
     shards = max(1, math.ceil(docs.count() / shard_docs))
+    ids = docs.groupBy(F.xxhash64("doc_id").alias("id_hash")).count()
+    hot_ids = Lookup.of(ids.filter(F.col("count") > shard_docs))
     schema = StructType([docs.schema["doc_id"], *StructType.fromDDL(_PIECES)]).toNullable()
     layout = to_arrow_schema(schema)
 
@@ -67,7 +70,9 @@ def pack_documents(
         for rows in batched(placed, 1024):
             yield pa.record_batch(list(map(list, zip(*rows))), layout)
 
-    rows = docs.select("doc_id", whole_text().alias("text"), F.xxhash64("doc_id", "text").alias("turn"))
+    rows = docs.select("doc_id", whole_text().alias("text"), F.xxhash64("doc_id").alias("id_hash"))
+    turn = F.xxhash64("doc_id", "text", F.when(F.col("count").isNotNull(), F.spark_partition_id()))
+    rows = hot_ids.join(rows, "id_hash", "left").select("doc_id", "text", turn.alias("turn"))
     rows = rows.withColumn("shard", F.pmod("turn", F.lit(shards)).cast("int"))
     rows = rows.repartitionById(min(shards, task_slots(docs.sparkSession)), "shard")
     return rows.sortWithinPartitions("shard", "turn").mapInArrow(pack, schema)

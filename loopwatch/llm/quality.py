@@ -13,8 +13,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loopwatch.functions.hashing import mix
 from loopwatch.llm.batches import annotate, cut, text_slices, utf8, whole_text
-from loopwatch.llm.words import Words, mix
+from loopwatch.llm.words import Words
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WORDS = 5

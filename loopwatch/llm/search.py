@@ -46,12 +46,11 @@ def top_inner_products(
     Queries and candidates are dealt by hash into blocks of about the given sizes, and each task searches pairs of
     blocks. Nothing is broadcast. Larger blocks mean less shuffling and more memory.
     """
-    queries = queries.select("vec_id", "vector").distinct()
-    # Only k copies of a row can rank, so one row stands for all of them until the end.
-    candidates = candidates.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
     rows = max(1, math.ceil(queries.count() / query_block))
     columns = max(1, math.ceil(candidates.count() / candidate_block))
-    slots = task_slots(queries.sparkSession)
+    slots, queries = task_slots(queries.sparkSession), queries.select("vec_id", "vector").distinct()
+    # Only k copies of a row can rank, so one row stands for all of them until the end.
+    candidates = candidates.groupBy("vec_id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
 
     def own(blocks: int) -> Column:
         return F.pmod(F.xxhash64("vec_id", "vector"), F.lit(blocks))

@@ -20,9 +20,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loopwatch.functions.hashing import mix
 from loopwatch.llm.batches import annotate, cut, utf8, whole_text
 from loopwatch.llm.components import component_roots, look_up
-from loopwatch.llm.words import mix, run_starts
+from loopwatch.llm.words import run_starts
 from loopwatch.runtime import materialize, task_count
 
 _SEED = 42
@@ -54,7 +55,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     smallest id that links reach. Texts without words are linked like any others. Rows without an id carry links
     too; a group of only such rows has a null ``component_id``. Rows that share an id are judged by their own texts.
     """
-    return _with_component(_signatures(docs, shingle_words), max_distance).drop("text_hash")
+    return _with_component(_signatures(docs, shingle_words), max_distance)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -161,7 +162,8 @@ def _identity() -> Column:
 def _signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
     """All that is needed of the documents, so that their texts are read once and never shuffled for the search."""
     signed = with_fingerprint(docs.select("doc_id", "text"), shingle_words)
-    return materialize(signed.select("doc_id", "fingerprint", F.xxhash64("text").alias("text_hash")))
+    origin = F.spark_partition_id().alias("origin")
+    return materialize(signed.select("doc_id", "fingerprint", F.xxhash64("text").alias("text_hash"), origin))
 
 
 def _with_root(distinct: DataFrame, max_distance: int) -> DataFrame:
@@ -175,4 +177,5 @@ def _with_component(signatures: DataFrame, max_distance: int) -> DataFrame:
     rooted = materialize(_with_root(distinct, max_distance))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
     named = look_up(rooted, names, "root", F.col("fingerprint")).select("fingerprint", "component_id")
-    return look_up(signatures, named, "fingerprint", F.col("doc_id")).select(*signatures.columns, "component_id")
+    members = look_up(signatures, named, "fingerprint", F.struct("doc_id", "origin"))
+    return members.select("doc_id", "fingerprint", "component_id")

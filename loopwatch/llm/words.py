@@ -56,13 +56,6 @@ class Words:
         return np.diff(borders_of(values)[self.borders])
 
 
-def mix(values: np.ndarray) -> np.ndarray:
-    """A one-to-one scrambling of unsigned 64-bit integers: the finalizer of SplitMix64."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
-
-
 def run_starts(*sorted_keys: np.ndarray) -> np.ndarray:
     """The positions at which any of the keys takes a new value."""
     new = np.ones(len(sorted_keys[0]), bool)

@@ -58,6 +58,16 @@ def test_odd_rows_stay_except_for_the_later_copy(odd_docs, no_docs):
     assert remove_repeated_lines(no_docs).count() == 0
 
 
+def test_very_many_repeats_of_one_row_are_joined_in_several_tasks(spark, no_broadcasts, configure, capsys):
+    for option in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        configure(f"spark.sql.adaptive.{option}", 1000)
+    docs = spark.range(0, 20_000, 1, 8).selectExpr("least(id, 20) AS doc_id", r"'a\nb\nc' AS text")
+    result = remove_repeated_lines(docs)
+    assert Counter(row.n_removed for row in result.collect()) == {0: 1, 3: 19_999}
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_no_python_takes_part(odd_docs, capsys):
     remove_repeated_lines(odd_docs).explain()
     plan = capsys.readouterr().out

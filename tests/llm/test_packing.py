@@ -68,6 +68,12 @@ def test_without_gap_filling_only_long_documents_are_cut(spark, vocabulary):
     assert all(piece.start % 128 == 0 for piece in pieces)
 
 
+def test_very_many_repeats_of_one_row_are_spread_over_shards(spark, vocabulary):
+    pieces = pack_documents(frame(spark, [(1, "a b c")] * 400, partitions=8), vocabulary, 16, shard_docs=100).collect()
+    assert_packed(pieces, [(1, "a b c")] * 400, vocabulary, 16)
+    assert len({piece.sequence_id % 4 for piece in pieces}) > 2
+
+
 def test_odd_rows_are_all_packed(odd_docs, no_docs, vocabulary):
     assert_packed(pack_documents(odd_docs, vocabulary).collect(), ODD_ROWS, vocabulary, 1024)
     assert pack_documents(no_docs, vocabulary).count() == 0
