@@ -99,8 +99,12 @@ def fit_toxicity(
 
 
 def _telling_entries(examples: DataFrame, limit: int) -> list[str]:
-    """The words and stems that are most clearly more frequent in toxic examples, the clearest first."""
-    counts = examples.select("toxic", "text").mapInArrow(_count_entries, "entry string, toxic long, clean long")
+    """The words and stems that are most clearly more frequent in toxic examples, the clearest first.
+
+    They are counted in distinct lines, so that copies and boilerplate add no evidence.
+    """
+    lines = examples.select("toxic", F.explode(F.split("text", "\n")).alias("text")).distinct()
+    counts = lines.mapInArrow(_count_entries, "entry string, toxic long, clean long")
     counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), (F.sum("clean") + 0.5).alias("clean"))
     counts = materialize(counts.filter("toxic > 2"))
     totals = counts.filter(F.col("entry") == _ALL_WORDS).first()
@@ -114,13 +118,11 @@ def _telling_entries(examples: DataFrame, limit: int) -> list[str]:
 
 
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many toxic and clean texts hold each word, summed up for its stems. A repeated line counts once."""
+    """How many toxic and clean texts hold each word, summed up for its stems."""
     for batch in text_slices(batches, 8 << 20):
-        words, seen = (Counter(), Counter()), set()
+        words = Counter(), Counter()
         for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"].to_pylist()):
-            lines = {(toxic, line) for line in grammar.fold(text).split("\n")} - seen
-            seen |= lines
-            words[toxic].update({word for _, line in lines for word in grammar.WORD.findall(line)})
+            words[toxic].update(set(grammar.WORD.findall(grammar.fold(text))))
         for toxic, counted in enumerate(words):
             entries = Counter({_ALL_WORDS: counted.total()})
             for word, count in counted.items():
