@@ -38,7 +38,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\r\n\x0b\x0c\n\n\n"),
     (4, "One"),
-    (5, "ÄB İ ab\xa0cd  😀 \x00 x\x1cy it's 'll 42"),
+    (5, "ÄB İ ab\xa0cd\u2003 😀 \x00 x\x1cy it's 'll 42"),
     (6, prose(6)),
     (6, prose(6)),
     (7, prose(6)),

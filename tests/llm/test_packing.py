@@ -25,7 +25,8 @@ def ids_of(row):
 
 def assert_packed(pieces, rows, vocabulary, window):
     """Every token of every row lies in exactly one piece, and sequences have no holes. Returns their lengths."""
-    tokenizer, expected, found, filled = Tokenizer.from_str(vocabulary.definition), Counter(), Counter(), defaultdict(int)
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    expected, found, filled = Counter(), Counter(), defaultdict(int)
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
         expected.update((doc_id, len(ids), *token) for token in enumerate(ids))
@@ -56,8 +57,8 @@ def test_each_piece_goes_where_the_sum_of_squares_is_smallest():
 
 def test_packing_is_tight_and_does_not_depend_on_the_layout(spark, vocabulary):
     one, other = (
-        sorted(pack_documents(frame(spark, rows, partitions=parts), vocabulary, 128, shard_docs=100, min_gap=4).collect())
-        for rows, parts in ((ROWS, 1), (ROWS[::-1], 5))
+        sorted(pack_documents(docs, vocabulary, 128, shard_docs=100, min_gap=4).collect())
+        for docs in (frame(spark, ROWS, partitions=1), frame(spark, ROWS[::-1], partitions=5))
     )
     assert one == other and np.mean(assert_packed(one, ROWS, vocabulary, 128)) > 0.99 * 128
 

@@ -20,7 +20,7 @@ PLAIN_PATTERNS = {
 }
 FRAGMENTS = [
     *"a é @ . - _ + ( ) 0 1 25 256 007 a.b x@y.z 1.2.3 4111111111111111 +15550100123 ＠ ﬁ [at] (dot)".split(),
-    *(" ", " ", "\n", "​", " at ", " dot ", "one ", "two ", "plus ", "İ"),
+    *(" ", " ", "\n", "\u200b", " at ", " dot ", "one ", "two ", "plus ", "İ"),
 ]
 
 
@@ -58,7 +58,7 @@ def test_copied_characters_map_back_to_themselves(text):
         ("email", "jane dot doe at example dot org"),
         ("email", "jane @ example.org"),
         ("email", "jаnе＠ехаmple．org"),
-        ("email", "ja​ne@oﬃce.exa­mple"),
+        ("email", "ja\u200bne@oﬃce.exa\u00admple"),
         ("email", "juan arroba example punto org"),
         ("ip", "192[.]0[.]2[.]17"),
         ("ip", "one nine two dot zero dot two dot 17"),
@@ -70,7 +70,7 @@ def test_copied_characters_map_back_to_themselves(text):
     ],
 )
 def test_a_disguised_identifier_is_found_at_its_source(kind, disguised):
-    text = f"😀 İﬁ​ write {disguised}, soon"
+    text = f"😀 İﬁ\u200b write {disguised}, soon"
     found = [(span.kind, text[span.start : span.end]) for span in pii.personal_spans(text) if not span.plain]
     assert found == [(kind, disguised)]
 

@@ -67,7 +67,8 @@ def test_held_out_languages_are_predicted(spark, sample_folder, docs):
 
 
 def test_verdicts_agree_with_the_quality_labels(spark, sample_folder, docs):
-    judged = [(row.kept, docs[row.doc_id]["quality"]) for row in queries.quality_verdicts(spark, sample_folder).collect()]
+    rows = queries.quality_verdicts(spark, sample_folder).collect()
+    judged = [(row.kept, docs[row.doc_id]["quality"]) for row in rows]
     assert np.mean([kept == label for kept, label in judged if label is not None]) > 0.9
 
 

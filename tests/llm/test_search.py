@@ -20,7 +20,8 @@ def plain_search(rows, every, k):
     usable = [row for row in rows if None not in row and all(x is not None and math.isfinite(x) for x in row[1])]
     vectors, found = [(vec_id, [math.floor(256 * x) for x in vector]) for vec_id, vector in usable], set()
     for query_id, query in (row for row in vectors if row[0] % every == 0):
-        scored = sorted((-sum(map(int.__mul__, query, other)), vec_id) for vec_id, other in vectors if vec_id != query_id)
+        others = (row for row in vectors if row[0] != query_id)
+        scored = sorted((-sum(x * y for x, y in zip(query, other)), vec_id) for vec_id, other in others)
         found |= {(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scored[:k], 1)}
     return sorted(found)
 
@@ -34,7 +35,8 @@ def run(spark, rows, every, **options):
 def test_search_matches_scoring_all_pairs(spark, blocks):
     random = np.random.default_rng(0)
     clustered = random.normal(size=(8, 37)).repeat(40, axis=0) + random.normal(0, 0.05, (320, 37))
-    tied, scaled = random.integers(-1, 2, (200, 37)) / 256, random.normal(size=(100, 37)) * random.exponential(1, (100, 1))
+    tied = random.integers(-1, 2, (200, 37)) / 256
+    scaled = random.normal(size=(100, 37)) * random.exponential(1, (100, 1))
     rows = list(enumerate(random.permutation(np.vstack([clustered, tied, scaled, clustered[[0] * 80]])).tolist()))
     assert run(spark, rows, 10, **blocks) == plain_search(rows, 10, 5)
 

@@ -59,7 +59,8 @@ def expected(rows):
 
 def test_groups_match_comparing_all_pairs(spark, rows, expected):
     found = simhash.near_duplicate_groups(with_clashes(frame(spark, rows))).collect()
-    assert Counter((doc_id, own & ALL_BITS, name) for doc_id, own, name in found) == Counter(row[:3] for row in expected)
+    unsigned = [(doc_id, fingerprint & ALL_BITS, name) for doc_id, fingerprint, name in found]
+    assert Counter(unsigned) == Counter(row[:3] for row in expected)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, rows, expected):
@@ -83,7 +84,7 @@ def test_every_close_pair_meets_and_no_other(spark, radius):
 
 def test_a_crowd_of_fingerprints_is_connected_as_by_all_pairs(spark):
     random = np.random.default_rng(0)
-    prints = list({sum(1 << int(bit) for bit in random.choice(22, random.integers(9), replace=False)) for _ in range(500)})
+    prints = list({int(sum(2 ** random.choice(22, ones, replace=False))) for ones in random.integers(9, size=500)})
     links = simhash.fingerprint_links(spark.createDataFrame(pa.table({"fingerprint": prints}))).collect()
     assert plain_groups(prints, links) == plain_groups(prints, close_pairs(prints, 3))
 
@@ -91,7 +92,8 @@ def test_a_crowd_of_fingerprints_is_connected_as_by_all_pairs(spark):
 def test_components_of_a_path_a_hub_and_a_random_graph(spark):
     random = np.random.default_rng(0)
     path = random.permutation(60).tolist()
-    links = [*zip(path, path[1:]), *((500, leaf) for leaf in range(400, 600)), *random.integers(100, 300, (120, 2)).tolist()]
+    hub = [(500, leaf) for leaf in range(400, 600)]
+    links = [*zip(path, path[1:]), *hub, *random.integers(100, 300, (120, 2)).tolist()]
     groups = plain_groups({node for link in links for node in link}, links)
     found = component_roots(spark.createDataFrame(pa.table(list(zip(*links)), ["a", "b"]))).collect()
     assert sorted(found) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))

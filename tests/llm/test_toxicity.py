@@ -57,7 +57,8 @@ def test_unknown_insults_and_their_stems_are_learned(spark):
     for number in range(600):
         words = prose(number).split(" ")
         for _ in range(3 * (number % 7 == 0)):
-            words.insert(random.integers(len(words)), random.choice(["zorg", "blarf" + "".join(random.choice(list("pqrs"), 3))]))
+            ending = "".join(random.choice(list("pqrs"), 3))
+            words.insert(random.integers(len(words)), random.choice(["zorg", f"blarf{ending}"]))
         texts.append(" ".join(words))
     # Many copies of one toxic text, whose harmless words must not become insults.
     bystanders = prose(1, lang="bb")
