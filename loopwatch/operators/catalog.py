@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from loopwatch.config import DEFAULTS, SCORE_TAG_SUFFIX, SCORE_TAG_TYPE, Settings
 from loopwatch.functions.names import loop_of_tag, role_of, sanitized, tag_of_loop
 from loopwatch.operators.ordering import running_sum
+from loopwatch.runtime import is_tiny, unshuffled_if_tiny
 
 NAME_LENGTHS = "collect_set(length(loop_name))"
 
@@ -60,7 +61,8 @@ def own_signals(
     """
     names = signal_names(signals).filter(F.col("variable") != settings.shared_signal)
     # A catalog compresses into few files, far too few tasks for this much work per row.
-    spread = names.repartition(signals.sparkSession.sparkContext.defaultParallelism, "id_param_fk")
+    cores = signals.sparkSession.sparkContext.defaultParallelism
+    spread = names if is_tiny(signals) else names.repartition(cores, "id_param_fk")
     sized = spread.withColumn("lengths", loops.selectExpr(NAME_LENGTHS).scalar() if lengths is None else lengths)
     substrings = sized.selectExpr("id_param_fk", f"explode({_SUBSTRING_HASHES}) AS name_hash")
     candidates = substrings.join(loops.selectExpr("*", "xxhash64(loop_name) AS name_hash"), "name_hash")
@@ -84,14 +86,14 @@ def signal_map(loops: DataFrame, signals: DataFrame, settings: Settings = DEFAUL
 
 def with_tag_id(loops: DataFrame, tags: DataFrame) -> DataFrame:
     """Adds the lowest `tag_id` that is named exactly after the loop, or null if there is none."""
-    lowest = tags.groupBy("description").agg(F.min("id").alias("tag_id"))
+    lowest = unshuffled_if_tiny(tags).groupBy("description").agg(F.min("id").alias("tag_id"))
     named = loops.withColumn("description", tag_of_loop("loop_name"))
     return named.join(lowest, "description", "left").drop("description")
 
 
 def next_tag_id(tags: DataFrame) -> DataFrame:
     """One row with `next_id`: one above the highest id in the catalog, or 1 if it is empty."""
-    return tags.agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("next_id"))
+    return unshuffled_if_tiny(tags).agg((F.coalesce(F.max("id"), F.lit(0)) + 1).alias("next_id"))
 
 
 def missing_score_tags(requests: DataFrame, tags: DataFrame) -> DataFrame:

@@ -57,10 +57,10 @@ def map_features(
     def work(block: Columns, *model: Columns) -> Iterator[Columns]:
         rows = np.flatnonzero(block["wanted"])[-(latest or 0) :]
         for chunk, matrix in feature_chunks(block, rows, signals, measures, reach):
-            yield consume(block["ts"][chunk], matrix, *model)
+            yield {**consume(block["ts"][chunk], matrix, *model), "recency": len(rows) - rows.searchsorted(chunk)}
 
-    result = series.map_blocks(work, schema, **options)
-    if latest is None:
+    result = series.map_blocks(work, schema if latest is None else f"{schema}, recency int", **options)
+    if latest is None or not series.needs_cutting:
         return result
     recency = F.row_number().over(Window.partitionBy(*series.keys).orderBy(F.desc("ts")))
     return result.withColumn("recency", recency).filter(F.col("recency") <= latest)

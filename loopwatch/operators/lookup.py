@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType
 
-from loopwatch.runtime import materialize_with_facts
+from loopwatch.runtime import TINY_BYTES, materialize_with_facts
 
 BROADCAST_LIMIT = "spark.loopwatch.maxBroadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -35,7 +35,8 @@ class Lookup:
     def of(cls, rows: DataFrame, **facts: Column) -> "Lookup":
         """Materialize and measure `rows`. The keywords are further aggregates to take on the way."""
         row_bytes = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
-        return cls(*materialize_with_facts(rows, n_bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **facts))
+        rows, measured = materialize_with_facts(rows, n_bytes=F.expr(f"coalesce(sum({row_bytes}), 0)"), **facts)
+        return cls(rows.coalesce(1) if measured.n_bytes <= TINY_BYTES else rows, measured)
 
     def join(self, large: DataFrame, on: str | Sequence[str], how: str = "inner", salt: bool = True) -> DataFrame:
         """`large` joined with these rows; `how` is inner, left, left_semi or left_anti.

@@ -1,5 +1,8 @@
 """Jobs on the catalogs, the model store and the request lists."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from loopwatch.functions.values import is_finite
 from loopwatch.operators import catalog
 from loopwatch.operators.readings import newest_time
 from loopwatch.operators.requests import resolved_training_requests, used_training_requests
-from loopwatch.runtime import materialize
+from loopwatch.runtime import materialize, meanwhile
 from loopwatch.sources.plant import Plant, Source, Store
 
 
@@ -67,12 +70,25 @@ def register_score_tags(spark: SparkSession, source: Source, store_dir: str | No
 
 def register(store: Store, requests: DataFrame) -> DataFrame:
     """Append the missing score tags of these requests to the store's catalog, and return them."""
-    with store.tags.opening():
-        added = materialize(catalog.missing_score_tags(requests, store.tags.read()))
+    added = _missing_tags(store, requests)
     store.tags.append(added)
     return added
 
 
+@contextmanager
+def registering(store: Store, requests: DataFrame) -> Iterator[None]:
+    """`register`, prepared while the body of a ``with`` block runs, and done only if that succeeds."""
+    prepared = []
+    with meanwhile(store.spark, lambda: prepared.append(_missing_tags(store, requests))):
+        yield
+    store.tags.append(*prepared)
+
+
+def _missing_tags(store: Store, requests: DataFrame) -> DataFrame:
+    with store.tags.opening():
+        return materialize(catalog.missing_score_tags(requests, store.tags.read()))
+
+
 def loop_readiness(spark: SparkSession, source: Source, settings: Settings = DEFAULTS) -> DataFrame:
     """For every loop named anywhere: whether it is ready, or lacks a model, a tag, signals or fresh readings."""
     plant = Plant.of(spark, source)

@@ -18,6 +18,8 @@ from pyspark.sql.types import ArrayType, StructType
 # Starting a task costs about as much as processing this many rows.
 _ROWS_WORTH_A_TASK = 10_000
 _EVENT_SECONDS = 20
+# One task sorts or groups this much faster than Spark can set up a shuffle.
+TINY_BYTES = 256 << 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,6 +49,16 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(row)))).limit(0)
 
 
+def is_tiny(frame: DataFrame) -> bool:
+    """Whether `frame` is read from files so small that a single task should handle it."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= TINY_BYTES
+
+
+def unshuffled_if_tiny(frame: DataFrame) -> DataFrame:
+    """Rows in a single partition are grouped and sorted where they are."""
+    return frame.coalesce(1) if is_tiny(frame) else frame
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into the shared folder, so that it survives lost executors and changed inputs."""
     shared_folder(frame.sparkSession)

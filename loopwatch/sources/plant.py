@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loopwatch import schemas
 from loopwatch.config import DEFAULTS, Settings
 from loopwatch.operators.readings import between, newest_time
-from loopwatch.runtime import meanwhile, no_rows, scratch_folder
+from loopwatch.runtime import meanwhile, no_rows, scratch_folder, unshuffled_if_tiny
 from loopwatch.sources.folders import Folder
 from loopwatch.sources.tables import BY_LOAD, Layout, Table, by_day, by_key, by_week
 
@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 
 # A plant on which no job has run yet need not have these tables.
 _EMPTY_AT_FIRST = ("params_calc", "inspections_calc", "saved_models", "landed_readings")
+_LISTS = ("params", "params_calc", "training_requests", "backfill_requests")
 _TAGS_TOGETHER = 64
 
 
@@ -69,7 +70,8 @@ class Plant:
             return no_rows(self.spark, schemas.PLANT_TABLES[name])
         if self.folder is None:
             raise ValueError(f"the table {name} is needed, but neither it nor a folder was given")
-        return self.spark.read.schema(schemas.PLANT_TABLES[name]).parquet(path)
+        rows = self.spark.read.schema(schemas.PLANT_TABLES[name]).parquet(path)
+        return unshuffled_if_tiny(rows) if name in _LISTS else rows
 
     @property
     def readings(self) -> DataFrame:

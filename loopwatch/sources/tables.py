@@ -36,8 +36,8 @@ class Layout:
 
 
 def by_key(key: str, file_rows: int) -> Layout:
-    """For tables with one row per key, which are changed key by key."""
-    return Layout("load", "string", None, (key,), key, file_rows)
+    """For tables with one row per key, which are changed key by key: small files in a single partition."""
+    return Layout("state", "string", lambda: F.lit("current"), (key,), key, file_rows)
 
 
 def by_day(column: str, time: str, *order: str, **placing) -> Layout:

@@ -148,7 +148,7 @@ class CurrentFeatures(StreamJob):
             return
         plant = self.store.plant.with_tables(inspections=self.recent.context(batch_id + 1))
         readers = catalog.signal_map(catalog.registered_loops(self.store.tags.read()), plant.signals, self.settings)
-        arrived = self.recent.read(delivery).groupBy(F.col("id_param_fk").alias("param_id")).agg(F.max("dt").alias("dt"))
+        arrived = self.recent.read(delivery).groupBy("id_param_fk").agg(F.max("dt")).toDF("param_id", "dt")
         # A loop's newest row is not before its newest reading in this batch.
         spans = readers.join(arrived, "param_id").groupBy("loop_name").agg(F.max("dt").alias("start_ts"))
         series = loop_readings(plant, spans, self.settings, warm_up=True).series()

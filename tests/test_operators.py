@@ -52,10 +52,11 @@ def test_intervals_include_their_start_and_exclude_their_end(spark, states):
     assert [row["covered"] for row in rows] == [any(a <= time < b for a, b in zip(starts, ends)) for time in TIMES]
 
 
-def test_running_totals_carry_over_between_ranges(spark, configure):
+@pytest.mark.parametrize("size", [500, 20_000])
+def test_running_totals_carry_over_between_ranges(spark, configure, size):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    values = (np.arange(500) * 37 % 101 + np.arange(500) // 100 - 200).tolist()
-    rows = spark.createDataFrame(pa.table({"place": range(500), "value": values}))
+    values = (np.arange(size) * 37 % 101 + np.arange(size) // 100 - 200).tolist()
+    rows = spark.createDataFrame(pa.table({"place": range(size), "value": values}))
     rows = running_max(running_sum(rows, F.col("place"), F.col("value"), "sum"), F.col("place"), F.col("value"), "max")
     found = [(row["sum"], row["max"]) for row in in_order(rows, "place")]
     assert found == list(zip(np.cumsum(values), np.maximum.accumulate(values)))
