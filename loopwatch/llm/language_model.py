@@ -85,9 +85,9 @@ def score_with_language_model(
     training = F.coalesce(training, F.lit(False)).alias("training")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), training)
     router = _Router.for_corpus(rows, shard_tokens)
+    tasks = min(router.shards, 4 * task_slots(docs.sparkSession))
 
-    def delivered(sent: DataFrame, groups: int) -> GroupedData:
-        tasks = min(groups, 4 * task_slots(docs.sparkSession))
+    def delivered(sent: DataFrame) -> GroupedData:
         # Both sides of a cogroup stem from one frame here, and it needs columns that it can tell apart.
         return sent.toDF(*sent.columns).repartitionById(tasks, "recipient").groupBy("recipient")
 
@@ -97,16 +97,16 @@ def score_with_language_model(
         both = inboxes[0].cogroup(inboxes[1])
         return both.applyInArrow(lambda key, rows, more: work(key[0].as_py(), rows, more), packets.SCHEMA)
 
-    # Sorted, so that a retried task forms the same blocks. The pairs are shuffled once and read by every round.
+    # Sorted, so that a retried task forms the same blocks. Pairs and menus are shuffled once, however often read.
     blocks = rows.sortWithinPartitions("doc_id", "text", "training")
-    pairs = delivered(blocks.mapInArrow(partial(_count_pairs, router, block_bytes), packets.SCHEMA), router.shards)
-    menus = delivered(step(partial(_list_words, router), pairs), router.sections)
+    pairs = delivered(blocks.mapInArrow(partial(_count_pairs, router, block_bytes), packets.SCHEMA))
+    menus = delivered(step(partial(_write_menu, router), pairs))
     seatings = [step(partial(_seat_parent, sampling, 0), menus)]
     for turn in range(1, sampling.burn_in + sampling.samples + 1):
-        tables = step(partial(_seat_contexts, router, sampling, turn), pairs, delivered(seatings[-1], router.shards))
-        seatings.append(step(partial(_seat_parent, sampling, turn), menus, delivered(tables, router.sections)))
-    samples = delivered(reduce(DataFrame.union, seatings[-sampling.samples :]), router.shards)
-    predictions = delivered(step(partial(_predict, router, sampling), pairs, samples), router.shards)
+        tables = step(partial(_seat_contexts, router, sampling, turn), menus, delivered(seatings[-1]))
+        seatings.append(step(partial(_seat_parent, sampling, turn), menus, delivered(tables)))
+    samples = delivered(reduce(DataFrame.union, seatings[-sampling.samples :]))
+    predictions = delivered(step(partial(_predict, router, sampling), pairs, samples))
     scores = pairs.cogroup(predictions).applyInArrow(_sum_by_document, from_arrow_schema(_SCORES))
     return scores.withColumn("perplexity", F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens")))
 
@@ -153,10 +153,13 @@ class _Router:
         """The shard that keeps a block's layout, and in the end sums up its documents."""
         return xxhash.xxh64_intdigest(b"%d" % block) % self.shards
 
-    def by_section(self, sorted_words: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[int, tuple]]:
-        """`columns`, which go with `sorted_words`, cut up for all sections."""
-        cuts = np.searchsorted((sorted_words >> 32) * self.sections >> 32, np.arange(1, self.sections, dtype=np.uint64))
-        return enumerate(zip(*(np.split(column, cuts) for column in columns)))
+    def section_cuts(self, sorted_words: np.ndarray) -> np.ndarray:
+        """Where the words of each section but the first begin."""
+        return np.searchsorted((sorted_words >> 32) * self.sections >> 32, np.arange(1, self.sections, dtype=np.uint64))
+
+
+def _split(cuts: np.ndarray, *columns: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    return zip(*(np.split(column, cuts) for column in columns))
 
 
 def _count_frequent_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,42 +227,46 @@ class _Shard:
         self.context, self.dish = np.divmod(pairs, max(len(ranks), 1))
         self.customers = _sums(self.pair_of_entry, counts, len(pairs))
 
-    def by_word(self, tables: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The tables in each word's restaurant, and those that serve it."""
-        return _sums(self.context, tables, len(self.words)), _sums(self.dish, tables, len(self.words))
-
 
 class _Seating:
-    """What one shard knows of the whole model after a round: its own tables, and the sections' answers."""
+    """What one shard knows of the whole model after a round: its own tables, and the sections' answers by word."""
 
-    def __init__(self, shard: _Shard, rows: pa.Table, turn: int, sampling: Sampling):
-        self.served, self.hosted, customers, tables, totals = packets.joined(packets.receive(rows, f"parent {turn}"))
-        self.tokens, self.words, all_customers, all_tables = totals.reshape(-1, 4).sum(axis=0, dtype=np.int64).tolist()
-        self.parent = sampling.parent.predict(customers, tables, all_customers, all_tables, 1 / (self.words + 1))
-        self.tables = np.minimum(shard.customers, 1)
+    def __init__(self, customers: np.ndarray, rows: pa.Table, turn: int, sampling: Sampling):
+        self.served, self.hosted, orders, tables, totals = packets.joined(packets.receive(rows, f"parent {turn}"))
+        self.tokens, self.words, all_orders, all_tables = totals.reshape(-1, 4).sum(axis=0, dtype=np.int64).tolist()
+        self.parent = sampling.parent.predict(orders, tables, all_orders, all_tables, 1 / (self.words + 1))
+        self.tables = np.minimum(customers, 1)
         for (repeated,) in packets.receive(rows, f"seating {turn}").values():
-            self.tables[shard.customers > 1] = repeated
+            self.tables[customers > 1] = repeated
 
 
-def _list_words(router: _Router, number: int, rows: pa.Table) -> pa.Table:
-    """Tells the sections a shard's words, and its tables when each dish has one. Later reports omit the words."""
+def _write_menu(router: _Router, number: int, rows: pa.Table) -> pa.Table:
+    """Tells the sections a shard's words, with the tables in each one's restaurant and those that serve it.
+
+    At first every dish has one table. Only those with several customers can get more, so the shard notes them down
+    for itself, and the rounds need nothing else.
+    """
     shard = _Shard(rows)
-    is_context = np.bincount(shard.context, minlength=len(shard.words)) > 0
-    menu = router.by_section(shard.words, shard.words, is_context, shard.by_word(shard.customers)[0])
-    tables = router.by_section(shard.words, *shard.by_word(np.minimum(shard.customers, 1)))
-    return pa.concat_tables([packets.send("menu", number, menu), packets.send("tables", number, tables)])
+    size, cuts, tables = len(shard.words), router.section_cuts(shard.words), np.minimum(shard.customers, 1)
+    is_context, served = np.bincount(shard.context, minlength=size) > 0, _sums(shard.context, shard.customers, size)
+    hosted, serving = _sums(shard.context, tables, size), _sums(shard.dish, tables, size)
+    menu = packets.send("menu", number, enumerate(_split(cuts, shard.words, is_context, served, hosted, serving)))
+    repeated = [column[shard.customers > 1] for column in (shard.context, shard.dish, shard.customers)]
+    return pa.concat_tables([menu, packets.send("repeated", number, [(number, [*repeated, cuts])])])
 
 
 def _seat_parent(
-    sampling: Sampling, turn: int, number: int, menus: pa.Table, reports: pa.Table | None = None
+    sampling: Sampling, turn: int, number: int, menus: pa.Table, reports: pa.Table = packets.NOTHING
 ) -> pa.Table:
     """Seats one section of the parent, and tells each shard the counts of its words.
 
     A section is a random share of the vocabulary, so its own tables per word stand for those of the whole parent.
     """
-    received, reports = packets.receive(menus, "menu"), menus if reports is None else reports
-    hashes, is_context, served = packets.joined(received)
-    hosted, serving = packets.joined(packets.receive(reports, "tables"))
+    received = packets.receive(menus, "menu")
+    if not received:
+        return packets.NOTHING
+    hashes, is_context, served, *first_tables = packets.joined(received)
+    hosted, serving = np.add(first_tables, packets.joined(packets.receive(reports, "further")) or 0, dtype=np.int64)
     words, word = np.unique(hashes, return_inverse=True)
     counts, all_hosted, customers = (_sums(word, values, len(words)) for values in (served, hosted, serving))
 
@@ -268,25 +275,28 @@ def _seat_parent(
     tables = sampling.parent.reseat(customers, start, 0 * start, base, np.array([known]), sampling.sweeps, random)
 
     cuts = np.cumsum([len(arrays[0]) for arrays in received.values()])[:-1]
-    answers = (counts[word] * is_context, all_hosted[word] * is_context, customers[word], tables[word])
+    answers = _split(cuts, counts[word] * is_context, all_hosted[word] * is_context, customers[word], tables[word])
     totals = np.array([counts.sum(), known, customers.sum(), tables.sum()])
-    parcels = ((shard, (*own, totals)) for shard, *own in zip(received, *(np.split(each, cuts) for each in answers)))
+    parcels = ((shard, (*own, totals)) for shard, own in zip(received, answers))
     returned = packets.send(f"seating {turn}", number, packets.receive(reports, "seating").items())
     return pa.concat_tables([packets.send(f"parent {turn}", number, parcels), returned])
 
 
 def _seat_contexts(
-    router: _Router, sampling: Sampling, turn: int, number: int, rows: pa.Table, answers: pa.Table
+    router: _Router, sampling: Sampling, turn: int, number: int, menus: pa.Table, answers: pa.Table
 ) -> pa.Table:
     """Reseats a shard. A task remembers nothing, so the new seating goes to a section, to come back with its answer."""
-    shard, random = _Shard(rows), np.random.default_rng([sampling.seed, 1, turn, number])
-    last = _Seating(shard, answers, turn - 1, sampling)
+    if not len(answers):
+        return packets.NOTHING
+    context, dish, customers, cuts = (each.astype(np.int64) for each in packets.receive(menus, "repeated")[number])
+    last = _Seating(customers, answers, turn - 1, sampling)
+    random = np.random.default_rng([sampling.seed, 1, turn, number])
     tables = sampling.contexts.reseat(
-        shard.customers, last.tables, shard.context, last.parent[shard.dish], last.hosted, sampling.sweeps, random
+        customers, last.tables, context, last.parent[dish], last.hosted, sampling.sweeps, random
     )
-    report = packets.send("tables", number, router.by_section(shard.words, *shard.by_word(tables)))
-    seating = packets.send("seating", number, [(number % router.sections, [tables[shard.customers > 1]])])
-    return pa.concat_tables([report, seating])
+    further = (_sums(word, tables - 1, len(last.parent)) for word in (context, dish))
+    report = packets.send("further", number, enumerate(_split(cuts, *further)))
+    return pa.concat_tables([report, packets.send("seating", number, [(number % router.sections, [tables])])])
 
 
 def _predict(router: _Router, sampling: Sampling, number: int, rows: pa.Table, answers: pa.Table) -> pa.Table:
@@ -294,16 +304,15 @@ def _predict(router: _Router, sampling: Sampling, number: int, rows: pa.Table, a
     shard = _Shard(rows)
     summed = np.zeros(len(shard.customers))
     for sample in range(1, sampling.samples + 1):
-        seating = _Seating(shard, answers, sampling.burn_in + sample, sampling)
+        seating = _Seating(shard.customers, answers, sampling.burn_in + sample, sampling)
         served, hosted = seating.served[shard.context], seating.hosted[shard.context]
         summed += sampling.contexts.predict(shard.customers, seating.tables, served, hosted, seating.parent[shard.dish])
     logs = np.log10(summed / sampling.samples).astype(np.float32)
 
-    columns = (np.split(column[shard.pair_of_entry], shard.cuts) for column in (logs, served))
     totals = np.array([seating.tokens, seating.words])
     sent = [
         packets.send(f"logs {block}", number, [(router.keeper_of(block), (*own, totals))])
-        for block, *own in zip(shard.senders, *columns)
+        for block, own in zip(shard.senders, _split(shard.cuts, logs[shard.pair_of_entry], served[shard.pair_of_entry]))
     ]
     return pa.concat_tables([packets.NOTHING, *sent])
 
