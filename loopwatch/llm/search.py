@@ -74,18 +74,19 @@ def top_inner_products(
 
 
 def segment_statistics(vectors: np.ndarray) -> list[np.ndarray]:
-    """For 1, 4, 16, ... segments, each vector's segment means and deviations, scaled by the root of the length.
+    """Each vector's segment means and deviations, for ever finer cuts down to segments of two to four components.
 
-    Scaled like that they have the vector's own norm, so their inner product is the upper bound on the score.
+    They are scaled by the root of the segment's length. Then they have the vector's own norm, and their inner
+    product is the upper bound on the score.
     """
-    levels, width, segments = [], vectors.shape[1], 1
-    while segments == 1 or 4 * segments <= width:
+    levels, width = [], vectors.shape[1]
+    finest = max(width.bit_length() - 2, 0)
+    for segments in 2 ** np.arange(finest % 2, finest + 1, 2):
         starts = np.arange(segments) * width // segments
         lengths = np.diff(starts, append=width)
         means = np.add.reduceat(vectors, starts, axis=1, dtype=float) / lengths
         spreads = np.add.reduceat((vectors - np.repeat(means, lengths, axis=1)) ** 2, starts, axis=1)
         levels.append(np.hstack([means * np.sqrt(lengths), np.sqrt(spreads)]))
-        segments *= 4
     return levels
 
 
