@@ -20,6 +20,7 @@ from loopwatch.llm.batches import Annotator, annotate, borders_of, cut, offsets,
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CHUNKS_PER_CALL = 2_000
+_REMEMBERED_BYTES = 6 << 20
 
 
 def _byte_characters() -> str:
@@ -89,16 +90,25 @@ class Codec:
         self._bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self._lengths = np.fromiter(map(len, tokens), np.int32)
         self._borders = borders_of(self._lengths)
+        self._known, self._known_ids = pa.array([], pa.large_binary()), np.empty(0, np.int32)
+        self._known_borders = np.zeros(1, np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the borders between the texts.
 
-        Texts are cut where no token can span the cut, and each distinct chunk is tokenized only once.
+        Texts are cut where no token can span the cut, and each distinct chunk is tokenized only once. The first
+        few megabytes of distinct chunks, which include all common ones, are remembered for later calls.
         """
         data, text_borders = utf8(texts)
         chunk_borders = _safe_cuts(data, text_borders, self._special)
-        chunks = cut(data, chunk_borders).dictionary_encode()
-        ids, borders = take_runs(*self._encode_each(chunks.dictionary), chunks.indices.to_numpy())
+        known, chunks = len(self._known), pa.concat_arrays([self._known, cut(data, chunk_borders)]).dictionary_encode()
+        new_ids, new_borders = self._encode_each(chunks.dictionary.slice(known))
+        ids = np.concatenate([self._known_ids, new_ids])
+        borders = np.concatenate([self._known_borders, new_borders[1:] + len(self._known_ids)])
+        kept = np.searchsorted(offsets(chunks.dictionary), _REMEMBERED_BYTES, "right") - 1
+        self._known, self._known_borders = chunks.dictionary.slice(0, kept), borders[: kept + 1]
+        self._known_ids = ids[: borders[kept]]
+        ids, borders = take_runs(ids, borders, chunks.indices.to_numpy()[known:])
         return ids, borders[np.searchsorted(chunk_borders, text_borders)]
 
     def character_spans(self, texts: pa.Array, ids: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
