@@ -21,14 +21,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loopwatch.functions.hashing import mix
-from loopwatch.llm.batches import annotate, cut, utf8, whole_text
+from loopwatch.llm.batches import annotate, cut, task_slots, utf8, whole_text
 from loopwatch.llm.components import component_roots, look_up
 from loopwatch.llm.words import run_starts
-from loopwatch.runtime import materialize, task_count
+from loopwatch.runtime import materialize
 
 _SEED = 42
 _SHINGLES_AT_ONCE = 50_000
-_VARIANTS_AT_ONCE = 4_000_000
+_VARIANTS_AT_ONCE, _VARIANTS_WORTH_A_TASK = 4_000_000, 1_000_000
 # A variant travels with the number of the flip that made it, from which its fingerprint follows.
 _EMITTED = np.dtype([("variant", "<u8"), ("flip", "<u2")])
 _MAX_DISTANCE = 6
@@ -84,7 +84,7 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = 3, bucket_var
         raise ValueError(f"max_distance must be between 0 and {_MAX_DISTANCE}")
     ball = _HalfBall(max_distance)
     variants = fingerprints.count() * ball.usual_size
-    tasks = task_count(fingerprints.sparkSession, variants // 10)
+    tasks = min(variants // _VARIANTS_WORTH_A_TASK + 1, task_slots(fingerprints.sparkSession))
     buckets = tasks * max(1, math.ceil(variants / bucket_variants / tasks))
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
