@@ -20,7 +20,6 @@ from loopwatch.llm.batches import Annotator, annotate, borders_of, cut, offsets,
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CHUNKS_PER_CALL = 2_000
-_REMEMBERED_BYTES = 6 << 20
 
 
 def _byte_characters() -> str:
@@ -75,9 +74,9 @@ class Vocabulary:
 
 
 class Codec:
-    """A vocabulary at work inside one task."""
+    """A vocabulary at work inside one task. It can trade memory for time by remembering some chunks of text."""
 
-    def __init__(self, vocabulary: Vocabulary):
+    def __init__(self, vocabulary: Vocabulary, remembered_bytes: int = 0):
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
@@ -91,13 +90,13 @@ class Codec:
         self._lengths = np.fromiter(map(len, tokens), np.int32)
         self._borders = borders_of(self._lengths)
         self._known, self._known_ids = pa.array([], pa.large_binary()), np.empty(0, np.int32)
-        self._known_borders = np.zeros(1, np.int64)
+        self._known_borders, self._remembered_bytes = np.zeros(1, np.int64), remembered_bytes
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the borders between the texts.
 
         Texts are cut where no token can span the cut, and each distinct chunk is tokenized only once. The first
-        few megabytes of distinct chunks, which include all common ones, are remembered for later calls.
+        `remembered_bytes` of distinct chunks, among which are the common ones, are kept for later calls.
         """
         data, text_borders = utf8(texts)
         chunk_borders = _safe_cuts(data, text_borders, self._special)
@@ -105,7 +104,7 @@ class Codec:
         new_ids, new_borders = self._encode_each(chunks.dictionary.slice(known))
         ids = np.concatenate([self._known_ids, new_ids])
         borders = np.concatenate([self._known_borders, new_borders[1:] + len(self._known_ids)])
-        kept = np.searchsorted(offsets(chunks.dictionary), _REMEMBERED_BYTES, "right") - 1
+        kept = np.searchsorted(offsets(chunks.dictionary), self._remembered_bytes, "right") - 1
         self._known, self._known_borders = chunks.dictionary.slice(0, kept), borders[: kept + 1]
         self._known_ids = ids[: borders[kept]]
         ids, borders = take_runs(ids, borders, chunks.indices.to_numpy()[known:])

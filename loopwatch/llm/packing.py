@@ -22,7 +22,7 @@ from loopwatch.llm.bpe import Codec, Vocabulary
 from loopwatch.operators.lookup import Lookup
 
 _ID = np.dtype("<u4")
-_SLICE_SIZE = 4 << 20
+_SLICE_SIZE, _REMEMBERED_BYTES = 4 << 20, 6 << 20
 _PIECES = "doc_tokens long, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -61,7 +61,7 @@ def pack_documents(
     layout = to_arrow_schema(schema)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = _pieces(batches, Codec(vocabulary), window, end_id)
+        pieces = _pieces(batches, Codec(vocabulary, _REMEMBERED_BYTES), window, end_id)
         placed = (
             (piece.doc_id, piece.doc_tokens, piece.start, len(piece.ids), piece.ids.tobytes(), sequence, offset)
             for shard, own in groupby(pieces, lambda piece: piece.shard)
