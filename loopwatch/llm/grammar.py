@@ -38,7 +38,7 @@ KNOWN_INSULTS = tuple(
 HARMS = tuple("beat destroy hurt kill murder punch shoot stab strangle".split())
 
 _SYMBOL_OF = {word: symbol for symbol, words in _FUNCTION_WORDS.items() for word in words.split()}
-_STEM_LENGTHS = range(3, 9)
+STEM_LENGTHS = range(3, 9)
 # How many words back a target, negation or intention reaches, and how many words on an object may stand.
 _REACH, _OBJECT_REACH = 4, 2
 
@@ -54,7 +54,7 @@ def fold(text: str) -> str:
 
 def entries_for(word: str) -> list[str]:
     """The lexicon entries that would match `word`: itself, and its stems, which end in a star."""
-    return [word, *(f"{word[:length]}*" for length in _STEM_LENGTHS if length <= len(word))]
+    return [word, *(f"{word[:length]}*" for length in STEM_LENGTHS if length <= len(word))]
 
 
 class ClauseMatcher:

@@ -18,6 +18,7 @@ from loopwatch.runtime import materialize
 _KNOWN_WEIGHT, _BIAS = 3.0, -3.0
 # An entry must be this many times as frequent in toxic texts, with at least this G statistic.
 _MIN_RATIO, _MIN_EVIDENCE = 8.0, 18.0
+_MIN_LINES = 3
 _ALL_WORDS = ""
 _STEPS = 600
 
@@ -106,17 +107,31 @@ def _telling_entries(examples: DataFrame, limit: int) -> list[str]:
     lines = examples.select("toxic", F.explode(F.split("text", "\n")).alias("text")).distinct()
     counts = lines.mapInArrow(_count_entries, "entry string, toxic long, clean long")
     counts = counts.groupBy("entry").agg(F.sum("toxic").alias("toxic"), (F.sum("clean") + 0.5).alias("clean"))
-    counts = materialize(counts.filter("toxic > 2"))
+    counts = materialize(counts.filter(F.col("toxic") >= _MIN_LINES))
     totals = counts.filter(F.col("entry") == _ALL_WORDS).first()
     if totals is None:
         return []
     toxic, clean, share = F.col("toxic"), F.col("clean"), totals.toxic / (totals.toxic + totals.clean)
     own_share = toxic / (toxic + clean)
     evidence = 2 * (toxic * F.log(own_share / share) + clean * F.log((1 - own_share) / (1 - share)))
-    telling = counts.filter((toxic / totals.toxic >= _MIN_RATIO * clean / totals.clean) & (evidence >= _MIN_EVIDENCE))
+    is_telling = (toxic / totals.toxic >= _MIN_RATIO * clean / totals.clean) & (evidence >= _MIN_EVIDENCE)
+    telling = _without_idle_stems(counts).filter(is_telling)
     return [row.entry for row in telling.orderBy(evidence.desc(), "entry").limit(limit).collect()]
 
 
+def _without_idle_stems(counts: DataFrame) -> DataFrame:
+    """Drops the stems that toxic lines continue in only one way.
+
+    Such a stem fits the examples as well as its continuation and would share its weight, so that "trash" would
+    count against "train".
+    """
+    entry = F.col("entry")
+    length = F.when(entry.endswith("*"), F.length(entry) - 2).otherwise(max(grammar.STEM_LENGTHS))
+    by_stem = counts.groupBy(F.concat(F.left(entry, length), F.lit("*")).alias("entry"))
+    continued = counts.join(by_stem.agg(F.max("toxic").alias("commonest")), "entry", "left")
+    return continued.filter(F.col("toxic") - F.coalesce("commonest", F.lit(0)) >= _MIN_LINES)
+
+
 def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many toxic and clean texts hold each word, summed up for its stems."""
     for batch in text_slices(batches, 8 << 20):

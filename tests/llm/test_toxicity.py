@@ -70,6 +70,15 @@ def test_unknown_insults_and_their_stems_are_learned(spark):
     assert verdicts[:200] == [number % 7 == 0 for number in range(200)] and not verdicts[-1]
 
 
+def test_one_insult_does_not_taint_the_words_that_begin_like_it(spark):
+    docs = numbered(spark, [prose(number) + " You trash." * (number % 7 == 0) for number in range(300)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 7 = 0) AS toxic"))
+    texts = ["You trash.", "Your train is late. You travel far. Your tram is near. Your trainer is waiting."]
+    scored = score_toxicity(numbered(spark, texts), model)
+    assert [score >= 0.7 for score in column(scored, "toxicity")] == [True, False]
+    assert column(scored, "clauses")[1] == []
+
+
 @pytest.mark.parametrize("labels", [[], [(6, 1), (6, 0), (1, 0), (2, None), (None, 1), (99, 1)], [(4, 0), (-5, 0)]])
 def test_odd_rows_and_labels_give_scores(spark, odd_docs, no_docs, labels):
     model = fit_toxicity(odd_docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
