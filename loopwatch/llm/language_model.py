@@ -81,6 +81,8 @@ def score_with_language_model(
     without training rows both scores are 0. Repeated rows are learned from and scored each time.
 
     A task holds one block of `block_bytes` of text, or one shard with the pairs of about `shard_tokens` tokens.
+    In each round every shard exchanges a row with every section, so those rows grow with the square of the shards.
+    For terabytes of text, raise both sizes as far as a task's memory allows.
     """
     training = F.coalesce(training, F.lit(False)).alias("training")
     rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"), training)
