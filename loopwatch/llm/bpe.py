@@ -5,6 +5,7 @@ import json
 import os
 import re
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, count
 from pathlib import Path
 
@@ -20,6 +21,7 @@ from loopwatch.llm.batches import Annotator, annotate, borders_of, cut, offsets,
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CHUNKS_PER_CALL = 2_000
+_TOKENS = "ids array<int>, starts array<int>, ends array<int>"
 
 
 def _byte_characters() -> str:
@@ -141,18 +143,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     No special tokens are added, so a null or empty text has no ids. A character whose bytes lie in several tokens
     is within the offsets of each of them.
     """
-
-    def start() -> Annotator:
-        codec = Codec(vocabulary)
-
-        def tokens(texts: pa.Array) -> dict:
-            ids, borders = codec.encode(texts)
-            columns = zip(("ids", "starts", "ends"), (ids, *codec.character_spans(texts, ids, borders)))
-            return {name: pa.ListArray.from_arrays(borders.astype(np.int32), values) for name, values in columns}
-
-        return tokens
-
-    return annotate(docs, whole_text(), start, "ids array<int>, starts array<int>, ends array<int>")
+    return annotate(docs, whole_text(), lambda: partial(_tokens, Codec(vocabulary)), _TOKENS)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -168,7 +159,30 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return lambda ids: {"decoded_bytes": codec.decode(ids)}
 
     ids = F.coalesce(F.col("ids"), F.array().cast("array<int>"))
-    rows = annotate(encoded, ids, start, "decoded_bytes binary", slice_size=500_000)
+    return _with_decoded_text(annotate(encoded, ids, start, "decoded_bytes binary", slice_size=500_000))
+
+
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The same as `decode` after `encode`, to prove that a vocabulary loses nothing of a corpus.
+
+    Both steps share one Python worker and one tokenizer per task, and the ids are not sent out to Python again.
+    """
+
+    def there_and_back(codec: Codec, texts: pa.Array) -> dict:
+        tokens = _tokens(codec, texts)
+        return tokens | {"decoded_bytes": codec.decode(tokens["ids"])}
+
+    schema = f"{_TOKENS}, decoded_bytes binary"
+    return _with_decoded_text(annotate(docs, whole_text(), lambda: partial(there_and_back, Codec(vocabulary)), schema))
+
+
+def _tokens(codec: Codec, texts: pa.Array) -> dict[str, pa.Array]:
+    ids, borders = codec.encode(texts)
+    columns = zip(("ids", "starts", "ends"), (ids, *codec.character_spans(texts, ids, borders)))
+    return {name: pa.ListArray.from_arrays(borders.astype(np.int32), values) for name, values in columns}
+
+
+def _with_decoded_text(rows: DataFrame) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(F.col("decoded_bytes").cast("string")))
 
 
