@@ -82,10 +82,12 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of tokens in the multilingual vocabulary, with digests of the ids and their decoding."""
     vocabulary = bpe.Vocabulary.from_ranks(bpe.tokenizer_file("byte_bpe_multi_50k.tiktoken", tokenizer_dir))
+    # Written as JSON, the ids need no string each before they are joined.
+    joined_ids = F.btrim(F.to_json("ids"), F.lit("[]"))
     return bpe.encode_and_decode(table(spark, sf_dir, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(joined_ids, 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
     )
 
