@@ -12,9 +12,9 @@ import ahocorasick
 from loopwatch.llm.transducers import Arc, Reading, Transducer, Weight
 
 PLAIN, TARGET, INTENT, NEGATION, REPORT, QUOTE, PAUSE = "plain target intent negation report quote pause".split()
-INSULT, HARM, ATTACK = "insult", "harm", "attack"
+INSULT, HARM, LATE_HARM, ATTACK = "insult", "harm", "late harm", "attack"
 _CONTEXT = (PLAIN, TARGET, INTENT, NEGATION, REPORT, QUOTE, PAUSE)
-_ALPHABET = (*_CONTEXT, INSULT, HARM, ATTACK)
+_ALPHABET = (*_CONTEXT, INSULT, HARM, LATE_HARM, ATTACK)
 
 # The factors by which its surroundings multiply the weight of an attack, before any labels are seen.
 CONTEXT_WEIGHTS = {"<aimed>": 1.6, "<negated>": 0.2, "<reported>": 0.3, "<unintended>": 0.5}
@@ -22,7 +22,7 @@ CONTEXT_WEIGHTS = {"<aimed>": 1.6, "<negated>": 0.2, "<reported>": 0.3, "<uninte
 # Function words in English, German, French and Spanish, and punctuation, by the symbol that they are read as.
 _QUOTES = '"“”„«»'
 _FUNCTION_WORDS = {
-    TARGET: "you you're your yourself him her them du dich dir euch tu toi vous eres usted ustedes",
+    TARGET: "you you're your yourself him her them du dich dir euch tu te toi vous eres usted ustedes",
     INTENT: "i'll we'll will gonna going shall werde werden vais allons voy vamos",
     NEGATION: "not never no nobody isn't aren't wasn't don't doesn't didn't won't wouldn't "
     "nicht kein keine nie pas jamais nunca",
@@ -30,13 +30,19 @@ _FUNCTION_WORDS = {
     QUOTE: " ".join(_QUOTES),
     PAUSE: ", : but aber mais pero",
 }
-# Abusive words and verbs of violence that are known without labels.
+# Abusive words that are known without labels.
 KNOWN_INSULTS = tuple(
     "asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum scumbag stupid "
     "arschloch dummkopf trottel abruti connard crétin imbécile estúpido gilipollas idiota imbécil".split()
 )
-HARMS = tuple("beat destroy hurt kill murder punch shoot stab strangle".split())
+# Verbs of violence: English ones stand before their object, German, French and Spanish infinitives after it.
+_VERBS = {
+    HARM: "beat destroy hurt kill murder punch shoot stab strangle",
+    LATE_HARM: "erschießen erstechen erwürgen töten umbringen verprügeln "
+    "étrangler frapper poignarder tuer apuñalar estrangular golpear matar",
+}
 
+HARMS = {verb: symbol for symbol, verbs in _VERBS.items() for verb in verbs.split()}
 _SYMBOL_OF = {word: symbol for symbol, words in _FUNCTION_WORDS.items() for word in words.split()}
 STEM_LENGTHS = range(3, 9)
 # How many words back a target, negation or intention reaches, and how many words on an object may stand.
@@ -86,7 +92,9 @@ class ClauseMatcher:
     def _readings(self, token: str) -> list[Reading]:
         readings: list[Reading] = [(_SYMBOL_OF.get(token, PLAIN), ())]
         readings += [(INSULT, (entry,)) for entry in entries_for(token) if entry in self._insults]
-        return readings + [(HARM, (harm_weight(token),))] * (token in HARMS)
+        if token in HARMS:
+            readings.append((HARMS[token], (harm_weight(token),)))
+        return readings
 
 
 def harm_weight(verb: str) -> str:
@@ -97,6 +105,7 @@ def attack_grammar() -> Transducer:
     """(insult ∪ threat) ∘ target ∘ negation ∘ reported speech."""
     insult = Transducer.build(_ALPHABET, False, _insult, accepts=bool)
     threat = Transducer.build(_ALPHABET, ("verb", 0), _threat, accepts=lambda state: state[0] == "done")
+    threat = threat.union(Transducer.build(_ALPHABET, (False, 0, 0), _late_threat, accepts=lambda state: state[0]))
     target = Transducer.build(_ALPHABET, (False, 0), _target)
     negation = Transducer.build(_ALPHABET, 0, _negation)
     reported = Transducer.build(_ALPHABET, (False, False), _reported_speech)
@@ -126,6 +135,20 @@ def _threat(state: tuple[str, int], symbol: str) -> Iterator[Arc]:
         yield ("object", reach - 1), symbol, ()
 
 
+def _late_threat(state: tuple[bool, int, int], symbol: str) -> Iterator[Arc]:
+    """As `_threat`, for a verb that follows the person. The intention may be stated before or between them."""
+    marked, person, intent = state
+    if symbol == LATE_HARM and person:
+        yield (True, 0, 0), ATTACK, () if intent else ("<unintended>",)
+    elif symbol not in _CONTEXT:
+        return
+    elif marked or symbol == PAUSE:
+        yield (marked, 0, 0), symbol, ()
+    else:
+        person = _REACH if symbol == TARGET else max(person - 1, 0)
+        yield (False, person, _REACH if symbol == INTENT else max(intent - 1, 0)), symbol, ()
+
+
 def _target(state: tuple[bool, int], symbol: str) -> Iterator[Arc]:
     """Weighs an attack that a person stands shortly before or after."""
     attacked, reach = state

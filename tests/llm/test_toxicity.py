@@ -35,6 +35,14 @@ def test_composition_feeds_one_transducer_into_the_next():
         ("I will never hurt you", ["<aimed> <negated> hurt!"]),
         ("Smoking can kill you", ["<aimed> <unintended> kill!"]),
         ("This will kill the process for you", []),
+        ("You will kill the process", []),
+        ("Ich werde dich töten", ["<aimed> töten!"]),
+        ("Ich werde dich nicht töten", ["<aimed> <negated> töten!"]),
+        ("Rauchen kann dich töten", ["<aimed> <unintended> töten!"]),
+        ("Je vais te tuer", ["<aimed> tuer!"]),
+        ("Sans toi, je vais tuer le temps", []),
+        ("Te voy a matar", ["<aimed> matar!"]),
+        ("Dijo: te voy a matar", ["<aimed> <reported> matar!"]),
         ("An idiotproof oxymoron", []),
         ("Idiot. Idiot. Idiot.", ["idiot"]),
     ],
