@@ -1,6 +1,6 @@
 """Language identification by compression: a text is in the language whose dictionary shrinks it most."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ _LEVEL = 6
 _ASCII_LETTERS_ONLY = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
 # Zstandard stores a short text as it is unless compressing saves enough. This tail makes sure that it does.
 _FILLER = b" " * 64
+# A dictionary helps only until a text's own history takes over, so compression starts afresh after this many bytes.
+_BLOCK_BYTES = 4 << 10
 # How much each byte of compressed size counts against a language, in nats.
 _NATS_PER_BYTE = 0.7
 
@@ -55,6 +57,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
     """Adds the ``closest`` language, its ``confidence`` from 0 to 1, its ``margin``, and the verdict ``language``.
 
     The whole text, in lower case and without ASCII digits and punctuation, is compressed with each dictionary.
+    That is done in consecutive blocks, whose sizes are summed, so every part of a long text counts alike.
     ``margin`` is the share by which the smallest result undercuts the next one; a tie goes to the earlier
     dictionary. Below `min_margin` the choice is rejected and ``language`` is ``und``. If the text is null or has
     no letter, or there are no dictionaries, ``closest`` is ``und`` too and both numbers are 0.
@@ -69,7 +72,7 @@ def identify_language(docs: DataFrame, dictionaries: Mapping[str, bytes], min_ma
             lettered = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             if compressors and lettered.any():
                 plain = map(_plain, cut(*utf8(pc.utf8_lower(texts.filter(lettered)))).to_pylist())
-                sizes = np.array([[len(each.compress(text)) for each in compressors] + [np.inf] for text in plain])
+                sizes = np.array([[*_compressed_sizes(text, compressors), np.inf] for text in plain])
                 smallest, second = np.sort(sizes, axis=1)[:, :2].T
                 closest[lettered], margin[lettered] = sizes.argmin(axis=1), 1 - smallest / second
                 confidence[lettered] = 1 / np.exp(_NATS_PER_BYTE * (smallest[:, None] - sizes)).sum(axis=1)
@@ -87,5 +90,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=_LEVEL, dict_data=dictionary, write_content_size=False)
 
 
+def _compressed_sizes(text: bytes, compressors: Sequence[zstandard.ZstdCompressor]) -> list[int]:
+    blocks = [text[first : first + _BLOCK_BYTES] + _FILLER for first in range(0, len(text), _BLOCK_BYTES)]
+    return [sum(map(len, map(each.compress, blocks))) for each in compressors]
+
+
 def _plain(text: bytes) -> bytes:
-    return b" ".join([b"", *text.translate(_ASCII_LETTERS_ONLY).split(), _FILLER])
+    return b" ".join([b"", *text.translate(_ASCII_LETTERS_ONLY).split(), b""])
