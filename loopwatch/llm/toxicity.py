@@ -75,13 +75,12 @@ def fit_toxicity(
     labels: DataFrame,
     max_examples: int = 50_000,
     max_entries: int = 5_000,
-    max_paths: int = 64,
     toxic_weight: float = 4.0,
 ) -> ToxicityModel:
     """Learns further insults, and all weights, from the `docs` that have a ``toxic`` label of 0 or 1 in `labels`.
 
-    The fit is bounded: it sees at most `max_examples` labelled ids, chosen by hash, tries the `max_entries` most
-    telling words and stems, and describes an example by the `max_paths` paths with the most telling entries.
+    The fit is bounded: it sees at most `max_examples` labelled ids, chosen by hash, and tries the `max_entries`
+    most telling words and stems. All paths of an example count, tallied by their entry and contexts.
     Toxic examples, being rare and costly to miss, count `toxic_weight` times. Null labels are ignored, and an id
     with both labels is toxic. Without labels the result is the default model.
     """
@@ -93,7 +92,7 @@ def fit_toxicity(
 
     known = _known_weights()
     lexicon = known | {entry: 0.0 for entry in _telling_entries(examples, max_entries) if entry not in known}
-    described = materialize(_with_paths(examples, list(lexicon), max_paths))
+    described = materialize(_with_paths(examples, list(lexicon)))
     # Ids can repeat among the documents, so the bound is applied once more.
     sample = described.orderBy("turn").limit(max_examples).toArrow()
     return _fit_weights(sample, lexicon, toxic_weight) if len(sample) else ToxicityModel()
@@ -147,7 +146,7 @@ def _count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.record_batch({"entry": list(entries), "toxic": counts * toxic, "clean": counts * (1 - toxic)})
 
 
-def _with_paths(examples: DataFrame, entries: Sequence[str], max_paths: int) -> DataFrame:
+def _with_paths(examples: DataFrame, entries: Sequence[str]) -> DataFrame:
     """Each example's length, and its paths by the number of their entry and a bit mask of their contexts."""
     numbers = {entry: number for number, entry in enumerate(entries)}
     bits = {name: 1 << bit for bit, name in enumerate(CONTEXT_WEIGHTS)}
@@ -161,7 +160,7 @@ def _with_paths(examples: DataFrame, entries: Sequence[str], max_paths: int) ->
                 for _, _, paths in matcher.matches(text)
                 for path in paths
             )
-            return [(*path, count) for path, count in sorted(clauses.items())[:max_paths]]
+            return [(*path, count) for path, count in sorted(clauses.items())]
 
         return lambda texts: {"paths": [describe(text) for text in texts.to_pylist()]}
 

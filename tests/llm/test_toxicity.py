@@ -78,6 +78,13 @@ def test_unknown_insults_and_their_stems_are_learned(spark):
     assert verdicts[:200] == [number % 7 == 0 for number in range(200)] and not verdicts[-1]
 
 
+def test_every_insult_of_a_long_example_is_learned(spark):
+    insults = [f"z{second}{third}" for second in "bcdfghjlpq" for third in "bcdfghjlpq"]
+    docs = numbered(spark, [" ".join([prose(number), *insults * (number % 7 == 0)]) for number in range(300)])
+    model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 7 = 0) AS toxic"))
+    assert sum(insult in model.lexicon for insult in insults) == 100
+
+
 def test_one_insult_does_not_taint_the_words_that_begin_like_it(spark):
     docs = numbered(spark, [prose(number) + " You trash." * (number % 7 == 0) for number in range(300)])
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "int(doc_id % 7 = 0) AS toxic"))
