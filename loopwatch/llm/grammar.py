@@ -74,14 +74,14 @@ class ClauseMatcher:
         self._attack_words.make_automaton()
 
     def matches(self, text: str) -> Iterator[tuple[int, int, set[Weight]]]:
-        """Start, end and path weights of each clause that the grammar accepts. A repeated clause counts once."""
-        text, quoted, seen = fold(text), False, set()
+        """Start, end and path weights of each clause that the grammar accepts, wherever it is repeated too."""
+        text, quoted, parsed = fold(text), False, {}
         for clause in _CLAUSE.finditer(text) if self._may_attack(text) else ():
             words = '"' * quoted + clause[0].strip()
-            if words not in seen and self._may_attack(words):
-                seen.add(words)
-                if weights := self._grammar.path_weights(map(self._readings, _TOKEN.findall(words))):
-                    yield *clause.span(), weights
+            if words not in parsed and self._may_attack(words):
+                parsed[words] = self._grammar.path_weights(map(self._readings, _TOKEN.findall(words)))
+            if weights := parsed.get(words):
+                yield *clause.span(), weights
             # A quotation can span clauses, but not lines.
             quoted = clause[0] != "\n" and sum(map(words.count, _QUOTES)) % 2 == 1
 

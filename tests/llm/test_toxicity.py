@@ -44,7 +44,7 @@ def test_composition_feeds_one_transducer_into_the_next():
         ("Te voy a matar", ["<aimed> matar!"]),
         ("Dijo: te voy a matar", ["<aimed> <reported> matar!"]),
         ("An idiotproof oxymoron", []),
-        ("Idiot. Idiot. Idiot.", ["idiot"]),
+        ("Idiot. Idiot. Idiot.", ["idiot"] * 3),
     ],
 )
 def test_grammar_reads_an_attack_in_its_context(text, paths):
@@ -60,6 +60,13 @@ def test_the_same_word_scores_by_its_clause(spark):
     assert column(scored, "clauses")[0] == [(6, 23, pytest.approx(3 * 1.6))]
 
 
+def test_every_occurrence_of_a_clause_is_listed_and_scored(spark):
+    docs = numbered(spark, ["Idiot.", "Idiot. Hello. Idiot.\nIdiot."])
+    once, thrice = sorted(score_toxicity(docs, ToxicityModel()).collect())
+    assert thrice.clauses == [(0, 5, 3), (13, 19, 3), (21, 26, 3)]
+    assert [once.toxicity, thrice.toxicity] == pytest.approx([0.5, 1 / (1 + np.exp(-6))])
+
+
 def test_unknown_insults_and_their_stems_are_learned(spark):
     random, texts = np.random.default_rng(0), []
     for number in range(600):
