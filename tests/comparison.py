@@ -1,5 +1,6 @@
 """Comparing a Spark result with DuckDB's or another Spark result, whatever the order of rows."""
 
+import re
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
@@ -39,6 +40,12 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffles_of(column: str, *plans: str) -> int:
+    """How many shuffles in these plans carry the column."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput .*", "\n".join(plans))
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]

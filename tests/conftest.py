@@ -76,6 +76,15 @@ def plans(spark, monkeypatch):
     return seen
 
 
+@pytest.fixture
+def all_plans(spark, monkeypatch, plans):
+    """`plans`, and the plan behind every Parquet write as well."""
+    writer_type = type(spark.range(0).write)
+    parquet = writer_type.parquet
+    monkeypatch.setattr(writer_type, "parquet", lambda to, path: plans.append(plan_of(to._df)) or parquet(to, path))
+    return plans
+
+
 @pytest.fixture(scope="session")
 def empty_folder(tmp_path_factory):
     """A plant whose tables have no rows."""

@@ -9,7 +9,7 @@ from loopwatch import Settings
 from loopwatch.plans import catalog, features, readings, score_reports, scoring, signal_reports
 from loopwatch.sources.plant import Plant, Store
 from tests import plants
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_same_rows, plan_of, shuffles_of
 
 
 @pytest.mark.parametrize(
@@ -76,3 +76,8 @@ def test_a_dense_cell_is_shared_by_several_tasks(spark, tmp_path):
     rows = features.loop_features(spark, plant, settings).withColumn("task", F.spark_partition_id()).toArrow()
     assert max(rows["task"].value_counts().field("counts").to_pylist()) < 36_000 / 2
     assert_same_rows(rows.drop_columns("task"), features.loop_features(spark, plant))
+
+
+def test_a_refresh_shuffles_no_features(spark, odd_folder, tmp_path, all_plans):
+    last = plan_of(features.refresh_feature_table(spark, odd_folder, tmp_path))
+    assert shuffles_of("ts", *all_plans) and not shuffles_of("features", *all_plans, last)

@@ -137,6 +137,17 @@ def test_a_refreshed_feature_table_equals_a_rebuilt_one(spark, store):
         assert_same_rows(table, run_sql(LOOP_FEATURES, store.plant.folder))
 
 
+def test_a_refresh_keeps_the_rows_of_dropped_loops_and_readings(spark, tmp_path):
+    tables = plants.steady_tables(40, 60, ("A1", "B2"))
+    thinned = [row for row in tables["inspections"] if row[2] != plants.ago(hours=3)]
+    fewer = {**tables, "params_calc": tables["params_calc"][:1], "inspections": thinned}
+    for name, plant in (("all", tables), ("fewer", fewer)):
+        rows = features.refresh_feature_table(spark, plants.write(tmp_path / name, **plant), tmp_path / "store")
+    assert [(row.loop_name, row.action) for row in rows.collect()] == [("A1", "update")] * 23
+    stored = spark.read.parquet(f"{tmp_path}/store/loop_features.parquet").select("loop_name", "ts")
+    assert stored.count() == stored.distinct().count() == 80
+
+
 def test_a_start_after_a_stop_completes_the_registration(store, tmp_path, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(service, "register", lambda *_: 1 / 0)
