@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopwatch import schemas
@@ -10,8 +10,9 @@ from loopwatch.config import HOUR
 from loopwatch.functions.times import instant, next_tick, shifted, utc_date
 from loopwatch.operators import catalog
 from loopwatch.operators.features import feature_rows
+from loopwatch.operators.lateness import COUNTS, arrival_counts
 from loopwatch.operators.lookup import Lookup
-from loopwatch.operators.readings import between, merged_tallies, named_readings, tallies
+from loopwatch.operators.readings import between, merged_tallies, named_readings, newest_time, tallies
 from loopwatch.plans.exports import file_notices
 from loopwatch.plans.readings import loop_readings
 from loopwatch.runtime import materialize, materialize_with_facts
@@ -163,7 +164,7 @@ class LateReadings(StreamJob):
     """Track the readings that arrive after a scoring run has passed their time. Needs `received_at` order.
 
     Each batch appends its own counts per loop and time, and carries on only each loop's frontier: the
-    newest time that it had read by each of its last two runs.
+    newest time that it had read before the last run, and the newest that it read in that run.
     """
 
     name = "late_readings"
@@ -171,41 +172,20 @@ class LateReadings(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store)
         self.frontiers = self.carry("frontiers", "loop_name string, run timestamp, newest timestamp")
-        schema = "loop_name string, ts timestamp, n_late bigint, n_on_time bigint, last_received_at timestamp"
-        self.counts = store.table("arrival_counts", schema, BY_LOAD)
+        self.counts = store.table("arrival_counts", f"loop_name string, {COUNTS}", BY_LOAD)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.withColumns({"run": next_tick("received_at", self.settings.run_interval), "copies": F.lit(1)})
-        loops, keys = catalog.registered_loops(self.store.tags.read()), ["loop_name", "run"]
-        plant = self.store.plant.with_tables(inspections=arrived)
-        read = loop_readings(plant, loops, self.settings, by=["run"], copies=F.sum, received_at=F.max).long
-
-        reached = self.frontiers.before(batch_id).union(read.select(*keys, "ts"))
-        order = Window.partitionBy("loop_name").orderBy("run")
-        frontiers = materialize(
-            reached.groupBy(*keys)
-            .agg(F.max("newest").alias("newest"))
-            .select(
-                *keys,
-                F.max("newest").over(order).alias("newest"),
-                F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("passed"),
-                F.lead("run", 2).over(order).isNull().alias("is_recent"),
-            )
-        )
-        self.frontiers.leave(batch_id, frontiers.filter("is_recent"))
+        arrived = batch.withColumn("run", next_tick("received_at", self.settings.run_interval))
+        last_run = newest_time(arrived, "run")
+        if last_run is None:
+            return
+        loops, load = catalog.registered_loops(self.store.tags.read()), str(batch_id)
+        earlier = self.frontiers.before(batch_id).withColumnRenamed("newest", "ts")
+        self.counts.append(arrival_counts(arrived, self.store.plant.signals, loops, earlier, self.settings), load)
 
-        late = F.when(F.col("ts") <= F.col("passed"), F.col("copies")).otherwise(0)
-        counts = (
-            Lookup.of(frontiers.select(*keys, "passed"))
-            .join(read, keys, salt=False)
-            .groupBy("loop_name", "ts")
-            .agg(
-                F.sum(late).alias("n_late"),
-                F.sum(F.col("copies") - late).alias("n_on_time"),
-                F.max("received_at").alias("last_received_at"),
-            )
-        )
-        self.counts.append(counts, str(batch_id))
+        reached = earlier.union(self.counts.read_partitioned().filter(F.col("load") == load).select(earlier.columns))
+        by_run = reached.groupBy("loop_name", F.col("run") >= instant(last_run))
+        self.frontiers.leave(batch_id, by_run.agg(F.max("run").alias("run"), F.max("ts").alias("newest")))
 
     def result(self) -> DataFrame:
         """The times with a late reading. One is `missed` if nothing for it came in time, so no run scored it."""
