@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loopwatch import schemas
-from loopwatch.config import HOUR
 from loopwatch.functions.times import instant, next_tick, shifted, utc_date
 from loopwatch.operators import catalog
 from loopwatch.operators.features import feature_rows
@@ -15,13 +14,16 @@ from loopwatch.operators.lookup import Lookup
 from loopwatch.operators.readings import between, merged_tallies, named_readings, newest_time, tallies
 from loopwatch.plans.exports import file_notices
 from loopwatch.plans.readings import loop_readings
-from loopwatch.runtime import materialize, materialize_with_facts
+from loopwatch.runtime import materialize, task_count
 from loopwatch.sources.exports import Exports, copy_hidden, scan_lines
 from loopwatch.sources.folders import Folder
 from loopwatch.sources.plant import Store
 from loopwatch.sources.tables import BY_LOAD, by_day, by_key
 from loopwatch.streaming.job import StreamJob
 
+# A task groups and sorts this many readings in memory.
+_AVERAGED_PER_TASK = 500_000
+
 
 class CsvIngest(StreamJob):
     """Load each CSV export into the landing table exactly once as it appears, and report rejected ones.
@@ -60,6 +62,8 @@ class AverageReadings(StreamJob):
     """Keep one mean per signal name and time, revised whenever a repeat or a late reading arrives.
 
     The table is its own state: a row holds its sum and counts, and the last batch that it took in.
+    Only readings behind the table's newest time are looked up in it. The files that they touch are merged with
+    the batch in a single shuffle, by ranges of time, which also arranges the rows for writing.
     """
 
     name = "average_readings"
@@ -67,27 +71,28 @@ class AverageReadings(StreamJob):
     def __init__(self, store: Store):
         super().__init__(store)
         schema = "variable string, ts timestamp, value double, n_readings bigint, total double, n bigint, batch bigint"
-        hour = f"unix_micros(ts) div {HOUR}"
-        layout = by_day("reading_date", "ts", "ts", together=hour, file_rows=self.settings.file_rows)
-        self.table = store.table("average_readings", schema, layout)
+        placing = {"file_rows": self.settings.file_rows, "shuffled": False, "compression": "zstd"}
+        self.table = store.table("average_readings", schema, by_day("reading_date", "ts", "ts", "variable", **placing))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        keys = ["ts", "variable"]
-        named = tallies(named_readings(batch, self.store.plant.signals))
-        counted = named.groupBy(*keys).agg(F.count("*").alias("n_readings"), *merged_tallies())
-        arrived = Lookup.of(counted, days=F.collect_set(F.unix_date(utc_date("ts"))), first=F.unix_micros(F.min("ts")))
-        near = F.unix_date("reading_date").isin(arrived.facts.days) & (F.col("ts") >= instant(arrived.facts.first))
-        stored = arrived.join(self.table.open().read_partitioned().filter(near), keys, "left_semi", salt=False)
-        stored, facts = materialize_with_facts(stored.drop("value", "reading_date"), last_batch=F.max("batch"))
-        if facts.last_batch == batch_id:
+        extent = F.count("*"), F.collect_set(F.unix_date(utc_date("dt"))), F.unix_micros(F.min("dt"))
+        size, days, first = between(batch).agg(*extent).first()
+        near = F.unix_date("reading_date").isin(days) & (F.col("ts") >= instant(first))
+        stored = self.table.open().read_partitioned().filter(near)
+        last_batch, newest = stored.agg(F.max("batch"), F.unix_micros(F.max("ts"))).first()
+        if last_batch == batch_id:
             return
-        merged = (
-            arrived.rows.withColumn("batch", F.lit(batch_id).cast("long"))
-            .unionByName(stored)
-            .groupBy(*keys)
-            .agg(F.sum("n_readings").alias("n_readings"), *merged_tallies(), F.max("batch").alias("batch"))
-        )
-        self.table.replace(stored.select(keys), merged.withColumn("value", F.try_divide("total", "n")))
+        keys, named = ["ts", "variable"], tallies(named_readings(batch, self.store.plant.signals))
+        arrived = named.withColumns({"n_readings": F.lit(1), "batch": F.lit(batch_id)})
+        behind = Lookup.of(named.filter(F.col("ts") <= instant(newest)).select(keys).distinct())
+
+        def merged(held: DataFrame) -> DataFrame:
+            tasks = task_count(self.spark, size + held.count(), _AVERAGED_PER_TASK)
+            rows = arrived.union(held.select(arrived.columns)).repartitionByRange(tasks, *keys)
+            totals = F.sum("n_readings").alias("n_readings"), *merged_tallies(), F.max("batch").alias("batch")
+            return rows.groupBy(*keys).agg(*totals).withColumn("value", F.try_divide("total", "n"))
+
+        self.table.rewrite(lambda rows: behind.join(rows.filter(near), keys, "left_semi", salt=False), merged)
 
     def result(self) -> DataFrame:
         return self.table.read().select("variable", "ts", "value", "n_readings")
