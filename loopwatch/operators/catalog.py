@@ -65,7 +65,9 @@ def own_signals(
     spread = names if is_tiny(signals) else names.repartition(cores, "id_param_fk")
     sized = spread.withColumn("lengths", loops.selectExpr(NAME_LENGTHS).scalar() if lengths is None else lengths)
     substrings = sized.selectExpr("id_param_fk", f"explode({_SUBSTRING_HASHES}) AS name_hash")
-    candidates = substrings.join(loops.selectExpr("*", "xxhash64(loop_name) AS name_hash"), "name_hash")
+    # Spark takes the substrings to be as few as the signals, and would send them all through the driver.
+    hashed = loops.selectExpr("*", "xxhash64(loop_name) AS name_hash").hint("shuffle_hash")
+    candidates = substrings.join(hashed, "name_hash")
     matches = candidates.join(names, "id_param_fk").filter("contains(variable, loop_name)")
     role = role_of(F.col("variable"), F.col("loop_name"), settings)
     return matches.selectExpr(*loops.columns, "id_param_fk", "variable").withColumn("role", role)

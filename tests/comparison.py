@@ -46,6 +46,12 @@ def shuffles_of(column: str, *plans: str) -> int:
     return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
 
 
+def broadcasts_of(column: str, *plans: str) -> int:
+    """How many broadcasts in these plans carry the column."""
+    inputs = re.findall(r"\(\d+\) BroadcastExchange\nInput .*", "\n".join(plans))
+    return sum(bool(re.search(rf"\b{column}#", columns)) for columns in inputs)
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
