@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loopwatch import Settings
+from loopwatch.operators.readings import signal_series
 from loopwatch.plans import catalog, features, readings, score_reports, scoring, signal_reports
 from loopwatch.sources.plant import Plant, Store
 from tests import plants
@@ -81,3 +82,19 @@ def test_a_dense_cell_is_shared_by_several_tasks(spark, tmp_path):
 def test_a_refresh_shuffles_no_features(spark, odd_folder, tmp_path, all_plans):
     last = plan_of(features.refresh_feature_table(spark, odd_folder, tmp_path))
     assert shuffles_of("ts", *all_plans) and not shuffles_of("features", *all_plans, last)
+
+
+def test_signal_statistics_shuffle_the_values_once(spark, tmp_path):
+    folder = plants.write(tmp_path, **plants.steady_tables(5000))
+    assert shuffles_of("ts", plan_of(features.rolling_signal_statistics(spark, folder))) == 1
+
+
+def test_signal_statistics_average_a_flood_of_repeats_before_the_blocks(spark, tmp_path):
+    plant = Plant(spark, plants.write(tmp_path, **plants.steady_tables(10)))
+    signal, times = F.lit(11).cast("long"), [F.lit(plants.ago(minutes=1))] * 2
+    flooded, once = (
+        plant.with_tables(inspections=plant.readings.union(spark.range(copies).select(signal, value, *times)))
+        for copies, value in ((100_000, F.col("id") % 2 * 4.0), (1, F.lit(2.0)))
+    )
+    assert signal_series(flooded.readings, plant.signals).rows.count() == once.readings.count()
+    assert_same_rows(*(features.rolling_signal_statistics(spark, each) for each in (flooded, once)))
