@@ -98,3 +98,14 @@ def test_signal_statistics_average_a_flood_of_repeats_before_the_blocks(spark, t
     )
     assert signal_series(flooded.readings, plant.signals).rows.count() == once.readings.count()
     assert_same_rows(*(features.rolling_signal_statistics(spark, each) for each in (flooded, once)))
+
+
+@pytest.mark.parametrize("job", [features.loop_features])
+def test_feature_rows_compress_better_than_loop_after_loop(spark, tmp_path, job):
+    rows = job(spark, plants.write(tmp_path, **plants.steady_tables(300, 15, ("A1", "B2", "C3", "D4", "E5"))))
+    sizes = {}
+    for name, frame in (("as_given", rows), ("by_loop", rows.sortWithinPartitions("loop_name", "ts"))):
+        # A file of any real size outgrows its dictionary.
+        frame.write.option("parquet.enable.dictionary", False).parquet(f"{tmp_path}/{name}")
+        sizes[name] = sum(file.stat().st_size for file in tmp_path.glob(f"{name}/*.parquet"))
+    assert sizes["as_given"] < 0.95 * sizes["by_loop"]
