@@ -100,7 +100,7 @@ def test_signal_statistics_average_a_flood_of_repeats_before_the_blocks(spark, t
     assert_same_rows(*(features.rolling_signal_statistics(spark, each) for each in (flooded, once)))
 
 
-@pytest.mark.parametrize("job", [features.loop_features])
+@pytest.mark.parametrize("job", [features.loop_features, features.filter_operating_rows])
 def test_feature_rows_compress_better_than_loop_after_loop(spark, tmp_path, job):
     rows = job(spark, plants.write(tmp_path, **plants.steady_tables(300, 15, ("A1", "B2", "C3", "D4", "E5"))))
     sizes = {}
