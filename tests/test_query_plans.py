@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from loopwatch import Settings
+from loopwatch.operators.catalog import score_tags
 from loopwatch.operators.readings import signal_series
-from loopwatch.plans import catalog, features, readings, score_reports, scoring, signal_reports
+from loopwatch.plans import backfill, catalog, features, readings, score_reports, scoring, signal_reports
 from loopwatch.sources.plant import Plant, Store
 from tests import plants
 from tests.comparison import assert_same_rows, plan_of, shuffles_of
@@ -109,3 +110,10 @@ def test_feature_rows_compress_better_than_loop_after_loop(spark, tmp_path, job)
         frame.write.option("parquet.enable.dictionary", False).parquet(f"{tmp_path}/{name}")
         sizes[name] = sum(file.stat().st_size for file in tmp_path.glob(f"{name}/*.parquet"))
     assert sizes["as_given"] < 0.95 * sizes["by_loop"]
+
+
+def test_a_backfill_sends_a_model_once_and_not_once_per_week(spark, tmp_path, all_plans):
+    folder = plants.write(tmp_path, **plants.steady_tables(5000), saved_models=[plants.model_of("A1")])
+    store = Store.of(spark, folder, tmp_path / "store")
+    assert backfill.rebuild_scores(store, score_tags(store.plant.tags)).count() == 1
+    assert shuffles_of("support_vectors", *all_plans) == 1 and not shuffles_of("week", *all_plans)
