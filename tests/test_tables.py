@@ -3,6 +3,7 @@
 from functools import partial
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from loopwatch import Settings
 from loopwatch.sources.folders import Folder
 from loopwatch.sources.plant import Plant, Store
 from loopwatch.sources.tables import BY_LOAD, Layout, Table, by_key
+from tests import plants
 
 SCHEMA = "key bigint, value bigint"
 BY_REMAINDER = Layout("remainder", "int", lambda: F.col("key").cast("int") % 4, ["key"])
@@ -141,3 +143,15 @@ def test_replacing_one_tag_of_a_thousand_rewrites_a_small_share(spark, tmp_path)
     table.replace(scores.filter("id_param_fk = 500").select("id_param_fk").distinct())
     assert 0 < sum(size for file, size in sizes.items() if not file.exists()) < 0.08 * sum(sizes.values())
     assert table.read().count() == 999_000
+
+
+def test_models_are_written_without_a_dictionary(spark, tmp_path):
+    folder = plants.write(tmp_path, saved_models=[plants.model_of(f"A{number}") for number in range(9)])
+    store = Store.of(spark, folder, tmp_path / "store")
+    models = store.plant.models
+    for table in (store.models, store.model_table("compact_models")):
+        table.replace(models.select("loop_name"), models)
+        assert sorted(table.read().collect()) == sorted(models.collect())
+    groups = [pq.read_metadata(file).row_group(0) for file in tmp_path.glob("store/*_models.parquet/*/*.parquet")]
+    assert len(groups) >= 2
+    assert not any(group.column(index).has_dictionary_page for group in groups for index in range(group.num_columns))
