@@ -1,12 +1,14 @@
 """Properties of the physical plans that only matter at scale, and that no result would reveal."""
 
 import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from loopwatch import Settings
 from loopwatch.operators.catalog import score_tags
+from loopwatch.operators.features import feature_rows
 from loopwatch.operators.readings import signal_series
 from loopwatch.plans import backfill, catalog, features, readings, score_reports, scoring, signal_reports
 from loopwatch.sources.plant import Plant, Store
@@ -112,6 +114,34 @@ def test_feature_rows_compress_better_than_loop_after_loop(spark, tmp_path, job)
     assert sizes["as_given"] < 0.95 * sizes["by_loop"]
 
 
+@pytest.mark.parametrize("minutes", [1, 15])
+def test_loops_take_short_turns_however_often_they_are_read(spark, tmp_path, minutes):
+    folder = plants.write(tmp_path, **plants.steady_tables(300, minutes, ("A1", "B2")))
+    loops = features.filter_operating_rows(spark, folder).toArrow()["loop_name"].to_pylist()
+    assert max(len(list(turn)) for _, turn in groupby(loops)) == 8
+
+
+@pytest.mark.parametrize(
+    "job", [features.loop_features, features.filter_operating_rows, features.rolling_feature_matrix]
+)
+def test_whole_histories_are_shuffled_once(spark, tmp_path, job):
+    folder = plants.write(tmp_path, **plants.steady_tables(5000))
+    assert shuffles_of("ts", plan_of(job(spark, folder))) == 1
+
+
+@pytest.mark.parametrize(("copies", "most_rows"), [(7, 3), (100_000, 1)])
+def test_repeats_in_several_partitions_all_weigh_the_same(spark, tmp_path, copies, most_rows):
+    """A few repeats meet in their block. A flood of them is merged before it."""
+    plant = Plant(spark, plants.write(tmp_path, **plants.steady_tables(10, loops=("A1", "B2"))))
+    signal, times = F.lit(11).cast("long"), [F.lit(plants.ago(minutes=1))] * 2
+    repeats = spark.range(copies, numPartitions=3).select(signal, F.sqrt("id"), *times)
+    plant = plant.with_tables(inspections=plant.readings.union(repeats))
+    read = readings.whole_history(plant, Settings())
+    counts = read.series_in_blocks().rows.groupBy("loop_name", "ts").count()
+    assert tuple(counts.agg(F.count("*"), F.max("count")).first()) == (21, most_rows)
+    assert_same_rows(features.loop_features(spark, plant), feature_rows(read.series()))
+
+
 def test_a_backfill_sends_a_model_once_and_not_once_per_week(spark, tmp_path, all_plans):
     folder = plants.write(tmp_path, **plants.steady_tables(5000), saved_models=[plants.model_of("A1")])
     store = Store.of(spark, folder, tmp_path / "store")
