@@ -68,7 +68,8 @@ def own_signals(
     # Spark takes the substrings to be as few as the signals, and would send them all through the driver.
     hashed = loops.selectExpr("*", "xxhash64(loop_name) AS name_hash").hint("shuffle_hash")
     candidates = substrings.join(hashed, "name_hash")
-    matches = candidates.join(names, "id_param_fk").filter("contains(variable, loop_name)")
+    # It would also judge the names by their compressed files, and broadcast the whole catalog each time.
+    matches = candidates.join(names.hint("shuffle_hash"), "id_param_fk").filter("contains(variable, loop_name)")
     role = role_of(F.col("variable"), F.col("loop_name"), settings)
     return matches.selectExpr(*loops.columns, "id_param_fk", "variable").withColumn("role", role)
 
